@@ -165,3 +165,250 @@ def drop_bots(spark: SparkSession, root: str) -> DataFrame:
 
 def label_names(spark: SparkSession, root: str) -> DataFrame:
     return E.label_names(_issue_snapshot(spark, root))
+
+
+# ---- audits and reports ------------------------------------------------------
+
+from trackweave.operators import audit as A  # noqa: E402
+from trackweave.operators import crawl as C  # noqa: E402
+from trackweave.operators import ordinals as O  # noqa: E402
+from trackweave.sources import files as FS  # noqa: E402
+from trackweave.functions.keys import (cast_key as _cast_key, key_text as _key_text,  # noqa: E402
+                                       issue_file_name, number_from_comments_url as _nfc,
+                                       number_from_file_name as _nff, number_from_html_url as _nfh,
+                                       thread_file_name, user_file_name, issue_detail_url, listing_url)
+from trackweave.functions.text import code_points, utf8_bytes  # noqa: E402
+from pyspark.sql import functions as F  # noqa: E402
+
+
+def issues_without_comments(spark: SparkSession, root: str) -> DataFrame:
+    return A.issues_without_comments(_issues(spark, root), _comments(spark, root))
+
+
+def comments_dropped_from_wide(spark: SparkSession, root: str) -> DataFrame:
+    return A.comments_dropped_from_wide(_comments(spark, root), _issues(spark, root), _users(spark, root))
+
+
+def top_commenters(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return A.top_commenters(_wide(spark, root), k)
+
+
+def label_activity(spark: SparkSession, root: str) -> DataFrame:
+    return A.label_activity(_issues(spark, root), _wide(spark, root))
+
+
+def bot_activity(spark: SparkSession, root: str) -> DataFrame:
+    return A.bot_activity(_issues(spark, root), _comments(spark, root))
+
+
+def users_by_place(spark: SparkSession, root: str) -> DataFrame:
+    return A.users_by_place(_users(spark, root), src.gazetteer(spark, root))
+
+
+def edited_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Comments whose body changed between fetched copies of their thread pages."""
+    docs = src.comment_docs(spark, root)
+    good = L.classify(docs, L.COMMENT).where(F.col("reason").isNull())
+    rows = good.select("doc_id", F.posexplode(L.J.as_array(F.col("v"))).alias("position", "e"))
+    e = F.col("e")
+    elements = rows.select("doc_id", "position", L.J.get(e, "$.id", "bigint").alias("comment_id"),
+                           L.J.get(e, "$.body", "string").alias("body"),
+                           L.J.get(e, "$.updated_at", "timestamp").alias("updated_at"))
+    return A.edited_comments(elements.dropDuplicates(["doc_id", "position"]))
+
+
+def stale_landed_issues(spark: SparkSession, root: str) -> DataFrame:
+    return A.stale_landed_issues(src.issue_docs(spark, root))
+
+
+def repo_issue_overview(spark: SparkSession, root: str) -> DataFrame:
+    return A.repo_issue_overview(src.repositories(spark, root), _issues(spark, root), open_issues(spark, root),
+                                 _comments(spark, root), _wide(spark, root))
+
+
+def comment_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return A.comment_count_mismatch(_issues(spark, root), _comments(spark, root))
+
+
+def unloaded_issue_files(spark: SparkSession, root: str) -> DataFrame:
+    return A.unloaded_issue_files(src.issue_docs(spark, root), _issues(spark, root))
+
+
+def approx_distinct_commenters(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_commenters(_comments(spark, root))
+
+
+# ---- crawl and work lists ----------------------------------------------------
+
+def crawl_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    return C.crawl_listing_pages(src.listing_pages(spark, root))
+
+
+def crawl_resume_points(spark: SparkSession, root: str) -> DataFrame:
+    return C.crawl_resume_points(src.listing_pages(spark, root))
+
+
+def issues_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    return C.issues_to_fetch(crawl_listing_pages(spark, root), src.repositories(spark, root))
+
+
+def issue_presence_check(spark: SparkSession, root: str) -> DataFrame:
+    return C.issue_presence_check(issues_to_fetch(spark, root), _issues(spark, root))
+
+
+def threads_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    return C.threads_to_fetch(_issue_snapshot(spark, root))
+
+
+def thread_pagination(spark: SparkSession, root: str) -> DataFrame:
+    return C.thread_pagination(L.land_comment_docs(src.comment_docs(spark, root)))
+
+
+def users_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    return C.users_to_fetch(issue_posters(spark, root), comment_commenters(spark, root))
+
+
+# ---- keys, names and measures --------------------------------------------------
+
+def number_from_html_url(spark: SparkSession, root: str) -> DataFrame:
+    """Issue number parsed from every distinct comment web URL."""
+    docs = src.comment_docs(spark, root)
+    good = L.classify(docs, L.COMMENT).where(F.col("reason").isNull())
+    urls = good.select(F.explode(L.J.as_array(F.col("v"))).alias("e")).select(
+        L.J.get(F.col("e"), "$.html_url", "string").alias("html_url"))
+    urls = urls.where(F.col("html_url").isNotNull()).distinct()
+    return urls.select("html_url", _nfh("html_url").alias("number"))
+
+
+def number_from_comments_url(spark: SparkSession, root: str) -> DataFrame:
+    urls = src.comment_docs(spark, root).select("comments_url").distinct()
+    return urls.select("comments_url", _nfc("comments_url").alias("number"))
+
+
+def number_from_file_name(spark: SparkSession, root: str) -> DataFrame:
+    names = src.issue_docs(spark, root).select("file_name").distinct()
+    return names.select("file_name", _nff("file_name").alias("number"))
+
+
+def cast_issue_key(spark: SparkSession, root: str) -> DataFrame:
+    names = src.issue_docs(spark, root).select("file_name").distinct()
+    return names.select("file_name", _key_text("file_name").alias("key_text")).withColumn(
+        "key", _cast_key("key_text"))
+
+
+def padded_file_names(spark: SparkSession, root: str) -> DataFrame:
+    i = _issues(spark, root)
+    return i.select("repo_id", "number", issue_file_name("number").alias("issue_file"),
+                    thread_file_name("number").alias("comment_file"),
+                    F.when(F.col("issue_user_login").isNotNull(),
+                           user_file_name("issue_user_login")).alias("author_file"))
+
+
+def request_urls(spark: SparkSession, root: str) -> DataFrame:
+    repos = src.repositories(spark, root).select("repo_id", "owner", "name")
+    j = _issues(spark, root).select("repo_id", "number").join(repos, "repo_id", "inner")
+    detail = issue_detail_url("owner", "name", "number")
+    return j.select("repo_id", "number", detail.alias("detail_url"),
+                    F.concat(detail, F.lit("/comments")).alias("thread_url"),
+                    listing_url("owner", "name").alias("listing_url"))
+
+
+def issue_text_sizes(spark: SparkSession, root: str) -> DataFrame:
+    i = _issues(spark, root)
+    return i.select("repo_id", "number", code_points("issue_text").alias("chars"),
+                    utf8_bytes("issue_text").alias("bytes"))
+
+
+# ---- ordering ----------------------------------------------------------------
+
+def ordered_by_file(spark: SparkSession, root: str) -> DataFrame:
+    return O.ordered_by_file(L.issue_snapshot(src.issue_docs(spark, root)))
+
+
+def issue_ordinals(spark: SparkSession, root: str) -> DataFrame:
+    return O.issue_ordinals(_issues(spark, root))
+
+
+def nth_issue(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    return O.nth_issue(_issues(spark, root), n)
+
+
+# ---- exchange and shape --------------------------------------------------------
+
+def flatten_issue_json(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot issues flattened to one column per leaf path of the declared issue object."""
+    from trackweave import schemas
+
+    kept = E.non_pull_requests(_issue_snapshot(spark, root))
+    o = kept.select("repo_id", L.J.get(F.col("v"), "$", schemas.ISSUE_DDL).alias("o"))
+    return o.select("repo_id", *FS.flatten(o, "o"))
+
+
+def issues_csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The issue table written as headed CSV (lists as JSON text) and read back."""
+    from trackweave.session import new_run_dir
+
+    path = out_dir or new_run_dir(spark, "issues_csv")
+    return FS.csv_round_trip(spark, _issues(spark, root), path)
+
+
+def union_issue_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Detail rows and listing rows of issues in one table, by column name."""
+    detail = _issues(spark, root).select(
+        F.lit("detail").alias("source"), "repo_id", "number", "title", "issue_user_login", "label_names",
+        "issue_created_at", "n_comments", "issue_text", "author_association")
+    items = C.crawl_listing_pages(src.listing_pages(spark, root), with_details=True)
+    listing = items.where(~F.col("is_pull_request")).select(
+        F.lit("listing").alias("source"), "repo_id", "number", "title",
+        F.col("user_login").alias("issue_user_login"), "label_names",
+        F.col("created_at").alias("issue_created_at"), F.col("comments").alias("n_comments"))
+    return detail.unionByName(listing, allowMissingColumns=True)
+
+
+def docs_file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return FS.manifest({
+        "issue": (src.issue_docs(spark, root), F.col("file_name")),
+        "comment": (src.comment_docs(spark, root),
+                    F.concat(F.col("comments_url"), F.lit("?page="), F.col("page").cast("string"))),
+        "user": (src.user_docs(spark, root), F.col("file_name")),
+        "listing": (src.listing_pages(spark, root),
+                    F.concat(F.col("crawl_id").cast("string"), F.lit("/"), F.col("page").cast("string"))),
+    })
+
+
+def landing_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: docs, good and rejected docs, distinct keys of good docs, entities.
+
+    Every counted item becomes one (source, metric) row; a single pivoted count
+    turns them into the report.
+    """
+    metrics = ["docs", "good_docs", "keys", "entities"]
+
+    def tag(df, source, metric):
+        return df.select(F.lit(source).alias("source"), F.lit(metric).alias("metric"))
+
+    def one(source, docs, good, key_cols, entities):
+        return [tag(docs.select("doc_id").distinct(), source, "docs"),
+                tag(good.select("doc_id").distinct(), source, "good_docs"),
+                tag(good.select(*key_cols).distinct(), source, "keys"),
+                tag(entities, source, "entities")]
+
+    idocs, cdocs, udocs = src.issue_docs(spark, root), src.comment_docs(spark, root), src.user_docs(spark, root)
+    ldocs = src.listing_pages(spark, root)
+    igood = (L.classify(idocs, L.ISSUE).where(F.col("reason").isNull())
+             .withColumn("number", _nff("file_name")))
+    cgood = L.classify(cdocs, L.COMMENT).where(F.col("reason").isNull())
+    ugood = L.classify(udocs, L.USER).where(F.col("reason").isNull())
+    lgood = ldocs.where(C.listing_doc_good(F.col("status"), L.J.parse("body")))
+    parts = (one("listing", ldocs, lgood, ["crawl_id", "page"], crawl_listing_pages(spark, root))
+             + one("issue", idocs, igood, ["repo_id", "number"], _issues(spark, root))
+             + one("comment", cdocs, cgood, ["comments_url", "page"], _comments(spark, root))
+             + one("user", udocs, ugood, ["login"], _users(spark, root)))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    counts = rows.groupBy("source").pivot("metric", metrics).count()
+    c = {m: F.coalesce(F.col(m), F.lit(0)).cast("bigint") for m in metrics}
+    return counts.select("source", c["docs"].alias("docs"), c["good_docs"].alias("good_docs"),
+                         (c["docs"] - c["good_docs"]).alias("rejected_docs"), c["keys"].alias("keys"),
+                         c["entities"].alias("entities"))
