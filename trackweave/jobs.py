@@ -412,3 +412,92 @@ def landing_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("source", c["docs"].alias("docs"), c["good_docs"].alias("good_docs"),
                          (c["docs"] - c["good_docs"]).alias("rejected_docs"), c["keys"].alias("keys"),
                          c["entities"].alias("entities"))
+
+
+# ---- vectors and models --------------------------------------------------------
+
+from trackweave.operators import vectors as V  # noqa: E402
+from trackweave.constants import DEFAULT_SUBJECT, VECTOR_DIM  # noqa: E402
+
+
+def text_and_vector_size(spark: SparkSession, root: str) -> DataFrame:
+    return V.text_and_vector_size(src.issue_vectors(spark, root))
+
+
+def vector_build_entities(spark: SparkSession, root: str) -> DataFrame:
+    return V.build_entities(src.issue_vectors(spark, root), _issues(spark, root))
+
+
+def vector_insert(spark: SparkSession, root: str, collection_dir: str | None = None) -> DataFrame:
+    """Insert every issue vector into a fresh 768-dimension collection; return the collection."""
+    from trackweave.session import new_run_dir
+
+    path = collection_dir or new_run_dir(spark, "issue_collection")
+    vectors = src.issue_vectors(spark, root)
+    V.create_collection(spark, path, "id bigint, repo_id bigint, number bigint, subject string, "
+                        "inserted_at timestamp, vector array<float>", VECTOR_DIM)
+    collection, _rejects = V.insert(spark, path, vectors)
+    return collection
+
+
+def vector_query(spark: SparkSession, root: str, subject: str = DEFAULT_SUBJECT) -> DataFrame:
+    return V.vector_query(src.issue_vectors(spark, root), subject).select(
+        "id", "subject", "repo_id", "number", "inserted_at")
+
+
+def vector_delete(spark: SparkSession, root: str, subject: str = DEFAULT_SUBJECT,
+                  out_dir: str | None = None) -> DataFrame:
+    """Remove entities of a subject and write the remaining collection as a new snapshot."""
+    from trackweave.session import new_run_dir
+
+    path = out_dir or new_run_dir(spark, "collection_after_delete")
+    remaining = V.vector_delete(src.issue_vectors(spark, root), subject).select(
+        "id", "repo_id", "number", "subject", "inserted_at", "vector")
+    remaining.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def vector_search(spark: SparkSession, root: str) -> DataFrame:
+    return V.search(spark, src.issue_vectors(spark, root), src.search_requests(spark, root), use_filter=False)
+
+
+def vector_search_filtered(spark: SparkSession, root: str) -> DataFrame:
+    return V.search(spark, src.issue_vectors(spark, root), src.search_requests(spark, root), use_filter=True)
+
+
+def approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
+    return V.search(spark, src.issue_vectors(spark, root), src.search_requests(spark, root),
+                    use_filter=False, exact=False)
+
+
+def embed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Issue text vectors from the document encoder (the hashing stand-in by default)."""
+    return M.embed_documents(_issues(spark, root))
+
+
+def embed_queries(spark: SparkSession, root: str) -> DataFrame:
+    return M.embed_queries(src.search_requests(spark, root))
+
+
+def issue_vector_index(spark: SparkSession, root: str, collection_dir: str | None = None) -> DataFrame:
+    """One entity per wide-table issue with text: id, text, subject and vector, inserted into a collection."""
+    from trackweave.session import new_run_dir
+
+    wide_issues = _wide(spark, root).select("repo_id", "number").distinct()
+    issues = issue_table(spark, root).join(wide_issues, ["repo_id", "number"], "left_semi")
+    ents = (issues.where(F.col("issue_text").isNotNull())
+            .select("repo_id", F.col("number").alias("id"), F.col("issue_text").alias("text"),
+                    F.col("llm_title_subject").alias("subject")))
+    ents = M.encode(ents, "text")
+    path = collection_dir or new_run_dir(spark, "issue_text_collection")
+    V.create_collection(spark, path, "repo_id bigint, id bigint, text string, subject string, "
+                        "vector array<float>", VECTOR_DIM)
+    collection, _rejects = V.insert(spark, path, ents)
+    return collection
+
+
+def semantic_issue_search(spark: SparkSession, root: str) -> DataFrame:
+    """Encode each request's text, then search the issue vectors with its subject filter."""
+    requests = src.search_requests(spark, root).drop("vector")
+    encoded = M.encode(requests, "query_text", queries=True)
+    return V.search(spark, src.issue_vectors(spark, root), encoded, use_filter=True)
