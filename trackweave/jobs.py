@@ -214,7 +214,7 @@ def edited_comments(spark: SparkSession, root: str) -> DataFrame:
     elements = rows.select("doc_id", "position", L.J.get(e, "$.id", "bigint").alias("comment_id"),
                            L.J.get(e, "$.body", "string").alias("body"),
                            L.J.get(e, "$.updated_at", "timestamp").alias("updated_at"))
-    return A.edited_comments(elements.dropDuplicates(["doc_id", "position"]))
+    return A.edited_comments(elements.distinct())
 
 
 def stale_landed_issues(spark: SparkSession, root: str) -> DataFrame:

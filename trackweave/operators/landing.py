@@ -92,9 +92,10 @@ def land_user_docs(user_docs: DataFrame) -> DataFrame:
 def rejected(docs: DataFrame, source: str) -> DataFrame:
     """Rejected docs of one source: source, doc_id, fetched_at, status, reason."""
     out = (classify(docs, source).where(F.col("reason").isNotNull())
-           .select(F.lit(source).alias("source"), "doc_id", "fetched_at", "status", "reason"))
+           .select("doc_id", "fetched_at", "status", "reason"))
     # Exact repeats share their doc_id; they are removed after the body is dropped.
-    return out.dropDuplicates(["doc_id"])
+    out = out.distinct()
+    return out.select(F.lit(source).alias("source"), "doc_id", "fetched_at", "status", "reason")
 
 
 def quarantine_error_docs(issue_docs: DataFrame, comment_docs: DataFrame,
@@ -125,7 +126,7 @@ def parse_issue_docs(issue_docs: DataFrame) -> DataFrame:
         when_ok(J.has_key(v, "pull_request")).alias("has_pull_request"),
         when_ok(F.coalesce(F.size(J.as_array(J.get(v, "$.labels", "variant"))), F.lit(0))).alias("n_labels"),
     )
-    return out.dropDuplicates(["doc_id"])
+    return out.distinct()
 
 
 def explode_comment_pages(comment_docs: DataFrame) -> DataFrame:
@@ -141,4 +142,4 @@ def explode_comment_pages(comment_docs: DataFrame) -> DataFrame:
         J.get(e, "$.user.login", "string").alias("user_login"),
         J.get(e, "$.created_at", "timestamp").alias("created_at"),
     )
-    return out.dropDuplicates(["doc_id", "position"])
+    return out.distinct()

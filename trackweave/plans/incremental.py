@@ -34,7 +34,9 @@ def _ddl(df: DataFrame) -> str:
 
 def _merge_snapshot(spark, log_dir, schema, keys, new_good, version):
     """Merge new good docs into a keyed snapshot log; return (changed winners, current before)."""
-    before = current_one(read_log(spark, log_dir, schema), keys).drop("v")
+    # Versions at or above this one belong to an earlier attempt of the same run.
+    log = read_log(spark, log_dir, schema).where(F.col("v") < F.lit(version))
+    before = current_one(log, keys).drop("v")
     cols = [c.split()[0] for c in schema.split(", ")]
     touched = before.join(new_good.select(*keys).distinct(), keys, "left_semi")
     cand = touched.select(*cols).unionByName(new_good.select(*cols))
@@ -80,54 +82,78 @@ def _live(spark, log_dir, schema, keys) -> DataFrame:
     return cur.where(~F.col("_gone")).drop("_gone", "v")
 
 
-def update(spark: SparkSession, state_dir: str, issue_docs: DataFrame, comment_docs: DataFrame,
-           user_docs: DataFrame, gazetteer: DataFrame, version: int) -> DataFrame:
-    """Merge new docs into the state at ``state_dir`` as ``version``; return the current summary."""
-    s = IncrementalState(state_dir)
+THREAD_ROW = "comments_url string, " + ", ".join(
+    f"{c} {t}" for c, t in [("repo_id", "bigint"), ("comment_id", "bigint"), ("number", "bigint"),
+                            ("comment_text", "string"), ("comment_user_login", "string"),
+                            ("comment_created_at", "timestamp"), ("comment_updated_at", "timestamp")]
+    + [(c, "bigint") for c in W.COMMENT_COUNTERS]
+    + [("fetched_at", "timestamp"), ("doc_id", "bigint"), ("position", "int"), ("_gone", "boolean")])
+
+
+def _cols(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
-    # Issues: new winners, then their flat rows (pull requests leave the table).
+
+def merge_issues(spark, s: IncrementalState, issue_docs: DataFrame, version: int) -> DataFrame:
+    """Merge issue docs; write changed issue rows; return the changed keys."""
     igood = (L.classify(issue_docs, L.ISSUE).where(F.col("reason").isNull())
              .withColumn("number", L.number_from_file_name("file_name"))
              .where(F.col("number").isNotNull()))
     changed_issues, _ = _merge_snapshot(spark, s.issue_snap, ISSUE_SNAP, ["repo_id", "number"], igood, version)
     ikeys = changed_issues.select("repo_id", "number")
     issue_rows = _tombstoned(E.parse_issues(changed_issues), ikeys, ["repo_id", "number"])
-    write_version(issue_rows.select(*[c.split()[0] for c in ISSUE_ROW.split(", ")]), s.issues, version)
+    write_version(issue_rows.select(*_cols(ISSUE_ROW)), s.issues, version)
+    return ikeys
+
+
+def merge_threads(spark, s: IncrementalState, comment_docs: DataFrame, version: int):
+    """Merge thread pages; rebuild the comment sets of touched threads.
 
-    # Thread pages: new winners; the comment set of every touched thread is rebuilt.
+    Returns (old comment rows, new comment rows) of the touched threads.
+    """
     cgood = L.classify(comment_docs, L.COMMENT).where(F.col("reason").isNull())
     changed_pages, _ = _merge_snapshot(spark, s.page_snap, PAGE_SNAP, ["comments_url", "page"], cgood, version)
     threads = changed_pages.select("comments_url").distinct()
-    thread_schema = "comments_url string, " + ", ".join(
-        f"{c} {t}" for c, t in [("repo_id", "bigint"), ("comment_id", "bigint"), ("number", "bigint"),
-                                ("comment_text", "string"), ("comment_user_login", "string"),
-                                ("comment_created_at", "timestamp"), ("comment_updated_at", "timestamp")]
-        + [(c, "bigint") for c in W.COMMENT_COUNTERS]
-        + [("fetched_at", "timestamp"), ("doc_id", "bigint"), ("position", "int"), ("_gone", "boolean")])
-    old_sets = _live(spark, s.threads, thread_schema, ["comments_url", "comment_id"]).join(
-        threads, "comments_url", "left_semi")
-    pages_now = current_one(read_log(spark, s.page_snap, PAGE_SNAP), ["comments_url", "page"]).join(
-        threads, "comments_url", "left_semi")
+    old_log = read_log(spark, s.threads, THREAD_ROW).where(F.col("v") < F.lit(version))
+    old_sets = (current_one(old_log, ["comments_url", "comment_id"]).where(~F.col("_gone"))
+                .drop("_gone", "v").join(threads, "comments_url", "left_semi"))
+    page_log = read_log(spark, s.page_snap, PAGE_SNAP).where(F.col("v") <= F.lit(version))
+    pages_now = current_one(page_log, ["comments_url", "page"]).join(threads, "comments_url", "left_semi")
     new_sets = _thread_comments(pages_now)
     gone = old_sets.select("comments_url", "comment_id").join(
         new_sets.select("comments_url", "comment_id"), ["comments_url", "comment_id"], "left_anti")
     thread_rows = new_sets.withColumn("_gone", F.lit(False)).unionByName(
         gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
-    write_version(thread_rows.select(*[c.split()[0] for c in thread_schema.split(", ")]), s.threads, version)
-    touched_by_comments = old_sets.select("repo_id", "number").unionByName(new_sets.select("repo_id", "number"))
+    write_version(thread_rows.select(*_cols(THREAD_ROW)), s.threads, version)
+    written = spark.read.parquet(f"{s.threads}/v={version}")
+    return old_sets, written.where(~F.col("_gone"))
 
-    # Profiles: new winners, then their user rows.
+
+def current_comments(spark, s: IncrementalState) -> DataFrame:
+    """The comment table from the live thread comment sets."""
+    return _dedupe_comments(_live(spark, s.threads, THREAD_ROW, ["comments_url", "comment_id"]))
+
+
+def merge_profiles(spark, s: IncrementalState, user_docs: DataFrame, gazetteer: DataFrame, version: int):
+    """Merge profile docs; write changed user rows; return (changed logins, user row schema)."""
     ugood = L.classify(user_docs, L.USER).where(F.col("reason").isNull())
     changed_profiles, _ = _merge_snapshot(spark, s.profile_snap, PROFILE_SNAP, ["login"], ugood, version)
     user_rows = E.user_table(changed_profiles, gazetteer)
     write_version(user_rows, s.users, version)
-    user_schema = _ddl(user_rows)
-    changed_logins = user_rows.select("user_login")
+    return user_rows.select("user_login"), _ddl(user_rows)
+
+
+def update(spark: SparkSession, state_dir: str, issue_docs: DataFrame, comment_docs: DataFrame,
+           user_docs: DataFrame, gazetteer: DataFrame, version: int) -> DataFrame:
+    """Merge new docs into the state at ``state_dir`` as ``version``; return the current summary."""
+    s = IncrementalState(state_dir)
+    ikeys = merge_issues(spark, s, issue_docs, version)
+    old_sets, new_sets = merge_threads(spark, s, comment_docs, version)
+    touched_by_comments = old_sets.select("repo_id", "number").unionByName(new_sets.select("repo_id", "number"))
+    changed_logins, user_schema = merge_profiles(spark, s, user_docs, gazetteer, version)
 
-    # Current tables.
     issues_now = _live(spark, s.issues, ISSUE_ROW, ["repo_id", "number"])
-    all_threads = _live(spark, s.threads, thread_schema, ["comments_url", "comment_id"])
-    comments_now = _dedupe_comments(all_threads)
+    comments_now = current_comments(spark, s)
     users_now = current_one(read_log(spark, s.users, user_schema), ["user_login"]).drop("v")
 
     # Issues whose summary row can change.

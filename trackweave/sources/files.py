@@ -84,7 +84,7 @@ def manifest(sources: dict) -> DataFrame:
     for name, (docs, key) in sources.items():
         parts.append(docs.select(F.lit(name).alias("source"), "doc_id", key.alias("file_key"),
                                  F.octet_length("body").cast("bigint").alias("length"),
-                                 "fetched_at", "status").dropDuplicates(["doc_id"]))
+                                 "fetched_at", "status").distinct())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
