@@ -81,11 +81,11 @@ def crawl_resume_points(listing_pages: DataFrame) -> DataFrame:
 
 def crawl_rejects(listing_pages: DataFrame) -> DataFrame:
     """The failed page that ended each crawl which stopped on one."""
-    points = crawl_resume_points(listing_pages).where(F.col("ended") == "failed")
+    points = (crawl_resume_points(listing_pages).where(F.col("ended") == "failed")
+              .select("crawl_id", F.col("next_page").alias("page")))
     states = listing_page_states(listing_pages).select("crawl_id", "page", "doc_id", "status")
-    return points.join(states, (points["crawl_id"] == states["crawl_id"]) &
-                       (states["page"] == points["next_page"])).select(
-        points["crawl_id"], states["page"], states["doc_id"], states["status"], F.lit("failed").alias("reason"))
+    return points.join(states, ["crawl_id", "page"]).select(
+        "crawl_id", "page", "doc_id", "status", F.lit("failed").alias("reason"))
 
 
 def crawl_listing_pages(listing_pages: DataFrame, with_details: bool = False) -> DataFrame:
