@@ -501,3 +501,15 @@ def semantic_issue_search(spark: SparkSession, root: str) -> DataFrame:
     requests = src.search_requests(spark, root).drop("vector")
     encoded = M.encode(requests, "query_text", queries=True)
     return V.search(spark, src.issue_vectors(spark, root), encoded, use_filter=True)
+
+
+def crawl_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The failed listing page that ended each crawl which stopped on one."""
+    return C.crawl_rejects(src.listing_pages(spark, root))
+
+
+def vector_insert_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Issue vectors that an insert into the 768-dimension collection rejects, with the reason."""
+    checked = V.check_inserts(src.issue_vectors(spark, root), VECTOR_DIM)
+    return checked.where(F.col("reject_reason").isNotNull()).select(
+        "id", "repo_id", "number", "inserted_at", F.size("vector").alias("dim"), "reject_reason")
