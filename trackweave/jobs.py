@@ -54,7 +54,8 @@ def explode_comment_pages(spark: SparkSession, root: str) -> DataFrame:
 # ---- entity tables -----------------------------------------------------------
 
 def _issue_snapshot(spark, root):
-    return L.land_issue_docs(src.issue_docs(spark, root))
+    """Issue snapshot carrying the parsed body, for jobs that read fields of it."""
+    return L.issue_snapshot(src.issue_docs(spark, root), content="v")
 
 
 def _issues(spark, root) -> DataFrame:
@@ -63,11 +64,15 @@ def _issues(spark, root) -> DataFrame:
 
 
 def _comments(spark, root) -> DataFrame:
-    return E.comment_table(L.land_comment_docs(src.comment_docs(spark, root)))
+    return E.comment_table(L.comment_page_snapshot(src.comment_docs(spark, root), parsed=True))
+
+
+def _profiles(spark, root) -> DataFrame:
+    return L.profile_snapshot(src.user_docs(spark, root), parsed=True)
 
 
 def _users(spark, root) -> DataFrame:
-    return E.user_table(L.land_user_docs(src.user_docs(spark, root)), src.gazetteer(spark, root))
+    return E.user_table(_profiles(spark, root), src.gazetteer(spark, root))
 
 
 def _wide(spark, root) -> DataFrame:
@@ -144,11 +149,11 @@ def comment_commenters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geocode_locations(spark: SparkSession, root: str) -> DataFrame:
-    return E.geocode_locations(L.land_user_docs(src.user_docs(spark, root)), src.gazetteer(spark, root))
+    return E.geocode_locations(_profiles(spark, root), src.gazetteer(spark, root))
 
 
 def name_company(spark: SparkSession, root: str) -> DataFrame:
-    return E.name_company_table(L.land_user_docs(src.user_docs(spark, root)))
+    return E.name_company_table(_profiles(spark, root))
 
 
 def open_issues(spark: SparkSession, root: str) -> DataFrame:
@@ -322,7 +327,7 @@ def issue_text_sizes(spark: SparkSession, root: str) -> DataFrame:
 # ---- ordering ----------------------------------------------------------------
 
 def ordered_by_file(spark: SparkSession, root: str) -> DataFrame:
-    return O.ordered_by_file(L.issue_snapshot(src.issue_docs(spark, root)))
+    return O.ordered_by_file(L.issue_snapshot(src.issue_docs(spark, root), content=None))
 
 
 def issue_ordinals(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from trackweave.constants import BOT_LOGINS, REACTION_KEYS
 from trackweave.functions import json as J
 from trackweave.functions.keys import number_from_html_url
 from trackweave.functions.text import name_company, place_key
-from trackweave.operators.landing import COMMENT, classify
+from trackweave.operators.landing import parsed_body
 
 ISSUE_COLUMNS = (
     "repo_id", "number", "title", "issue_text", "issue_user_login", "author_association",
@@ -41,8 +41,7 @@ def not_bot(login_col: str) -> F.Column:
 
 def non_pull_requests(snapshot: DataFrame) -> DataFrame:
     """Issue snapshot rows whose body object lacks the pull_request key (a null value counts as present)."""
-    v = J.parse("body")
-    return snapshot.withColumn("v", v).where(~J.has_key(F.col("v"), "pull_request"))
+    return snapshot.withColumn("v", parsed_body(snapshot)).where(~J.has_key(F.col("v"), "pull_request"))
 
 
 def parse_issues(snapshot: DataFrame) -> DataFrame:
@@ -91,12 +90,12 @@ def drop_pull_requests(snapshot: DataFrame) -> DataFrame:
 
 def label_names(snapshot: DataFrame) -> DataFrame:
     """Per snapshot issue, the names of its label objects in order ([] when none)."""
-    return snapshot.select("repo_id", "number", J.name_list(J.parse("body")).alias("label_names"))
+    return snapshot.select("repo_id", "number", J.name_list(parsed_body(snapshot)).alias("label_names"))
 
 
 def comment_rows(page_snapshot: DataFrame) -> DataFrame:
     """All comment elements of the snapshot pages, with their page doc's order columns."""
-    pages = page_snapshot.withColumn("v", J.parse("body"))
+    pages = page_snapshot.withColumn("v", parsed_body(page_snapshot))
     rows = pages.select("repo_id", "doc_id", "fetched_at",
                         F.posexplode(J.as_array(F.col("v"))).alias("position", "e"))
     o = J.get(F.col("e"), "$", schemas.COMMENT_DDL)
@@ -143,7 +142,7 @@ def geocode(users: DataFrame, gazetteer: DataFrame, location_col: str = "locatio
 
 def user_table(profile_snapshot: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """One row per profile: display name and coordinates from the gazetteer."""
-    p = profile_snapshot.select(J.get(J.parse("body"), "$", schemas.PROFILE_DDL).alias("o"))
+    p = profile_snapshot.select(J.get(parsed_body(profile_snapshot), "$", schemas.PROFILE_DDL).alias("o"))
     flat = p.select(
         F.col("o.login").alias("user_login"), F.col("o.name").alias("name"),
         F.col("o.email").alias("email"), F.col("o.company").alias("company"),
@@ -158,7 +157,7 @@ def user_table(profile_snapshot: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 def geocode_locations(profile_snapshot: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each distinct non-null profile location with its gazetteer match (or nulls)."""
-    locs = (profile_snapshot.select(J.get(J.parse("body"), "$.location", "string").alias("location"))
+    locs = (profile_snapshot.select(J.get(parsed_body(profile_snapshot), "$.location", "string").alias("location"))
             .where(F.col("location").isNotNull()).distinct())
     geo = geocode(locs, gazetteer)
     return geo.select("location", F.col("_place").alias("place"), F.col("_lat").alias("lat"),
@@ -166,7 +165,7 @@ def geocode_locations(profile_snapshot: DataFrame, gazetteer: DataFrame) -> Data
 
 
 def name_company_table(profile_snapshot: DataFrame) -> DataFrame:
-    o = J.get(J.parse("body"), "$", "struct<name string, company string>")
+    o = J.get(parsed_body(profile_snapshot), "$", "struct<name string, company string>")
     p = profile_snapshot.select(F.col("login").alias("user_login"), o.alias("o"))
     return p.select("user_login", F.col("o.name").alias("name"), F.col("o.company").alias("company"),
                     name_company(F.col("o.name"), F.col("o.company")).alias("name_company"))

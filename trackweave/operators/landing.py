@@ -60,33 +60,50 @@ def _latest(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"w.{c}").alias(c) for c in payload])
 
 
-def issue_snapshot(issue_docs: DataFrame) -> DataFrame:
+def issue_snapshot(issue_docs: DataFrame, content: str | None = "body") -> DataFrame:
     """Current issue snapshot: one good doc per (repo_id, file number).
 
-    Columns repo_id, number, doc_id, fetched_at, body, file_name.  ``number`` is
-    the file number: all trailing digits of the file name's stem.
+    Columns repo_id, number, doc_id, fetched_at, file_name and ``content``: the
+    body text ("body"), the parsed body ("v") or nothing (None).  ``number`` is the
+    file number: all trailing digits of the file name's stem.  Carrying ``v`` lets
+    later steps read fields without parsing the text a second time.
     """
     good = (classify(issue_docs, ISSUE).where(F.col("reason").isNull())
             .withColumn("number", number_from_file_name("file_name"))
             .where(F.col("number").isNotNull()))
-    return _latest(good, ["repo_id", "number"], ["doc_id", "fetched_at", "body", "file_name"])
+    payload = ["doc_id", "fetched_at", "file_name"] + ([content] if content else [])
+    return _latest(good, ["repo_id", "number"], payload)
 
 
 def land_issue_docs(issue_docs: DataFrame) -> DataFrame:
     return issue_snapshot(issue_docs).select("repo_id", "number", "doc_id", "fetched_at", "body")
 
 
-def land_comment_docs(comment_docs: DataFrame) -> DataFrame:
+def comment_page_snapshot(comment_docs: DataFrame, parsed: bool = False) -> DataFrame:
     """Current thread-page snapshot: one good doc per (comments_url, page)."""
     good = classify(comment_docs, COMMENT).where(F.col("reason").isNull())
-    return _latest(good, ["comments_url", "page"], ["repo_id", "doc_id", "fetched_at", "body"]).select(
-        "repo_id", "comments_url", "page", "doc_id", "fetched_at", "body")
+    content = "v" if parsed else "body"
+    return _latest(good, ["comments_url", "page"], ["repo_id", "doc_id", "fetched_at", content]).select(
+        "repo_id", "comments_url", "page", "doc_id", "fetched_at", content)
 
 
-def land_user_docs(user_docs: DataFrame) -> DataFrame:
+def land_comment_docs(comment_docs: DataFrame) -> DataFrame:
+    return comment_page_snapshot(comment_docs)
+
+
+def profile_snapshot(user_docs: DataFrame, parsed: bool = False) -> DataFrame:
     """Current profile snapshot: one good doc per login (compared exactly)."""
     good = classify(user_docs, USER).where(F.col("reason").isNull())
-    return _latest(good, ["login"], ["doc_id", "fetched_at", "body"])
+    return _latest(good, ["login"], ["doc_id", "fetched_at", "v" if parsed else "body"])
+
+
+def land_user_docs(user_docs: DataFrame) -> DataFrame:
+    return profile_snapshot(user_docs)
+
+
+def parsed_body(df: DataFrame) -> Column:
+    """The parsed body of a snapshot: its ``v`` column, or the parse of ``body``."""
+    return F.col("v") if "v" in df.columns else J.parse("body")
 
 
 def rejected(docs: DataFrame, source: str) -> DataFrame:
