@@ -10,16 +10,16 @@ r AS (
       WHEN status IS NOT NULL AND status <> 200 THEN 'status'
       WHEN regexp_full_match(body, '\s*') THEN 'empty'
       WHEN NOT json_valid(body) THEN 'invalid_json'
-      WHEN json_type(body) = 'OBJECT' AND json_exists(body, '$.message')
+      WHEN json_type(vb) = 'OBJECT' AND json_exists(vb, '$.message')
            AND (source = 'comment'
-                OR (source = 'issue' AND NOT json_exists(body, '$.number'))
-                OR (source = 'user' AND NOT json_exists(body, '$.login'))) THEN 'error_body'
-      WHEN source = 'issue' AND NOT (json_type(body) = 'OBJECT'
-           AND coalesce(json_type(body, '$.number') IN ('BIGINT', 'UBIGINT'), false)) THEN 'wrong_shape'
-      WHEN source = 'user' AND NOT (json_type(body) = 'OBJECT'
-           AND coalesce(json_type(body, '$.login') <> 'NULL', false)) THEN 'wrong_shape'
-      WHEN source = 'comment' AND json_type(body) <> 'ARRAY' THEN 'wrong_shape'
+                OR (source = 'issue' AND NOT json_exists(vb, '$.number'))
+                OR (source = 'user' AND NOT json_exists(vb, '$.login'))) THEN 'error_body'
+      WHEN source = 'issue' AND NOT (json_type(vb) = 'OBJECT'
+           AND coalesce(json_type(vb, '$.number') IN ('BIGINT', 'UBIGINT'), false)) THEN 'wrong_shape'
+      WHEN source = 'user' AND NOT (json_type(vb) = 'OBJECT'
+           AND coalesce(json_type(vb, '$.login') <> 'NULL', false)) THEN 'wrong_shape'
+      WHEN source = 'comment' AND json_type(vb) <> 'ARRAY' THEN 'wrong_shape'
     END AS reason
-  FROM docs
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS vb FROM docs)
 )
 SELECT source, doc_id, fetched_at, status, reason FROM r WHERE reason IS NOT NULL
