@@ -91,8 +91,9 @@ def summarize_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_table(spark: SparkSession, root: str) -> DataFrame:
     """Flat issue table with label names and the model's title subject."""
-    subjects = summarize_titles(spark, root)
-    return E.issue_table(_issue_snapshot(spark, root), subjects)
+    issues = _issues(spark, root)
+    prompts = M.title_prompts(issues, src.repositories(spark, root))
+    return E.with_subjects(issues, M.summarize_titles(spark, prompts))
 
 
 def comment_table(spark: SparkSession, root: str) -> DataFrame:

@@ -68,7 +68,11 @@ def issue_table(snapshot: DataFrame, subjects: DataFrame | None = None) -> DataF
     ``subjects`` has (repo_id, number, llm_title_subject), usually from
     :func:`trackweave.operators.enrich.summarize_titles`; without it the column is null.
     """
-    issues = parse_issues(snapshot)
+    return with_subjects(parse_issues(snapshot), subjects)
+
+
+def with_subjects(issues: DataFrame, subjects: DataFrame | None) -> DataFrame:
+    """Flat issues plus ``llm_title_subject`` from (repo_id, number, llm_title_subject) rows."""
     if subjects is None:
         return issues.withColumn("llm_title_subject", F.lit(None).cast("string"))
     return issues.join(subjects.select("repo_id", "number", "llm_title_subject"),

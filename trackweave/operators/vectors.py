@@ -174,7 +174,7 @@ def _search_partition(block: dict, exact: bool, oversample: int):
                 sr = round6(s)
                 top = idx[_topk_rows(sr, ids[idx], ins[idx], k)]
                 cand = pd.DataFrame({
-                    "query_id": q_ids[j], "id": ids[top], "score": (e[top] @ qm[j]),
+                    "query_id": q_ids[j], "k": k, "id": ids[top], "score": (e[top] @ qm[j]),
                     "inserted_at": pdf["inserted_at"].to_numpy()[top], "subject": subj[top],
                     "repo_id": pdf["repo_id"].to_numpy()[top], "number": pdf["number"].to_numpy()[top],
                 })
@@ -192,30 +192,37 @@ def _search_partition(block: dict, exact: bool, oversample: int):
     return run
 
 
-CANDIDATE_SCHEMA = ("query_id bigint, id bigint, score double, inserted_at timestamp, "
+CANDIDATE_SCHEMA = ("query_id bigint, k bigint, id bigint, score double, inserted_at timestamp, "
                     "subject string, repo_id bigint, number bigint")
 
 
 def _request_blocks(requests: DataFrame, max_block_bytes: int, dim: int):
-    """Usable requests collected in blocks whose vectors stay under ``max_block_bytes``."""
+    """Usable requests in blocks whose vectors stay under ``max_block_bytes``.
+
+    The requests are streamed to the driver one partition at a time, so the
+    driver holds at most one block (plus one partition) at once.
+    """
     rows_per_block = max(1, max_block_bytes // (dim * 8 + 64))
-    ordered = requests.orderBy("query_id")
-    # Each block is bounded; the request table is read block by block.
-    total = ordered.count()
-    for start in range(0, total, rows_per_block):
-        pdf = ordered.offset(start).limit(rows_per_block).toPandas() if start else ordered.limit(rows_per_block).toPandas()
-        if pdf.empty:
-            continue
-        vecs = np.stack(pdf["vector"].to_numpy()).astype(np.float64)
+    buf = []
+
+    def emit(rows):
+        vecs = np.asarray([r["vector"] for r in rows], dtype=np.float64)
         vecs /= np.linalg.norm(vecs, axis=1)[:, None]
-        yield {
-            "query_id": pdf["query_id"].to_numpy(dtype=np.int64),
-            "k": pdf["k"].to_numpy(dtype=np.int64),
-            "subject_filter": [None if (x is None or (isinstance(x, float) and np.isnan(x))) else x
-                               for x in pdf["subject_filter"].tolist()],
+        return {
+            "query_id": np.asarray([r["query_id"] for r in rows], dtype=np.int64),
+            "k": np.asarray([r["k"] for r in rows], dtype=np.int64),
+            "subject_filter": [r["subject_filter"] for r in rows],
             "vectors": vecs,
         }
 
+    for row in requests.toLocalIterator():
+        buf.append(row)
+        if len(buf) >= rows_per_block:
+            yield emit(buf)
+            buf = []
+    if buf:
+        yield emit(buf)
+
 
 def search(spark: SparkSession, collection: DataFrame, requests: DataFrame, *, use_filter: bool,
            dim: int = VECTOR_DIM, exact: bool = True, oversample: int = 4,
@@ -243,8 +250,8 @@ def search(spark: SparkSession, collection: DataFrame, requests: DataFrame, *, u
     cands = parts[0]
     for p in parts[1:]:
         cands = cands.unionByName(p)
-    ks = reqs.select("query_id", "k")
     w = Window.partitionBy("query_id").orderBy(F.round("score", 6).desc(), F.col("id").asc(),
                                                F.col("inserted_at").asc())
-    ranked = cands.withColumn("rank", F.row_number().over(w)).join(ks, "query_id")
-    return ranked.where(F.col("rank") <= F.col("k")).select(*HIT_COLUMNS)
+    ranked = cands.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= F.col("k")).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "id", "score", "subject", "repo_id", "number")

@@ -129,9 +129,21 @@ def merge_threads(spark, s: IncrementalState, comment_docs: DataFrame, version:
     return old_sets, written.where(~F.col("_gone"))
 
 
-def current_comments(spark, s: IncrementalState) -> DataFrame:
-    """The comment table from the live thread comment sets."""
-    return _dedupe_comments(_live(spark, s.threads, THREAD_ROW, ["comments_url", "comment_id"]))
+def current_comments(spark, s: IncrementalState, keys: DataFrame | None = None) -> DataFrame:
+    """The comment table from the live thread comment sets.
+
+    With ``keys`` (columns named as in the comment rows, e.g. repo_id and number,
+    or comment_user_login), only comment ids that have a logged row matching the
+    keys in some version are resolved, so a run touches the comments of the
+    affected issues or users instead of de-duplicating the whole log.  Callers
+    filter the result by the keys again, since a comment's current row decides.
+    """
+    log = read_log(spark, s.threads, THREAD_ROW)
+    if keys is not None:
+        ids = log.join(keys, list(keys.columns), "left_semi").select("comment_id").distinct()
+        log = log.join(ids, "comment_id", "left_semi")
+    live = current_one(log, ["comments_url", "comment_id"]).where(~F.col("_gone")).drop("_gone", "v")
+    return _dedupe_comments(live)
 
 
 def merge_profiles(spark, s: IncrementalState, user_docs: DataFrame, gazetteer: DataFrame, version: int):
@@ -153,18 +165,18 @@ def update(spark: SparkSession, state_dir: str, issue_docs: DataFrame, comment_d
     changed_logins, user_schema = merge_profiles(spark, s, user_docs, gazetteer, version)
 
     issues_now = _live(spark, s.issues, ISSUE_ROW, ["repo_id", "number"])
-    comments_now = current_comments(spark, s)
     users_now = current_one(read_log(spark, s.users, user_schema), ["user_login"]).drop("v")
 
     # Issues whose summary row can change.
     by_author = issues_now.join(changed_logins, issues_now["issue_user_login"] == changed_logins["user_login"],
                                 "left_semi").select("repo_id", "number")
-    by_commenter = comments_now.join(changed_logins,
-                                     comments_now["comment_user_login"] == changed_logins["user_login"],
-                                     "left_semi").select("repo_id", "number")
+    logins = changed_logins.select(F.col("user_login").alias("comment_user_login"))
+    by_commenter = (current_comments(spark, s, logins).join(logins, "comment_user_login", "left_semi")
+                    .select("repo_id", "number"))
     affected = (ikeys.unionByName(touched_by_comments).unionByName(by_author).unionByName(by_commenter)
                 .where(F.col("number").isNotNull()).distinct())
 
+    comments_now = current_comments(spark, s, affected)
     wide = W.issue_with_comments(issues_now.join(affected, ["repo_id", "number"], "left_semi"),
                                  comments_now.join(affected, ["repo_id", "number"], "left_semi"), users_now)
     summary_rows = _tombstoned(W.issue_summary(wide), affected, ["repo_id", "number"])

@@ -86,7 +86,7 @@ def stream_comment_reactions(spark: SparkSession, folder: str, out_dir: str,
         old_sets, new_sets = I.merge_threads(spark, state, batch, batch_id)
         affected = (old_sets.select("repo_id", "number").unionByName(new_sets.select("repo_id", "number"))
                     .where(F.col("number").isNotNull()).distinct())
-        comments = I.current_comments(spark, state).join(affected, ["repo_id", "number"], "left_semi")
+        comments = I.current_comments(spark, state, affected).join(affected, ["repo_id", "number"], "left_semi")
         counts = comments.groupBy("repo_id", "number").agg(
             F.count(F.lit(1)).alias("comments"),
             F.coalesce(F.sum("comment_reactions_total_count"), F.lit(0)).cast("bigint").alias("reactions"))
@@ -111,7 +111,8 @@ def stream_new_commenters(spark: SparkSession, folder: str, out_dir: str, files_
         logins = (old_sets.select(F.col("comment_user_login").alias("user_login"))
                   .unionByName(new_sets.select(F.col("comment_user_login").alias("user_login")))
                   .where(F.col("user_login").isNotNull()).distinct())
-        comments = I.current_comments(spark, state).withColumnRenamed("comment_user_login", "user_login")
+        keys = logins.select(F.col("user_login").alias("comment_user_login"))
+        comments = I.current_comments(spark, state, keys).withColumnRenamed("comment_user_login", "user_login")
         mine = comments.join(logins, "user_login", "left_semi")
         first = F.min(F.struct("comment_created_at", "comment_id"))
         agg = mine.groupBy("user_login").agg(first.alias("f"), F.count(F.lit(1)).alias("comments"))
