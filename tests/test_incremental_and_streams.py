@@ -72,3 +72,22 @@ def test_stream_comment_counts_and_first_comments(spark, sliced, tmp_dir):
              .select("user_login", F.col("f.comment_id").alias("first_comment_id"),
                      F.col("f.comment_created_at").alias("first_comment_at"), "comments"))
     same(S.stream_new_commenters(spark, parts, f"{tmp_dir}/b"), want2)
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, tmp_dir):
+    folder = data_dir("sf0.01")
+    table = pq.read_table(os.path.join(folder, "issue_docs.parquet")).sort_by("doc_id")
+    n = table.num_rows
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+    pq.write_table(table.slice(0, n // 3), f"{landing}/issue_docs_0.parquet")
+    pq.write_table(table.slice(n // 3, n // 3), f"{landing}/issue_docs_1.parquet")
+    out = f"{tmp_dir}/out"
+    S.stream_issue_snapshot(spark, landing, out)
+    # New files land after the stop; the restart picks up only those.
+    pq.write_table(table.slice(2 * (n // 3), n - 2 * (n // 3)), f"{landing}/issue_docs_2.parquet")
+    final = S.stream_issue_snapshot(spark, landing, out)
+    same(final, jobs.land_issue_docs(spark, folder))
+    rejects = spark.read.schema(S.REJECT_SCHEMA + ", v bigint").parquet(f"{out}/rejects")
+    assert rejects.groupBy("doc_id").count().where("count > 1").count() == 0
+    same(rejects.drop("v"), jobs.quarantine_error_docs(spark, folder).where("source = 'issue'"))
