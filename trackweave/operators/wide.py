@@ -57,40 +57,54 @@ def issue_with_comments(issues: DataFrame, comments: DataFrame, users: DataFrame
     return wide.select(*WIDE_COLUMNS)
 
 
-def _commenters_agg():
-    entry = F.struct("comment_created_at", "comment_user_login", "comment_id",
-                     "comment_user_login_name_company")
-    ordered = F.sort_array(F.collect_list(entry))
-    return F.transform(ordered, lambda e: e.getField("comment_user_login_name_company")).alias("commenters")
-
-
-def _reactions_agg():
-    return F.coalesce(F.sum("comment_reactions_total_count"), F.lit(0)).cast("bigint").alias("comment_reactions")
+def _per_issue(wide: DataFrame, with_list: bool, with_reactions: bool, with_counters: bool) -> DataFrame:
+    """Per-issue rollup in two levels, so that a hot issue is split before it is gathered.
+
+    Level one groups by issue and hour of comment creation: each chunk's entries
+    are sorted there, in parallel, and its reactions summed.  Level two orders an
+    issue's chunks by hour (the leading sort key) and concatenates them, which
+    keeps the order (created_at, login, comment_id) while the final task only
+    joins pre-sorted pieces.
+    """
+    keys = ["repo_id", "number"]
+    chunk = F.date_trunc("hour", F.col("comment_created_at")).alias("_chunk")
+    first, second = [], []
+    if with_list:
+        entry = F.struct("comment_created_at", "comment_user_login", "comment_id", "comment_user_login_name_company")
+        first.append(F.sort_array(F.collect_list(entry)).alias("_part"))
+        ordered = F.sort_array(F.collect_list(F.struct("_chunk", "_part")))
+        pieces = F.flatten(F.transform(ordered, lambda c: c.getField("_part")))
+        second.append(F.transform(pieces, lambda e: e.getField("comment_user_login_name_company")).alias("commenters"))
+    if with_reactions:
+        first.append(F.sum("comment_reactions_total_count").alias("_reactions"))
+        second.append(F.coalesce(F.sum("_reactions"), F.lit(0)).cast("bigint").alias("comment_reactions"))
+    if with_counters:
+        for c in ("n_comments", *ISSUE_COUNTERS):
+            first.append(F.max(c).alias(c))
+            second.append(F.max(c).alias(c))
+    return wide.groupBy(*keys, chunk).agg(*first).groupBy(*keys).agg(*second)
 
 
 def issue_summary(wide: DataFrame) -> DataFrame:
     """One row per issue of the wide table: commenter list, comment reactions, issue counters.
 
-    One grouped aggregate with map-side partial aggregation; the issue counters
-    repeat on every row of an issue, so ``max`` reads them once.
+    The issue counters repeat on every row of an issue, so ``max`` reads them once.
     """
-    return wide.groupBy("repo_id", "number").agg(
-        _commenters_agg(), _reactions_agg(),
-        F.max("n_comments").alias("n_comments"),
-        *[F.max(c).alias(c) for c in ISSUE_COUNTERS],
-    )
+    return _per_issue(wide, True, True, True)
 
 
 def issue_commenter_reactions(wide: DataFrame) -> DataFrame:
-    return wide.groupBy("repo_id", "number").agg(_commenters_agg(), _reactions_agg())
+    return _per_issue(wide, True, True, False)
 
 
 def commenters_per_issue(wide: DataFrame) -> DataFrame:
-    return wide.groupBy("repo_id", "number").agg(_commenters_agg())
+    return _per_issue(wide, True, False, False)
 
 
 def comment_reactions_per_issue(wide: DataFrame) -> DataFrame:
-    return wide.groupBy("repo_id", "number").agg(_reactions_agg())
+    """Sum of comment reactions per issue; a partial aggregate before the shuffle handles hot issues."""
+    return wide.groupBy("repo_id", "number").agg(
+        F.coalesce(F.sum("comment_reactions_total_count"), F.lit(0)).cast("bigint").alias("comment_reactions"))
 
 
 def issue_stats(wide: DataFrame) -> DataFrame:
