@@ -67,7 +67,8 @@ def _per_issue(wide: DataFrame, with_list: bool, with_reactions: bool, with_coun
     joins pre-sorted pieces.
     """
     keys = ["repo_id", "number"]
-    chunk = F.date_trunc("hour", F.col("comment_created_at")).alias("_chunk")
+    # Hours since the epoch: independent of the session time zone.
+    chunk = F.floor(F.unix_micros(F.col("comment_created_at")) / F.lit(3_600_000_000)).alias("_chunk")
     first, second = [], []
     if with_list:
         entry = F.struct("comment_created_at", "comment_user_login", "comment_id", "comment_user_login_name_company")

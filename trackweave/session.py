@@ -48,10 +48,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for job outputs, taken from the session's checkpoint setting."""
+    """Shared folder for job outputs, taken from the session's checkpoint setting.
+
+    A local session without the setting gets a folder of its own; on a cluster the
+    setting must name a folder every executor can reach.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        current = ensure_checkpoint_dir(spark)
     return current.rstrip("/")
 
 
