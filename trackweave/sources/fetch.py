@@ -60,3 +60,50 @@ def issue_keys(issues_to_fetch: DataFrame) -> DataFrame:
     return issues_to_fetch.select(
         F.concat_ws("/", F.col("repo_id").cast("string"), F.col("number").cast("string")).alias("key"),
         F.col("detail_url").alias("url"), "file_name")
+
+
+PAGES_SCHEMA = "crawl_id bigint, repo_id bigint, page int, fetched_at timestamp, status int, body string"
+
+
+def fetch_listing_pages(listings: DataFrame, fetcher_factory: Callable[[], Fetcher],
+                        concurrency: int = 8, max_pages: int = 100_000, page_size: int | None = None) -> DataFrame:
+    """Page through each listing from page 1 until the first failed or empty page.
+
+    ``listings`` has crawl_id, repo_id and listing_url, a URL that ends with
+    ``page=`` (the page number is appended).  Pages of one listing are fetched in
+    order by one task; listings are spread over ``concurrency`` tasks.  Every
+    fetched page is landed, including the failed or empty one that ended the read.
+    With ``page_size``, a page with fewer items also ends the read.
+    """
+    ship_package(listings.sparkSession)
+    todo = listings.select("crawl_id", "repo_id", "listing_url").repartition(concurrency, "crawl_id")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import json
+
+        fetch = fetcher_factory()
+        for pdf in batches:
+            out = []
+            for crawl_id, repo_id, url in pdf.itertuples(index=False):
+                for page in range(1, max_pages + 1):
+                    status, body = fetch(f"{url}{page}")
+                    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    out.append((crawl_id, repo_id, page, now, status, body if body is not None else ""))
+                    if status != 200:
+                        break
+                    try:
+                        items = json.loads(body)
+                    except ValueError:
+                        break
+                    if not isinstance(items, list) or not items or (page_size and len(items) < page_size):
+                        break
+            yield pd.DataFrame(out, columns=["crawl_id", "repo_id", "page", "fetched_at", "status", "body"])
+
+    return todo.mapInPandas(run, PAGES_SCHEMA)
+
+
+def thread_keys(threads_to_fetch: DataFrame, page: int = 1) -> DataFrame:
+    """Fetch keys of one page of every thread to fetch."""
+    return threads_to_fetch.where(F.col("comments_url").isNotNull()).select(
+        F.concat_ws("?page=", F.col("comments_url"), F.lit(str(page))).alias("key"),
+        F.concat(F.col("comments_url"), F.lit(f"?per_page=30&page={page}")).alias("url"), "file_name")
