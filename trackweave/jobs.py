@@ -10,11 +10,29 @@ jobs that must persist tables write under the session's shared work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from trackweave.operators import entities as E
+from pyspark.sql import functions as F
+
+from trackweave import schemas
+from trackweave.constants import DEFAULT_SUBJECT, VECTOR_DIM
+from trackweave.functions import json as J
+from trackweave.functions.keys import cast_key as _cast_key
+from trackweave.functions.keys import issue_detail_url, issue_file_name, listing_url
+from trackweave.functions.keys import key_text as _key_text
+from trackweave.functions.keys import number_from_comments_url as _nfc
+from trackweave.functions.keys import number_from_file_name as _nff
+from trackweave.functions.keys import number_from_html_url as _nfh
+from trackweave.functions.keys import thread_file_name, user_file_name
+from trackweave.functions.text import code_points, utf8_bytes
+from trackweave.operators import audit as A
+from trackweave.operators import crawl as C
 from trackweave.operators import enrich as M
+from trackweave.operators import entities as E
 from trackweave.operators import landing as L
+from trackweave.operators import ordinals as O
+from trackweave.operators import vectors as V
 from trackweave.operators import wide as W
+from trackweave.session import new_run_dir
+from trackweave.sources import files as FS
 from trackweave.sources import landing as src
 
 
@@ -175,16 +193,6 @@ def label_names(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- audits and reports ------------------------------------------------------
 
-from trackweave.operators import audit as A  # noqa: E402
-from trackweave.operators import crawl as C  # noqa: E402
-from trackweave.operators import ordinals as O  # noqa: E402
-from trackweave.sources import files as FS  # noqa: E402
-from trackweave.functions.keys import (cast_key as _cast_key, key_text as _key_text,  # noqa: E402
-                                       issue_file_name, number_from_comments_url as _nfc,
-                                       number_from_file_name as _nff, number_from_html_url as _nfh,
-                                       thread_file_name, user_file_name, issue_detail_url, listing_url)
-from trackweave.functions.text import code_points, utf8_bytes  # noqa: E402
-from pyspark.sql import functions as F  # noqa: E402
 
 
 def issues_without_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -215,11 +223,11 @@ def edited_comments(spark: SparkSession, root: str) -> DataFrame:
     """Comments whose body changed between fetched copies of their thread pages."""
     docs = src.comment_docs(spark, root)
     good = L.classify(docs, L.COMMENT).where(F.col("reason").isNull())
-    rows = good.select("doc_id", F.posexplode(L.J.as_array(F.col("v"))).alias("position", "e"))
+    rows = good.select("doc_id", F.posexplode(J.as_array(F.col("v"))).alias("position", "e"))
     e = F.col("e")
-    elements = rows.select("doc_id", "position", L.J.get(e, "$.id", "bigint").alias("comment_id"),
-                           L.J.get(e, "$.body", "string").alias("body"),
-                           L.J.get(e, "$.updated_at", "timestamp").alias("updated_at"))
+    elements = rows.select("doc_id", "position", J.get(e, "$.id", "bigint").alias("comment_id"),
+                           J.get(e, "$.body", "string").alias("body"),
+                           J.get(e, "$.updated_at", "timestamp").alias("updated_at"))
     return A.edited_comments(elements.distinct())
 
 
@@ -280,8 +288,8 @@ def number_from_html_url(spark: SparkSession, root: str) -> DataFrame:
     """Issue number parsed from every distinct comment web URL."""
     docs = src.comment_docs(spark, root)
     good = L.classify(docs, L.COMMENT).where(F.col("reason").isNull())
-    urls = good.select(F.explode(L.J.as_array(F.col("v"))).alias("e")).select(
-        L.J.get(F.col("e"), "$.html_url", "string").alias("html_url"))
+    urls = good.select(F.explode(J.as_array(F.col("v"))).alias("e")).select(
+        J.get(F.col("e"), "$.html_url", "string").alias("html_url"))
     urls = urls.where(F.col("html_url").isNotNull()).distinct()
     return urls.select("html_url", _nfh("html_url").alias("number"))
 
@@ -343,17 +351,13 @@ def nth_issue(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
 
 def flatten_issue_json(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot issues flattened to one column per leaf path of the declared issue object."""
-    from trackweave import schemas
-
     kept = E.non_pull_requests(_issue_snapshot(spark, root))
-    o = kept.select("repo_id", L.J.get(F.col("v"), "$", schemas.ISSUE_DDL).alias("o"))
+    o = kept.select("repo_id", J.get(F.col("v"), "$", schemas.ISSUE_DDL).alias("o"))
     return o.select("repo_id", *FS.flatten(o, "o"))
 
 
 def issues_csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The issue table written as headed CSV (lists as JSON text) and read back."""
-    from trackweave.session import new_run_dir
-
     path = out_dir or new_run_dir(spark, "issues_csv")
     return FS.csv_round_trip(spark, _issues(spark, root), path)
 
@@ -405,7 +409,7 @@ def landing_counts(spark: SparkSession, root: str) -> DataFrame:
              .withColumn("number", _nff("file_name")))
     cgood = L.classify(cdocs, L.COMMENT).where(F.col("reason").isNull())
     ugood = L.classify(udocs, L.USER).where(F.col("reason").isNull())
-    lgood = ldocs.where(C.listing_doc_good(F.col("status"), L.J.parse("body")))
+    lgood = ldocs.where(C.listing_doc_good(F.col("status"), J.parse("body")))
     parts = (one("listing", ldocs, lgood, ["crawl_id", "page"], crawl_listing_pages(spark, root))
              + one("issue", idocs, igood, ["repo_id", "number"], _issues(spark, root))
              + one("comment", cdocs, cgood, ["comments_url", "page"], _comments(spark, root))
@@ -422,8 +426,6 @@ def landing_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- vectors and models --------------------------------------------------------
 
-from trackweave.operators import vectors as V  # noqa: E402
-from trackweave.constants import DEFAULT_SUBJECT, VECTOR_DIM  # noqa: E402
 
 
 def text_and_vector_size(spark: SparkSession, root: str) -> DataFrame:
@@ -436,8 +438,6 @@ def vector_build_entities(spark: SparkSession, root: str) -> DataFrame:
 
 def vector_insert(spark: SparkSession, root: str, collection_dir: str | None = None) -> DataFrame:
     """Insert every issue vector into a fresh 768-dimension collection; return the collection."""
-    from trackweave.session import new_run_dir
-
     path = collection_dir or new_run_dir(spark, "issue_collection")
     vectors = src.issue_vectors(spark, root)
     V.create_collection(spark, path, "id bigint, repo_id bigint, number bigint, subject string, "
@@ -454,8 +454,6 @@ def vector_query(spark: SparkSession, root: str, subject: str = DEFAULT_SUBJECT)
 def vector_delete(spark: SparkSession, root: str, subject: str = DEFAULT_SUBJECT,
                   out_dir: str | None = None) -> DataFrame:
     """Remove entities of a subject and write the remaining collection as a new snapshot."""
-    from trackweave.session import new_run_dir
-
     path = out_dir or new_run_dir(spark, "collection_after_delete")
     remaining = V.vector_delete(src.issue_vectors(spark, root), subject).select(
         "id", "repo_id", "number", "subject", "inserted_at", "vector")
@@ -487,8 +485,6 @@ def embed_queries(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_vector_index(spark: SparkSession, root: str, collection_dir: str | None = None) -> DataFrame:
     """One entity per wide-table issue with text: id, text, subject and vector, inserted into a collection."""
-    from trackweave.session import new_run_dir
-
     wide_issues = _wide(spark, root).select("repo_id", "number").distinct()
     issues = issue_table(spark, root).join(wide_issues, ["repo_id", "number"], "left_semi")
     ents = (issues.where(F.col("issue_text").isNotNull())

@@ -7,8 +7,10 @@ helper only sets that setting when nothing set it before (local runs and tests).
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -77,9 +79,6 @@ def ship_package(spark: SparkSession) -> None:
     ``--py-files``; when the workers cannot import it yet, a zip of the package is
     added to the application's files, which Spark copies to every executor.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return

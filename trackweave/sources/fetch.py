@@ -12,6 +12,7 @@ never in a column.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -79,8 +80,6 @@ def fetch_listing_pages(listings: DataFrame, fetcher_factory: Callable[[], Fetch
     todo = listings.select("crawl_id", "repo_id", "listing_url").repartition(concurrency, "crawl_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import json
-
         fetch = fetcher_factory()
         for pdf in batches:
             out = []
