@@ -140,54 +140,67 @@ def issue_commenter_reactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commenters_per_issue(spark: SparkSession, root: str) -> DataFrame:
+    """Per wide-table issue, one 'name (company)' entry per comment, in comment order."""
     return W.commenters_per_issue(_wide(spark, root))
 
 
 def comment_reactions_per_issue(spark: SparkSession, root: str) -> DataFrame:
+    """Per wide-table issue, the sum of its comments' reaction totals (0 when all are missing)."""
     return W.comment_reactions_per_issue(_wide(spark, root))
 
 
 def issue_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per wide-table issue, the tracker's comment count and the issue's reaction counters, read once."""
     return W.issue_stats(_wide(spark, root))
 
 
 def unique_commenter_names(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct 'name (company)' entries of the per-issue commenter lists."""
     return W.unique_commenter_names(_wide(spark, root))
 
 
 def distinct_label_sets(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct whole label lists of wide-table issues (order within a list counts)."""
     return W.distinct_label_sets(_wide(spark, root))
 
 
 def issue_posters(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct issue authors, bots included: the first half of the profiles to fetch."""
     return E.issue_posters(_issues(spark, root))
 
 
 def comment_commenters(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct commenters, bots included: the second half of the profiles to fetch."""
     return E.comment_commenters(_comments(spark, root))
 
 
 def geocode_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct profile location with the gazetteer place it matches, or nulls."""
     return E.geocode_locations(_profiles(spark, root), src.gazetteer(spark, root))
 
 
 def name_company(spark: SparkSession, root: str) -> DataFrame:
+    """Each profile's display string 'name (company)', missing parts written as None."""
     return E.name_company_table(_profiles(spark, root))
 
 
 def open_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot issues (not pull requests) whose state is exactly 'open'."""
     return E.open_issues(_issue_snapshot(spark, root))
 
 
 def drop_pull_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot issues without the pull_request key, whatever that key's value."""
     return E.drop_pull_requests(_issue_snapshot(spark, root))
 
 
 def drop_bots(spark: SparkSession, root: str) -> DataFrame:
+    """Comments not written by one of the listed bot accounts (exact match; null logins kept)."""
     return E.drop_bots(_comments(spark, root))
 
 
 def label_names(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot issue, the names of its labels in order ([] when there are none)."""
     return E.label_names(_issue_snapshot(spark, root))
 
 
@@ -196,26 +209,32 @@ def label_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def issues_without_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Issues with no landed comment, which the wide table's inner join drops."""
     return A.issues_without_comments(_issues(spark, root), _comments(spark, root))
 
 
 def comments_dropped_from_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Every comment absent from the wide table, with the first reason that applies."""
     return A.comments_dropped_from_wide(_comments(spark, root), _issues(spark, root), _users(spark, root))
 
 
 def top_commenters(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most active commenters of the wide table with issues reached and reactions."""
     return A.top_commenters(_wide(spark, root), k)
 
 
 def label_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per label: issues carrying it, their wide-table comments and those comments' reactions."""
     return A.label_activity(_issues(spark, root), _wide(spark, root))
 
 
 def bot_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Issues and comments of bot-like accounts (listed bots and logins ending in [bot])."""
     return A.bot_activity(_issues(spark, root), _comments(spark, root))
 
 
 def users_by_place(spark: SparkSession, root: str) -> DataFrame:
+    """Profiled users per matched gazetteer place, with one row for users without coordinates."""
     return A.users_by_place(_users(spark, root), src.gazetteer(spark, root))
 
 
@@ -232,53 +251,75 @@ def edited_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_landed_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot issues that are now closed or whose latest fetch failed."""
     return A.stale_landed_issues(src.issue_docs(spark, root))
 
 
 def repo_issue_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository: issues, open issues, comments, distinct commenters and wide rows."""
     return A.repo_issue_overview(src.repositories(spark, root), _issues(spark, root), open_issues(spark, root),
                                  _comments(spark, root), _wide(spark, root))
 
 
 def comment_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Issues whose tracker comment count differs from the comments landed."""
     return A.comment_count_mismatch(_issues(spark, root), _comments(spark, root))
 
 
 def unloaded_issue_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed issue files whose number never reached the issue table, with the last status."""
     return A.unloaded_issue_files(src.issue_docs(spark, root), _issues(spark, root))
 
 
+def first_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per issue, when and by whom it first got a reply from someone other than its author."""
+    return A.first_response_times(_issues(spark, root), _comments(spark, root))
+
+
+def comment_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository and month: non-bot comments, distinct commenters and issues commented on."""
+    return A.comment_activity_by_month(_comments(spark, root))
+
+
 def approx_distinct_commenters(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository, a HyperLogLog estimate of the distinct commenters."""
     return A.approx_distinct_commenters(_comments(spark, root))
 
 
 # ---- crawl and work lists ----------------------------------------------------
 
 def crawl_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Items of the listing pages each crawl read before its first missing, failed or empty page."""
     return C.crawl_listing_pages(src.listing_pages(spark, root))
 
 
 def crawl_resume_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl: pages and items read, how the read ended and the page to request next."""
     return C.crawl_resume_points(src.listing_pages(spark, root))
 
 
 def issues_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Open, non-pull-request, non-bot listing items whose details must be fetched."""
     return C.issues_to_fetch(crawl_listing_pages(spark, root), src.repositories(spark, root))
 
 
 def issue_presence_check(spark: SparkSession, root: str) -> DataFrame:
+    """For every issue chosen from the listings, whether the issue table has it."""
     return C.issue_presence_check(issues_to_fetch(spark, root), _issues(spark, root))
 
 
 def threads_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """The comment thread of every landed issue, with its number and file name."""
     return C.threads_to_fetch(_issue_snapshot(spark, root))
 
 
 def thread_pagination(spark: SparkSession, root: str) -> DataFrame:
+    """Per thread: pages read while full, comments read, completeness and the next page."""
     return C.thread_pagination(L.land_comment_docs(src.comment_docs(spark, root)))
 
 
 def users_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct issue authors and commenters with profile URL and file name."""
     return C.users_to_fetch(issue_posters(spark, root), comment_commenters(spark, root))
 
 
@@ -295,22 +336,26 @@ def number_from_html_url(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_from_comments_url(spark: SparkSession, root: str) -> DataFrame:
+    """Issue number parsed from every distinct thread API URL."""
     urls = src.comment_docs(spark, root).select("comments_url").distinct()
     return urls.select("comments_url", _nfc("comments_url").alias("number"))
 
 
 def number_from_file_name(spark: SparkSession, root: str) -> DataFrame:
+    """Issue number parsed from every distinct landed file name (all trailing digits)."""
     names = src.issue_docs(spark, root).select("file_name").distinct()
     return names.select("file_name", _nff("file_name").alias("number"))
 
 
 def cast_issue_key(spark: SparkSession, root: str) -> DataFrame:
+    """Text key of every landed file name and its integer reading (null when not a number)."""
     names = src.issue_docs(spark, root).select("file_name").distinct()
     return names.select("file_name", _key_text("file_name").alias("key_text")).withColumn(
         "key", _cast_key("key_text"))
 
 
 def padded_file_names(spark: SparkSession, root: str) -> DataFrame:
+    """Landing file names of each issue, its thread and its author (numbers padded to 5 digits)."""
     i = _issues(spark, root)
     return i.select("repo_id", "number", issue_file_name("number").alias("issue_file"),
                     thread_file_name("number").alias("comment_file"),
@@ -319,6 +364,7 @@ def padded_file_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Detail, thread and first listing-page URLs of each issue."""
     repos = src.repositories(spark, root).select("repo_id", "owner", "name")
     j = _issues(spark, root).select("repo_id", "number").join(repos, "repo_id", "inner")
     detail = issue_detail_url("owner", "name", "number")
@@ -328,6 +374,7 @@ def request_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def issue_text_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Characters (code points) and UTF-8 bytes of each issue's text."""
     i = _issues(spark, root)
     return i.select("repo_id", "number", code_points("issue_text").alias("chars"),
                     utf8_bytes("issue_text").alias("bytes"))
@@ -336,14 +383,17 @@ def issue_text_sizes(spark: SparkSession, root: str) -> DataFrame:
 # ---- ordering ----------------------------------------------------------------
 
 def ordered_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Within each repository, each issue's 0-based position in file-name (byte) order."""
     return O.ordered_by_file(L.issue_snapshot(src.issue_docs(spark, root), content=None))
 
 
 def issue_ordinals(spark: SparkSession, root: str) -> DataFrame:
+    """A dense 0-based row number of every issue in (repo_id, number) order."""
     return O.issue_ordinals(_issues(spark, root))
 
 
 def nth_issue(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    """The issue at 0-based position ``n`` of the issue table in key order."""
     return O.nth_issue(_issues(spark, root), n)
 
 
@@ -376,6 +426,7 @@ def union_issue_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def docs_file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed response as a file record: source, key, size in bytes, fetch time, status."""
     return FS.manifest({
         "issue": (src.issue_docs(spark, root), F.col("file_name")),
         "comment": (src.comment_docs(spark, root),
@@ -429,10 +480,12 @@ def landing_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_and_vector_size(spark: SparkSession, root: str) -> DataFrame:
+    """Collection rows per vector size, to find vectors of the wrong dimension."""
     return V.text_and_vector_size(src.issue_vectors(spark, root))
 
 
 def vector_build_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Collection entities {id, vector, text, subject} with the issue table's text."""
     return V.build_entities(src.issue_vectors(spark, root), _issues(spark, root))
 
 
@@ -447,6 +500,7 @@ def vector_insert(spark: SparkSession, root: str, collection_dir: str | None = N
 
 
 def vector_query(spark: SparkSession, root: str, subject: str = DEFAULT_SUBJECT) -> DataFrame:
+    """Collection entities whose subject equals ``subject`` exactly, without ranking."""
     return V.vector_query(src.issue_vectors(spark, root), subject).select(
         "id", "subject", "repo_id", "number", "inserted_at")
 
@@ -462,14 +516,17 @@ def vector_delete(spark: SparkSession, root: str, subject: str = DEFAULT_SUBJECT
 
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """Per search request, the k most similar entities by cosine similarity."""
     return V.search(spark, src.issue_vectors(spark, root), src.search_requests(spark, root), use_filter=False)
 
 
 def vector_search_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """Vector search among entities whose subject equals the request's filter."""
     return V.search(spark, src.issue_vectors(spark, root), src.search_requests(spark, root), use_filter=True)
 
 
 def approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate top-k search: float32 pre-scoring, exact re-scoring of candidates."""
     return V.search(spark, src.issue_vectors(spark, root), src.search_requests(spark, root),
                     use_filter=False, exact=False)
 
@@ -480,6 +537,7 @@ def embed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embed_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Search request vectors from the encoder's query entry point (hashing stand-in by default)."""
     return M.embed_queries(src.search_requests(spark, root))
 
 

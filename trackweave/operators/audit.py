@@ -169,3 +169,34 @@ def approx_distinct_commenters(comments: DataFrame, rsd: float = 0.01) -> DataFr
     """Per repository, an estimate of the distinct commenters (HyperLogLog++, ``rsd`` relative error)."""
     return (comments.where(F.col("comment_user_login").isNotNull())
             .groupBy("repo_id").agg(F.approx_count_distinct("comment_user_login", rsd).alias("commenters")))
+
+
+def first_response_times(issues: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per issue, the first comment by someone other than its author or a listed bot.
+
+    The earliest such comment (ties: smaller comment_id) gives first_response_at,
+    first_responder and response_hours after the issue's creation; an issue that
+    has none keeps nulls, so unanswered issues are listed too.
+    """
+    authors = issues.select("repo_id", "number", "issue_user_login", "issue_created_at")
+    replies = (comments.where(F.col("comment_user_login").isNotNull() & not_bot("comment_user_login"))
+               .select("repo_id", "number", "comment_id", "comment_user_login", "comment_created_at")
+               .join(authors.select("repo_id", "number", "issue_user_login"), ["repo_id", "number"])
+               .where(~F.col("comment_user_login").eqNullSafe(F.col("issue_user_login")))
+               .where(F.col("comment_created_at").isNotNull()))
+    first = replies.groupBy("repo_id", "number").agg(
+        F.min(F.struct("comment_created_at", "comment_id", "comment_user_login")).alias("f"))
+    out = authors.join(first, ["repo_id", "number"], "left")
+    hours = (F.unix_micros(F.col("f.comment_created_at")) - F.unix_micros(F.col("issue_created_at"))) / F.lit(3.6e9)
+    return out.select("repo_id", "number", "issue_created_at",
+                      F.col("f.comment_created_at").alias("first_response_at"),
+                      F.col("f.comment_user_login").alias("first_responder"), hours.alias("response_hours"))
+
+
+def comment_activity_by_month(comments: DataFrame) -> DataFrame:
+    """Per repository and UTC month of creation: non-bot comments, distinct commenters and issues."""
+    c = comments.where(not_bot("comment_user_login") & F.col("number").isNotNull())
+    month = F.date_format(F.to_utc_timestamp(F.col("comment_created_at"), F.current_timezone()), "yyyy-MM")
+    return c.groupBy("repo_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("comments"), F.count_distinct("comment_user_login").alias("commenters"),
+        F.count_distinct("number").alias("issues"))

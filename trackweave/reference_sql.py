@@ -11,6 +11,7 @@ from importlib import resources
 NAMES = (
     "bot_activity",
     "cast_issue_key",
+    "comment_activity_by_month",
     "comment_commenters",
     "comment_count_mismatch",
     "comment_reactions_per_issue",
@@ -26,6 +27,7 @@ NAMES = (
     "drop_pull_requests",
     "edited_comments",
     "explode_comment_pages",
+    "first_response_times",
     "geocode_locations",
     "issue_commenter_reactions",
     "issue_ordinals",
