@@ -47,6 +47,12 @@ def non_null(v: Column, path: str) -> Column:
     return F.coalesce(sub.isNotNull() & ~F.is_variant_null(sub), F.lit(False))
 
 
+def name_list_sql(v: str = "v", path: str = "$.labels") -> str:
+    """SQL text of :func:`name_list`, for projections built with ``selectExpr``."""
+    return (f"coalesce(transform(try_variant_get({v}, '{path}', 'array<variant>'), "
+            f"e -> try_variant_get(e, '$.name', 'string')), cast(array() AS array<string>))")
+
+
 def name_list(v: Column, path: str = "$.labels") -> Column:
     """Names of the elements of an array of objects, in order; [] when not an array."""
     items = F.try_variant_get(v, path, "array<variant>")

@@ -28,9 +28,12 @@ USER_COLUMNS = ("user_login", "name", "email", "company", "name_company", "locat
                 "location_lat", "location_lon", "followers")
 
 
-def reaction_columns(obj: str, prefix: str) -> list:
-    """The nine reaction counters of struct column ``obj`` as ``<prefix>_<suffix>``."""
-    return [F.col(obj).getField("reactions").getField(k).alias(f"{prefix}_{s}") for k, s in REACTION_KEYS]
+def reaction_columns(obj: str, prefix: str) -> list[str]:
+    """SQL of the nine reaction counters of struct column ``obj`` as ``<prefix>_<suffix>``.
+
+    Wide projections are built as SQL text and sent with one ``selectExpr`` call.
+    """
+    return [f"{obj}.reactions.`{k}` AS {prefix}_{s}" for k, s in REACTION_KEYS]
 
 
 def not_bot(login_col: str) -> F.Column:
@@ -48,17 +51,11 @@ def parse_issues(snapshot: DataFrame) -> DataFrame:
     """Flat issue rows (no model columns) from the issue snapshot, pull requests set aside."""
     kept = non_pull_requests(snapshot)
     s = kept.select("repo_id", "number", "v", J.get(F.col("v"), "$", schemas.ISSUE_DDL).alias("o"))
-    return s.select(
-        "repo_id", "number",
-        F.col("o.title").alias("title"),
-        F.col("o.body").alias("issue_text"),
-        F.col("o.user.login").alias("issue_user_login"),
-        F.col("o.author_association").alias("author_association"),
-        J.name_list(F.col("v")).alias("label_names"),
-        F.col("o.created_at").alias("issue_created_at"),
-        F.col("o.updated_at").alias("issue_updated_at"),
-        *reaction_columns("o", "issue_reactions"),
-        F.col("o.comments").alias("n_comments"),
+    return s.selectExpr(
+        "repo_id", "number", "o.title AS title", "o.body AS issue_text", "o.user.login AS issue_user_login",
+        "o.author_association AS author_association", f"{J.name_list_sql('v')} AS label_names",
+        "o.created_at AS issue_created_at", "o.updated_at AS issue_updated_at",
+        *reaction_columns("o", "issue_reactions"), "o.comments AS n_comments",
     )
 
 
@@ -115,21 +112,16 @@ def comment_table(page_snapshot: DataFrame) -> DataFrame:
     tasks like any other; no thread is capped.
     """
     rows = comment_rows(page_snapshot)
-    flat = rows.select(
-        "repo_id",
-        F.col("o.id").alias("comment_id"),
-        number_from_html_url(F.col("o.html_url")).alias("number"),
-        F.col("o.body").alias("comment_text"),
-        F.col("o.user.login").alias("comment_user_login"),
-        F.col("o.created_at").alias("comment_created_at"),
-        F.col("o.updated_at").alias("comment_updated_at"),
-        *reaction_columns("o", "comment_reactions"),
+    flat = rows.selectExpr(
+        "repo_id", "o.id AS comment_id", "o.html_url AS html_url", "o.body AS comment_text",
+        "o.user.login AS comment_user_login", "o.created_at AS comment_created_at",
+        "o.updated_at AS comment_updated_at", *reaction_columns("o", "comment_reactions"),
         "fetched_at", "doc_id", "position",
-    )
+    ).withColumn("number", number_from_html_url("html_url"))
     payload = [c for c in COMMENT_COLUMNS if c != "comment_id"]
     order = F.struct("fetched_at", "doc_id", "position")
     win = flat.groupBy("comment_id").agg(F.max_by(F.struct(*payload), order).alias("w"))
-    return win.select(*[F.col(f"w.{c}").alias(c) if c != "comment_id" else F.col(c) for c in COMMENT_COLUMNS])
+    return win.selectExpr(*[f"w.{c} AS {c}" if c != "comment_id" else c for c in COMMENT_COLUMNS])
 
 
 def geocode(users: DataFrame, gazetteer: DataFrame, location_col: str = "location") -> DataFrame:

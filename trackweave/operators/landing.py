@@ -57,7 +57,7 @@ def _latest(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """Per key, the row with the largest (fetched_at, doc_id)."""
     order = F.struct("fetched_at", "doc_id")
     winner = F.max_by(F.struct(*payload), order).alias("w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"w.{c}").alias(c) for c in payload])
+    return df.groupBy(*keys).agg(winner).selectExpr(*keys, *[f"w.{c} AS {c}" for c in payload])
 
 
 def issue_snapshot(issue_docs: DataFrame, content: str | None = "body") -> DataFrame:

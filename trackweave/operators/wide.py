@@ -40,8 +40,8 @@ WIDE_COLUMNS = (
 def _profiles(users: DataFrame, role: str) -> DataFrame:
     """Non-bot user profiles renamed for one role ('issue' or 'comment')."""
     kept = users.where(not_bot("user_login"))
-    return kept.select(F.col("user_login").alias(f"{role}_user_login"),
-                       *[F.col(f).alias(f"{role}_user_login_{f}") for f in PROFILE_FIELDS])
+    return kept.selectExpr(f"user_login AS {role}_user_login",
+                           *[f"{f} AS {role}_user_login_{f}" for f in PROFILE_FIELDS])
 
 
 def issue_with_comments(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ def issue_with_comments(issues: DataFrame, comments: DataFrame, users: DataFrame
     issue_cols = ["repo_id", "number", "title", "issue_text", "label_names", "issue_user_login",
                   "author_association", "issue_created_at", "issue_updated_at",
                   *ISSUE_COUNTERS, "n_comments"]
-    authored = (issues.select(*issue_cols).where(not_bot("issue_user_login"))
+    authored = (issues.selectExpr(*issue_cols).where(not_bot("issue_user_login"))
                 .join(_profiles(users, "issue"), "issue_user_login", "inner"))
     commented = (comments.where(not_bot("comment_user_login"))
                  .join(_profiles(users, "comment"), "comment_user_login", "inner"))
     wide = commented.join(authored, ["repo_id", "number"], "inner")
-    return wide.select(*WIDE_COLUMNS)
+    return wide.selectExpr(*WIDE_COLUMNS)
 
 
 def _per_issue(wide: DataFrame, with_list: bool, with_reactions: bool, with_counters: bool) -> DataFrame:

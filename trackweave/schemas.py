@@ -60,3 +60,20 @@ ISSUE_DOCS_COLUMNS = ("doc_id", "repo_id", "file_name", "fetched_at", "status",
 COMMENT_DOCS_COLUMNS = ("doc_id", "repo_id", "comments_url", "page", "fetched_at", "status", "body")
 USER_DOCS_COLUMNS = ("doc_id", "login", "file_name", "fetched_at", "status", "body")
 LISTING_PAGES_COLUMNS = ("doc_id", "crawl_id", "repo_id", "page", "fetched_at", "status", "body")
+
+# Declared schemas of the stored tables, so reads need no schema inference.
+TABLE_DDL = {
+    "issue_docs": "doc_id bigint, repo_id bigint, file_name string, fetched_at timestamp, status int, body string",
+    "comment_docs": ("doc_id bigint, repo_id bigint, comments_url string, page int, fetched_at timestamp, "
+                     "status int, body string"),
+    "user_docs": "doc_id bigint, login string, file_name string, fetched_at timestamp, status int, body string",
+    "listing_pages": ("doc_id bigint, crawl_id bigint, repo_id bigint, page int, fetched_at timestamp, "
+                      "status int, body string"),
+    "repositories": ("repo_id bigint, owner string, name string, full_name string, api_url string, "
+                     "default_branch string, archived boolean, created_at timestamp"),
+    "gazetteer": "place string, lat double, lon double, region string",
+    "issue_vectors": ("id bigint, repo_id bigint, number bigint, subject string, vector array<float>, "
+                      "inserted_at timestamp"),
+    "search_requests": ("query_id bigint, asked_at timestamp, query_text string, subject_filter string, k int, "
+                        "vector array<float>"),
+}

@@ -12,8 +12,15 @@ VECTOR_TABLES = ("issue_vectors", "search_requests")
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``; optionally project columns."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<root>/<name>.parquet``; optionally project columns.
+
+    Tables with a declared schema are read with it, which skips schema inference
+    (a job that opens file footers) and fails early on an unexpected layout.
+    """
+    reader = spark.read
+    if name in schemas.TABLE_DDL:
+        reader = reader.schema(schemas.TABLE_DDL[name])
+    df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
     if columns:
         df = df.select(*columns)
     return df
