@@ -52,3 +52,30 @@ def test_fetch_listing_pages_stops_at_first_failed_or_empty_page(spark):
     got = sorted((r.crawl_id, r.page, r.status) for r in pages.collect())
     assert got == [(1, 1, 200), (1, 2, 200), (1, 3, 200), (2, 1, 200), (2, 2, 403)]
     assert pages.where(F.col("crawl_id") == 1).where(F.col("page") == 3).first().body == "[]"
+
+
+def test_thread_and_profile_folders(spark, tmp_dir):
+    from fixtures import comment, page, profile
+
+    files = {"issue_comment_00001.json": page(comment(5, 1), comment(6, 1)), "issue_comment_00002.json": "[]",
+             "user_detail_ann.json": profile("ann", "Ann"), "user_detail_a_b.json": profile("a_b")}
+    for name, text in files.items():
+        with open(os.path.join(tmp_dir, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    c = folders.comment_docs_from_folder(spark, tmp_dir, 1, "https://api.tracker.example/repos/o/r")
+    urls = sorted(r.comments_url for r in L.land_comment_docs(c).collect())
+    assert urls == ["https://api.tracker.example/repos/o/r/issues/1/comments",
+                    "https://api.tracker.example/repos/o/r/issues/2/comments"]
+    u = folders.user_docs_from_folder(spark, tmp_dir)
+    assert sorted(r.login for r in L.land_user_docs(u).collect()) == ["a_b", "ann"]
+
+
+def test_keyed_snapshot_replaces_only_new_keys(spark, tmp_dir):
+    from trackweave.sources.tables import write_keyed_snapshot
+
+    old = spark.createDataFrame([("a", "1"), ("b", "1")], "key string, body string")
+    new = spark.createDataFrame([("b", "2"), ("c", "2")], "key string, body string")
+    first = write_keyed_snapshot(None, old, ["key"], f"{tmp_dir}/s1")
+    second = write_keyed_snapshot(first, new, ["key"], f"{tmp_dir}/s2")
+    assert sorted((r.key, r.body) for r in second.collect()) == [("a", "1"), ("b", "2"), ("c", "2")]
+    assert sorted((r.key, r.body) for r in spark.read.json(f"{tmp_dir}/s1").collect()) == [("a", "1"), ("b", "1")]

@@ -36,3 +36,24 @@ def file_manifest(spark: SparkSession, path: str, glob: str = "*.json") -> DataF
     df = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     return df.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "length",
                      F.col("modificationTime").alias("modified_at"))
+
+
+def comment_docs_from_folder(spark: SparkSession, path: str, repo_id: int, repo_api_url: str) -> DataFrame:
+    """A folder of ``issue_comment_<n>.json`` files (one page array each) as comment landing rows.
+
+    The thread URL is rebuilt from the repository's API URL and the file's number;
+    each file is page 1 of its thread.
+    """
+    files = read_json_files(spark, path, "issue_comment_*.json")
+    number = F.regexp_extract("file_name", r"([0-9]+)\.json$", 1).cast("bigint")
+    url = F.concat(F.lit(repo_api_url.rstrip("/") + "/issues/"), number.cast("string"), F.lit("/comments"))
+    return files.select(F.xxhash64("path").alias("doc_id"), F.lit(repo_id).cast("bigint").alias("repo_id"),
+                        url.alias("comments_url"), F.lit(1).alias("page"), "fetched_at", "status", "body")
+
+
+def user_docs_from_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of ``user_detail_<login>.json`` files as profile landing rows."""
+    files = read_json_files(spark, path, "user_detail_*.json")
+    login = F.regexp_extract("file_name", r"^user_detail_(.*)\.json$", 1)
+    return files.select(F.xxhash64("path").alias("doc_id"), login.alias("login"), "file_name", "fetched_at",
+                        "status", "body")

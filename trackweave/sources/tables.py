@@ -47,3 +47,14 @@ def current_one(log: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the single row of the largest version (keys are unique within a version)."""
     w = Window.partitionBy(*keys).orderBy(F.col("v").desc())
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+def write_keyed_snapshot(old: DataFrame | None, new: DataFrame, keys: list[str], path: str) -> DataFrame:
+    """Write a new snapshot where the keys of ``new`` replace theirs and all other keys stay.
+
+    The result goes to a new ``path`` as JSON lines (one document per key), never
+    over the snapshot being read; the previous snapshot is left as it is.
+    """
+    merged = new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+    merged.write.mode("errorifexists").json(path)
+    return new.sparkSession.read.schema(merged.schema).json(path)
