@@ -43,6 +43,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, dict):
+        return json.dumps([_norm(x) for x in v.values()], ensure_ascii=False)
     if isinstance(v, (list, tuple, np.ndarray)):
         return json.dumps([_norm(x) for x in list(v)], ensure_ascii=False)
     if v is pd.NaT:

@@ -28,6 +28,7 @@ NAMES = (
     "edited_comments",
     "explode_comment_pages",
     "first_response_times",
+    "flatten_issue_json",
     "geocode_locations",
     "issue_commenter_reactions",
     "issue_ordinals",
@@ -45,6 +46,7 @@ NAMES = (
     "land_comment_docs",
     "land_issue_docs",
     "land_user_docs",
+    "landing_counts",
     "name_company",
     "nth_issue",
     "number_from_comments_url",
