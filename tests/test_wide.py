@@ -114,3 +114,31 @@ def test_rollups_agree_with_summary(spark):
     names = jobs.unique_commenter_names(spark, folder)
     exploded = summary.select(F.explode("commenters").alias("name_company")).distinct()
     assert names.exceptAll(exploded).count() == 0 and exploded.exceptAll(names).count() == 0
+
+
+def test_stale_profiles_flags(spark):
+    u = spark.createDataFrame([
+        # ann: location appears on the second good fetch, and a copy of the first doc
+        (1, "ann", "user_detail_ann.json", at(0), 200, profile("ann")),
+        (1, "ann", "user_detail_ann.json", at(0), 200, profile("ann")),
+        (2, "ann", "user_detail_ann.json", at(5), 200, profile("ann", location="Oslo")),
+        # bob: same location twice, then a failed fetch
+        (3, "bob", "user_detail_bob.json", at(0), 200, profile("bob", location="Lima")),
+        (4, "bob", "user_detail_bob.json", at(1), 200, profile("bob", location="Lima")),
+        (5, "bob", "user_detail_bob.json", at(9), 404, '{"message": "Not Found"}'),
+        # cy: unchanged, nothing to report; dee: never fetched well, nothing to report
+        (6, "cy", "user_detail_cy.json", at(0), 200, profile("cy", location="Rome")),
+        (7, "cy", "user_detail_cy.json", at(3), 200, profile("cy", location="Rome")),
+        (8, "dee", "user_detail_dee.json", at(0), 500, "oops"),
+        # eve: location changes and changes back
+        (9, "eve", "user_detail_eve.json", at(0), 200, profile("eve", location="Kyiv")),
+        (10, "eve", "user_detail_eve.json", at(1), 200, profile("eve", location="Riga")),
+        (11, "eve", "user_detail_eve.json", at(2), 200, profile("eve", location="Kyiv")),
+    ], USER_DOCS)
+    got = {r.login: (r.good_fetches, r.failed_fetches, r.last_fetch_failed, r.location_changed,
+                     r.first_location, r.last_location) for r in A.stale_profiles(u).collect()}
+    assert got == {
+        "ann": (2, 0, False, True, None, "Oslo"),
+        "bob": (2, 1, True, False, "Lima", "Lima"),
+        "eve": (3, 0, False, True, "Kyiv", "Kyiv"),
+    }

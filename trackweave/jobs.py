@@ -276,6 +276,11 @@ def first_response_times(spark: SparkSession, root: str) -> DataFrame:
     return A.first_response_times(_issues(spark, root), _comments(spark, root))
 
 
+def stale_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles whose latest fetch failed or whose location changed between good fetches."""
+    return A.stale_profiles(src.user_docs(spark, root))
+
+
 def comment_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per repository and month: non-bot comments, distinct commenters and issues commented on."""
     return A.comment_activity_by_month(_comments(spark, root))

@@ -9,7 +9,7 @@ from trackweave.constants import BOT_LOGINS, BOT_SUFFIX
 from trackweave.functions import json as J
 from trackweave.functions.keys import number_from_file_name
 from trackweave.operators.entities import geocode, not_bot
-from trackweave.operators.landing import ISSUE, classify
+from trackweave.operators.landing import ISSUE, USER, classify
 
 
 def _sum0(c: str) -> F.Column:
@@ -108,6 +108,40 @@ def edited_comments(elements: DataFrame) -> DataFrame:
     return per.where(F.col("versions") >= 2)
 
 
+def stale_profiles(user_docs: DataFrame) -> DataFrame:
+    """Profiles whose latest fetch failed, or whose location differs between good fetches.
+
+    One row per login (from the file name; null logins are left out) that has at least
+    one good fetch and either flag set.  Copies of a doc count once.  Fetches are
+    ordered by (fetched_at, doc_id); a missing location is one more value, so a
+    location that appears or disappears counts as a change.
+    """
+    good = F.col("reason").isNull()
+    docs = (classify(user_docs, USER).where(F.col("login").isNotNull())
+            .select("login", "doc_id", "fetched_at", good.alias("good"),
+                    F.when(good, J.get(F.col("v"), "$.location", "string")).alias("location"))
+            .distinct())
+    order = F.struct("fetched_at", "doc_id")
+    good_order = F.when(F.col("good"), order)
+    good_loc = F.when(F.col("good"), F.col("location"))
+    per = docs.groupBy("login").agg(
+        F.sum(F.col("good").cast("bigint")).alias("good_fetches"),
+        F.sum((~F.col("good")).cast("bigint")).alias("failed_fetches"),
+        F.max_by(F.struct("good", "fetched_at"), order).alias("last"),
+        F.min_by("location", good_order).alias("first_location"),
+        F.max_by("location", good_order).alias("last_location"),
+        F.min(good_loc).alias("_lo"), F.max(good_loc).alias("_hi"), F.count(good_loc).alias("_n"))
+    changed = ((F.col("_lo") != F.col("_hi"))
+               | ((F.col("_n") > 0) & (F.col("_n") < F.col("good_fetches"))))
+    return (per.where(F.col("good_fetches") > 0)
+            .select("login", "good_fetches", "failed_fetches",
+                    F.col("last.fetched_at").alias("last_fetched_at"),
+                    (~F.col("last.good")).alias("last_fetch_failed"),
+                    F.coalesce(changed, F.lit(False)).alias("location_changed"),
+                    "first_location", "last_location")
+            .where(F.col("last_fetch_failed") | F.col("location_changed")))
+
+
 def stale_landed_issues(issue_docs: DataFrame) -> DataFrame:
     """Snapshot issues now closed, or whose latest fetch failed."""
     c = (classify(issue_docs, ISSUE).withColumn("number", number_from_file_name("file_name"))

@@ -60,6 +60,7 @@ NAMES = (
     "repo_issue_overview",
     "request_urls",
     "stale_landed_issues",
+    "stale_profiles",
     "stream_comment_reactions",
     "stream_new_commenters",
     "text_and_vector_size",
