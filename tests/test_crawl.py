@@ -69,3 +69,28 @@ def test_thread_pagination(spark):
            for r in C.thread_pagination(L.land_comment_docs(docs)).collect()}
     assert got == {"a": (2, 31, True, None), "b": (1, 30, False, 2), "c": (0, 0, False, 1),
                    "d": (1, 0, True, None), "e": (2, 60, False, 3)}
+
+
+def test_thread_refetch_plan(spark):
+    full = page(*[comment(i, 1) for i in range(30)])
+    docs = spark.createDataFrame([
+        (1, 1, "u/1/comments", 1, at(0), 200, page(comment(99, 1))),
+        (2, 1, "u/2/comments", 1, at(0), 200, full), (3, 1, "u/2/comments", 3, at(0), 200, full),
+        (4, 1, "u/3/comments", 1, at(0), 500, "oops"),
+        # a thread of an issue that is not in the thread list is not planned
+        (5, 1, "u/9/comments", 1, at(0), 200, full),
+    ], COMMENT_DOCS)
+    threads = spark.createDataFrame([
+        (1, 1, "u/1/comments", "issue_comment_00001.json"),
+        (1, 2, "u/2/comments", "issue_comment_00002.json"),
+        (1, 3, "u/3/comments", "issue_comment_00003.json"),
+        (1, 4, "u/4/comments", "issue_comment_00004.json"),
+        (1, 5, None, None),
+    ], "repo_id bigint, number bigint, comments_url string, file_name string")
+    plan = C.thread_refetch_plan(threads, C.thread_pagination(L.land_comment_docs(docs)))
+    got = {r.number: (r.page, r.reason, r.key, r.url, r.file_name) for r in plan.collect()}
+    assert got == {
+        2: (2, "incomplete", "u/2/comments|2", "u/2/comments?per_page=30&page=2", "issue_comment_00002.json"),
+        3: (1, "not_landed", "u/3/comments|1", "u/3/comments?per_page=30&page=1", "issue_comment_00003.json"),
+        4: (1, "not_landed", "u/4/comments|1", "u/4/comments?per_page=30&page=1", "issue_comment_00004.json"),
+    }

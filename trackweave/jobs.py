@@ -323,6 +323,11 @@ def thread_pagination(spark: SparkSession, root: str) -> DataFrame:
     return C.thread_pagination(L.land_comment_docs(src.comment_docs(spark, root)))
 
 
+def thread_refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The next page to fetch of every issue thread not landed or not complete, as fetch keys."""
+    return C.thread_refetch_plan(threads_to_fetch(spark, root), thread_pagination(spark, root))
+
+
 def users_to_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Distinct issue authors and commenters with profile URL and file name."""
     return C.users_to_fetch(issue_posters(spark, root), comment_commenters(spark, root))

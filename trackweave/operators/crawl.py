@@ -154,6 +154,30 @@ def thread_pagination(page_snapshot: DataFrame, page_size: int = THREAD_PAGE_SIZ
                     F.when(~F.col("complete"), F.col("pages_read") + 1).cast("int").alias("next_page"))
 
 
+def thread_refetch_plan(threads: DataFrame, pagination: DataFrame,
+                        page_size: int = THREAD_PAGE_SIZE) -> DataFrame:
+    """The next page to fetch of every issue thread that is not yet complete.
+
+    ``threads`` is the thread list of the issue snapshot (:func:`threads_to_fetch`) and
+    ``pagination`` the per-thread state of the landed pages (:func:`thread_pagination`).
+    A thread with no landed page asks for page 1 ("not_landed"); a thread whose pages
+    stop at a gap or end on a full page asks for the page after those read
+    ("incomplete").  Complete threads are left out.  Each row carries the fetch key,
+    request URL and the thread's file name.
+    """
+    t = threads.where(F.col("comments_url").isNotNull())
+    p = pagination.select("comments_url", "complete", "next_page")
+    j = t.join(p, "comments_url", "left").where(~F.coalesce(F.col("complete"), F.lit(False)))
+    landed = F.col("complete").isNotNull()
+    page = F.when(landed, F.col("next_page")).otherwise(F.lit(1)).cast("int")
+    return j.select(
+        "repo_id", "number", "comments_url", page.alias("page"),
+        F.when(landed, F.lit("incomplete")).otherwise(F.lit("not_landed")).alias("reason"),
+        F.concat_ws("|", "comments_url", page.cast("string")).alias("key"),
+        F.concat(F.col("comments_url"), F.lit(f"?per_page={page_size}&page="), page.cast("string")).alias("url"),
+        "file_name")
+
+
 def users_to_fetch(posters: DataFrame, commenters: DataFrame) -> DataFrame:
     """Distinct issue authors and commenters with their profile URL and file name."""
     logins = posters.select("user_login").unionByName(commenters.select("user_login"))

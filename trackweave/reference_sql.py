@@ -65,6 +65,7 @@ NAMES = (
     "stream_new_commenters",
     "text_and_vector_size",
     "thread_pagination",
+    "thread_refetch_plan",
     "threads_to_fetch",
     "title_prompts",
     "top_commenters",
