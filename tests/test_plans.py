@@ -53,3 +53,12 @@ def test_scans_read_only_needed_columns(spark):
     df = jobs.number_from_file_name(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<file_name:string>" in plan
+
+
+def test_stale_profiles_prunes_and_combines_before_shuffling(spark):
+    plan = final_plan(jobs.stale_profiles(spark, data_dir("sf0.01")))
+    assert "ReadSchema: struct<doc_id:bigint,login:string,fetched_at:timestamp,status:int,body:string>" in plan
+    # Per-login aggregates are combined on the map side, so a hot login is not shuffled row by row.
+    assert "partial_max_by" in plan and "partial_sum" in plan, plan
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
+        assert python_node not in plan
