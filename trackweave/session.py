@@ -35,32 +35,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    if spark.sparkContext.master.startswith("local"):
+        ensure_checkpoint_dir(spark)
     return spark
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, choosing a local one only when unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="trackweave-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    """Return the shared checkpoint folder; only a local session may get one of its own.
 
+    ``spark.checkpoint.dir`` names the folder on a cluster.  It can't be set once a
+    session runs, so a local session without it keeps its folder in the context.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trackweave-ckpt-"))
+    return context.getCheckpointDir()
 
-def work_dir(spark: SparkSession) -> str:
-    """Shared folder for job outputs, taken from the session's checkpoint setting.
 
-    A local session without the setting gets a folder of its own; on a cluster the
-    setting must name a folder every executor can reach.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
-        current = ensure_checkpoint_dir(spark)
-    return current.rstrip("/")
+def work_dir(spark: SparkSession) -> str:
+    """Shared folder for the tables that jobs write, without a final slash."""
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
