@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackweave.llm import byte_pairs, exact_duplicates, near_duplicates, packing, quality_rules, secrets, word_pieces
+from trackweave.llm import byte_pairs, co_training, exact_duplicates, katz, near_duplicates, packing, quality_rules, secrets, word_pieces
 from trackweave.llm.common import documents, prepare_workers, tokenizer_json, whole_text
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -27,6 +27,21 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
                       F.sha2(byte_pairs.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is good, by a co-trained classifier; it learns from ``labels``."""
+    rows = documents(spark, folder)
+    return co_training.score(rows, co_training.learn(rows, spark.read.parquet(f"{folder}/labels.parquet")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents by a model of word pairs that learns from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    rows = documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
+    scores, tokens = katz.score_texts(rows)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
+
+
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of greedy word pieces of every document; null text counts as empty."""
     prepare_workers(spark)
