@@ -37,3 +37,24 @@ def test_embeddings_have_768_finite_values(spark):
     assert vecs and all(v.shape == (768,) and np.isfinite(v).all() for v in vecs)
     q = jobs.embed_queries(spark, data_dir("sf0.01")).collect()
     assert all(len(r.vector) == 768 for r in q)
+
+
+def _encoder(value):
+    """A factory of encoders that give every text the same vector."""
+    class Constant:
+        def encode_documents(self, texts):
+            return [[float(value)] * 3 for _ in texts]
+
+    return Constant
+
+
+def test_two_encoders_of_one_factory_stay_apart(spark):
+    texts = spark.createDataFrame([("a",)], "t string")
+    assert [M.encode(texts, "t", _encoder(v)).first().vector[0] for v in (1, 2)] == [1.0, 2.0]
+
+
+def test_a_prompt_stored_twice_gives_one_reply(spark, tmp_dir):
+    store = f"{tmp_dir}/replies"
+    spark.createDataFrame([("p", "r", "default")] * 2, M.REPLIES).write.parquet(store)
+    prompts = spark.createDataFrame([(1, 1, "p")], "repo_id long, number long, prompt string")
+    assert M.summarize_titles(spark, prompts, store_dir=store).count() == 1

@@ -58,3 +58,21 @@ def test_flatten_issue_json_columns(spark):
     assert df.columns[:3] == ["repo_id", "url", "repository_url"]
     assert "reactions_plus1" in df.columns and "user_login" in df.columns and "user_user_view_type" in df.columns
     assert len(df.columns) == 51
+
+
+def test_csv_keeps_a_text_that_looks_like_the_null_marker(spark, tmp_dir):
+    from trackweave.sources.files import csv_round_trip
+
+    rows = [("\\N", 1), (None, 2), ("", 3), ("\\\\N", 4), ("a\\", 5)]
+    back = csv_round_trip(spark, spark.createDataFrame(rows, "t string, i int"), f"{tmp_dir}/csv")
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
+
+
+def test_dense_index_numbers_rows_with_payload(spark):
+    from pyspark.sql import functions as F
+
+    from trackweave.operators.ordinals import dense_index
+
+    rows = spark.range(400_000).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 20).alias("payload"))
+    out = dense_index(rows, ["k"]).agg(F.min("row_index"), F.max("row_index"), F.countDistinct("row_index")).first()
+    assert tuple(out) == (0, 399_999, 400_000)

@@ -91,3 +91,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_dir):
     rejects = spark.read.schema(S.REJECT_SCHEMA + ", v bigint").parquet(f"{out}/rejects")
     assert rejects.groupBy("doc_id").count().where("count > 1").count() == 0
     same(rejects.drop("v"), jobs.quarantine_error_docs(spark, folder).where("source = 'issue'"))
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_dir):
+    from trackweave import jobs
+    from trackweave.streaming.landing_streams import stream_issue_snapshot
+
+    spark.read.parquet(f"{data_dir('sf0.001')}/issue_docs.parquet").repartition(2).write.parquet(f"{tmp_dir}/issue_docs.parquet")
+    found = stream_issue_snapshot(spark, tmp_dir, f"{tmp_dir}/out")
+    want = jobs.land_issue_docs(spark, tmp_dir)
+    assert found.count() == want.count() > 0
+    assert found.select("doc_id").exceptAll(want.select("doc_id")).count() == 0

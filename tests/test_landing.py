@@ -98,3 +98,14 @@ def test_explode_comment_pages_positions(spark):
     ], COMMENT_DOCS)
     got = sorted((r.doc_id, r.position, r.comment_id, r.user_login) for r in L.explode_comment_pages(c).collect())
     assert got == [(1, 0, 5, "bob"), (1, 1, 6, None)]
+
+
+def test_json_followed_by_text_is_invalid_and_repeated_keys_are_fine(spark):
+    from pyspark.sql import functions as F
+
+    from trackweave.functions import json as J
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    bodies = ['{"a":1}', '{"a":1} trailing', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1,"a":2}', "[1]", "{", " "]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(F.to_json(J.parse("body")).alias("v")).collect()
+    assert [r.v for r in rows] == ['{"a":1}', None, None, None, '{"a":2}', "[1]", None, None]

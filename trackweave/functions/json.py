@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 
 def parse(body: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """Parse JSON text into a VARIANT; null when the text is not one valid JSON value.
+
+    Spark's parser stops after the first value.  Within brackets, text that follows the value
+    makes the whole invalid or gives a second element.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def get(v: Column, path: str, ddl: str) -> Column:

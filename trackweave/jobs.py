@@ -31,7 +31,7 @@ from trackweave.operators import landing as L
 from trackweave.operators import ordinals as O
 from trackweave.operators import vectors as V
 from trackweave.operators import wide as W
-from trackweave.session import new_run_dir
+from trackweave.session import new_run_dir, work_dir
 from trackweave.sources import files as FS
 from trackweave.sources import landing as src
 
@@ -102,16 +102,21 @@ def title_prompts(spark: SparkSession, root: str, n_words: int = 1) -> DataFrame
     return M.title_prompts(_issues(spark, root), src.repositories(spark, root), n_words)
 
 
-def summarize_titles(spark: SparkSession, root: str) -> DataFrame:
-    """Per issue, the title model's reply (the offline keyword stand-in by default)."""
-    return M.summarize_titles(spark, title_prompts(spark, root))
+def summarize_titles(spark: SparkSession, root: str, model_factory=M.KeywordTitleModel, model_name: str = "keyword",
+                     store_dir: str | None = None, n_words: int = 1) -> DataFrame:
+    """Per issue, the title model's reply (the offline keyword stand-in by default).
+
+    Replies are stored under the work folder, or in ``store_dir``, and read again by a rerun.
+    """
+    store = store_dir or f"{work_dir(spark)}/title_replies"
+    return M.summarize_titles(spark, title_prompts(spark, root, n_words), model_factory, store, model_name)
 
 
-def issue_table(spark: SparkSession, root: str) -> DataFrame:
+def issue_table(spark: SparkSession, root: str, model_factory=M.KeywordTitleModel) -> DataFrame:
     """Flat issue table with label names and the model's title subject."""
     issues = _issues(spark, root)
     prompts = M.title_prompts(issues, src.repositories(spark, root))
-    return E.with_subjects(issues, M.summarize_titles(spark, prompts))
+    return E.with_subjects(issues, M.summarize_titles(spark, prompts, model_factory))
 
 
 def comment_table(spark: SparkSession, root: str) -> DataFrame:
@@ -336,10 +341,9 @@ def users_to_fetch(spark: SparkSession, root: str) -> DataFrame:
 # ---- keys, names and measures --------------------------------------------------
 
 def number_from_html_url(spark: SparkSession, root: str) -> DataFrame:
-    """Issue number parsed from every distinct comment web URL."""
-    docs = src.comment_docs(spark, root)
-    good = L.classify(docs, L.COMMENT).where(F.col("reason").isNull())
-    urls = good.select(F.explode(J.as_array(F.col("v"))).alias("e")).select(
+    """Issue number parsed from every distinct comment web URL, whatever the response's status."""
+    pages = src.comment_docs(spark, root).select(J.parse("body").alias("v"))
+    urls = pages.select(F.explode(J.as_array(F.col("v"))).alias("e")).select(
         J.get(F.col("e"), "$.html_url", "string").alias("html_url"))
     urls = urls.where(F.col("html_url").isNotNull()).distinct()
     return urls.select("html_url", _nfh("html_url").alias("number"))
@@ -480,7 +484,8 @@ def landing_counts(spark: SparkSession, root: str) -> DataFrame:
         rows = rows.unionByName(p)
     counts = rows.groupBy("source").pivot("metric", metrics).count()
     c = {m: F.coalesce(F.col(m), F.lit(0)).cast("bigint") for m in metrics}
-    return counts.select("source", c["docs"].alias("docs"), c["good_docs"].alias("good_docs"),
+    sources = spark.createDataFrame([(s,) for s in ("listing", "issue", "comment", "user")], "source string")
+    return sources.join(counts, "source", "left").select("source", c["docs"].alias("docs"), c["good_docs"].alias("good_docs"),
                          (c["docs"] - c["good_docs"]).alias("rejected_docs"), c["keys"].alias("keys"),
                          c["entities"].alias("entities"))
 
@@ -541,24 +546,25 @@ def approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
                     use_filter=False, exact=False)
 
 
-def embed_documents(spark: SparkSession, root: str) -> DataFrame:
+def embed_documents(spark: SparkSession, root: str, encoder_factory=M.HashingEncoder) -> DataFrame:
     """Issue text vectors from the document encoder (the hashing stand-in by default)."""
-    return M.embed_documents(_issues(spark, root))
+    return M.embed_documents(_issues(spark, root), encoder_factory)
 
 
-def embed_queries(spark: SparkSession, root: str) -> DataFrame:
+def embed_queries(spark: SparkSession, root: str, encoder_factory=M.HashingEncoder) -> DataFrame:
     """Search request vectors from the encoder's query entry point (hashing stand-in by default)."""
-    return M.embed_queries(src.search_requests(spark, root))
+    return M.embed_queries(src.search_requests(spark, root), encoder_factory)
 
 
-def issue_vector_index(spark: SparkSession, root: str, collection_dir: str | None = None) -> DataFrame:
+def issue_vector_index(spark: SparkSession, root: str, collection_dir: str | None = None,
+                       encoder_factory=M.HashingEncoder, model_factory=M.KeywordTitleModel) -> DataFrame:
     """One entity per wide-table issue with text: id, text, subject and vector, inserted into a collection."""
     wide_issues = _wide(spark, root).select("repo_id", "number").distinct()
-    issues = issue_table(spark, root).join(wide_issues, ["repo_id", "number"], "left_semi")
+    issues = issue_table(spark, root, model_factory).join(wide_issues, ["repo_id", "number"], "left_semi")
     ents = (issues.where(F.col("issue_text").isNotNull())
             .select("repo_id", F.col("number").alias("id"), F.col("issue_text").alias("text"),
                     F.col("llm_title_subject").alias("subject")))
-    ents = M.encode(ents, "text")
+    ents = M.encode(ents, "text", encoder_factory)
     path = collection_dir or new_run_dir(spark, "issue_text_collection")
     V.create_collection(spark, path, "repo_id bigint, id bigint, text string, subject string, "
                         "vector array<float>", VECTOR_DIM)
@@ -566,11 +572,17 @@ def issue_vector_index(spark: SparkSession, root: str, collection_dir: str | Non
     return collection
 
 
-def semantic_issue_search(spark: SparkSession, root: str) -> DataFrame:
-    """Encode each request's text, then search the issue vectors with its subject filter."""
+def semantic_issue_search(spark: SparkSession, root: str, encoder_factory=M.HashingEncoder) -> DataFrame:
+    """Search issues by text: one encoder turns issues and requests into vectors.
+
+    The collection's issues are searched, with the request's subject filter applied first.
+    """
+    texts = _issues(spark, root).select("repo_id", "number", "issue_text")
+    listed = src.issue_vectors(spark, root).drop("vector").join(texts, ["repo_id", "number"])
+    entities = M.encode(listed, "issue_text", encoder_factory).drop("issue_text")
     requests = src.search_requests(spark, root).drop("vector")
-    encoded = M.encode(requests, "query_text", queries=True)
-    return V.search(spark, src.issue_vectors(spark, root), encoded, use_filter=True)
+    encoded = M.encode(requests, "query_text", encoder_factory, queries=True)
+    return V.search(spark, entities, encoded, use_filter=True)
 
 
 def crawl_rejects(spark: SparkSession, root: str) -> DataFrame:

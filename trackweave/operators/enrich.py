@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +88,17 @@ class HashingEncoder:
 
 
 _WORKER_MODELS: dict = {}
+# Models that a Python worker keeps loaded.
+LOADED = 4
 
 
-def _worker_model(factory):
-    """Build a model once per Python worker process and reuse it."""
-    key = getattr(factory, "__module__", ""), getattr(factory, "__qualname__", repr(factory))
-    if key not in _WORKER_MODELS:
-        _WORKER_MODELS[key] = factory()
-    return _WORKER_MODELS[key]
+def _worker_model(factory, step: str):
+    """The model of one step of a job, built once per Python worker process."""
+    if step not in _WORKER_MODELS:
+        while len(_WORKER_MODELS) >= LOADED:
+            _WORKER_MODELS.pop(next(iter(_WORKER_MODELS)))
+        _WORKER_MODELS[step] = factory()
+    return _WORKER_MODELS[step]
 
 
 def title_prompts(issues: DataFrame, repositories: DataFrame, n_words: int = 1) -> DataFrame:
@@ -110,12 +115,13 @@ def ask_model(prompts: DataFrame, model_factory: Callable[[], TitleModel],
     ``max_concurrency`` caps the number of tasks calling the model at once.
     """
     ship_package(prompts.sparkSession)
+    step = uuid.uuid4().hex
     distinct = prompts.select("prompt").where(F.col("prompt").isNotNull()).distinct()
     if max_concurrency:
         distinct = distinct.repartition(max_concurrency)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _worker_model(model_factory)
+        model = _worker_model(model_factory, step)
         for pdf in batches:
             replies = model(pdf["prompt"].tolist())
             yield pd.DataFrame({"prompt": pdf["prompt"], "reply": replies})
@@ -123,28 +129,40 @@ def ask_model(prompts: DataFrame, model_factory: Callable[[], TitleModel],
     return distinct.mapInPandas(call, "prompt string, reply string")
 
 
-def stored_replies(spark: SparkSession, prompts: DataFrame, model_factory, store_dir: str | None) -> DataFrame:
+REPLIES = "prompt string, reply string, model string"
+
+
+def read_replies(spark: SparkSession, store_dir: str, model_name: str) -> DataFrame:
+    """One stored reply of a model per prompt; none if the store doesn't exist yet."""
+    try:
+        stored = spark.read.schema(REPLIES).parquet(store_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "prompt string, reply string")
+    return stored.where(F.col("model") == model_name).groupBy("prompt").agg(F.min("reply").alias("reply"))
+
+
+def stored_replies(spark: SparkSession, prompts: DataFrame, model_factory, store_dir: str | None,
+                   model_name: str = "default") -> DataFrame:
     """Replies for all prompts, calling the model only for prompts not yet in ``store_dir``.
 
-    New replies are appended to the store (a Parquet table of prompt, reply), so
-    a rerun reads them instead of calling the model again.
+    New replies are appended to the store, a Parquet table of prompt, reply and the name of the
+    model, so a rerun reads them instead of calling the model again.
     """
     if store_dir is None:
         return ask_model(prompts, model_factory)
-    try:
-        old = spark.read.parquet(store_dir)
-    except Exception:
-        old = spark.createDataFrame([], "prompt string, reply string")
+    old = read_replies(spark, store_dir, model_name)
     missing = prompts.select("prompt").distinct().join(old.select("prompt"), "prompt", "left_anti")
-    fresh = ask_model(missing, model_factory)
+    fresh = ask_model(missing, model_factory).withColumn("model", F.lit(model_name))
     fresh.write.mode("append").parquet(store_dir)
-    return spark.read.parquet(store_dir)
+    return read_replies(spark, store_dir, model_name)
 
 
 def summarize_titles(spark: SparkSession, prompts: DataFrame, model_factory=KeywordTitleModel,
-                     store_dir: str | None = None) -> DataFrame:
+                     store_dir: str | None = None, model_name: str = "default") -> DataFrame:
     """Attach the model's reply to every issue prompt: repo_id, number, prompt, llm_title_subject."""
-    replies = stored_replies(spark, prompts, model_factory, store_dir)
+    replies = stored_replies(spark, prompts, model_factory, store_dir, model_name)
     return (prompts.join(replies, "prompt", "left")
             .select("repo_id", "number", "prompt", F.col("reply").alias("llm_title_subject")))
 
@@ -153,11 +171,12 @@ def encode(df: DataFrame, text_col: str, encoder_factory=HashingEncoder, queries
            out_col: str = "vector") -> DataFrame:
     """Add ``out_col`` = the encoder's vector of ``text_col`` (rows with null text dropped)."""
     ship_package(df.sparkSession)
+    step = uuid.uuid4().hex
     kept = df.where(F.col(text_col).isNotNull())
 
     @F.pandas_udf("array<float>")
     def _vectors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _worker_model(encoder_factory)
+        model = _worker_model(encoder_factory, step)
         fn = model.encode_queries if queries else model.encode_documents
         for texts in batches:
             arr = np.asarray(fn(texts.tolist()), dtype=np.float32)

@@ -4,7 +4,8 @@ Rows are range-partitioned on the ordering keys and sorted within each partition
 so a row's position inside its partition is its local rank.  The size of every
 partition (one small row per partition, a bound set by the partition count) gives
 each partition's starting offset; adding the two gives the global 0-based index.
-Only the per-partition counts are combined in one place.
+Only the per-partition counts are combined in one place.  The partitioned rows are
+checkpointed first, as partitions computed twice need not hold the same rows.
 """
 
 from __future__ import annotations
@@ -12,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackweave.session import ensure_checkpoint_dir
+
 
 def dense_index(df: DataFrame, order_cols: list, name: str = "row_index",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name``: 0..n-1 in the order of ``order_cols`` (which must be unique per row)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint()
     # Within a partition, monotonically_increasing_id is (partition << 33) + position.
     local = (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", local)

@@ -22,8 +22,11 @@ from trackweave.sources.tables import write_stage
 
 
 def _with_doc_ids(df: DataFrame, base: int, order: list[str]) -> DataFrame:
-    """Landing-order ids: ``base`` plus the dense rank of (fetched_at, ``order``)."""
-    return dense_index(df, ["fetched_at", *order], "_i").withColumn(
+    """Landing-order ids: ``base`` plus the dense rank of (fetched_at, ``order``).
+
+    The fetched rows are written first, so that no URL is fetched twice.
+    """
+    return dense_index(df.checkpoint(), ["fetched_at", *order], "_i").withColumn(
         "doc_id", (F.lit(base) + F.col("_i")).cast("bigint")).drop("_i")
 
 

@@ -12,6 +12,7 @@ never in a column.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 from collections.abc import Callable, Iterator
 
@@ -63,11 +64,14 @@ def issue_keys(issues_to_fetch: DataFrame) -> DataFrame:
         F.col("detail_url").alias("url"), "file_name")
 
 
+PAGE_COLUMNS = ["crawl_id", "repo_id", "page", "fetched_at", "status", "body"]
+# Pages that a task holds before it hands them on.
+PAGES_AT_ONCE = 50
 PAGES_SCHEMA = "crawl_id bigint, repo_id bigint, page int, fetched_at timestamp, status int, body string"
 
 
 def fetch_listing_pages(listings: DataFrame, fetcher_factory: Callable[[], Fetcher],
-                        concurrency: int = 8, max_pages: int = 100_000, page_size: int | None = None) -> DataFrame:
+                        concurrency: int = 8, page_size: int | None = None) -> DataFrame:
     """Page through each listing from page 1 until the first failed or empty page.
 
     ``listings`` has crawl_id, repo_id and listing_url, a URL that ends with
@@ -84,7 +88,10 @@ def fetch_listing_pages(listings: DataFrame, fetcher_factory: Callable[[], Fetch
         for pdf in batches:
             out = []
             for crawl_id, repo_id, url in pdf.itertuples(index=False):
-                for page in range(1, max_pages + 1):
+                for page in itertools.count(1):
+                    if len(out) == PAGES_AT_ONCE:
+                        yield pd.DataFrame(out, columns=PAGE_COLUMNS)
+                        out = []
                     status, body = fetch(f"{url}{page}")
                     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                     out.append((crawl_id, repo_id, page, now, status, body if body is not None else ""))
@@ -96,7 +103,7 @@ def fetch_listing_pages(listings: DataFrame, fetcher_factory: Callable[[], Fetch
                         break
                     if not isinstance(items, list) or not items or (page_size and len(items) < page_size):
                         break
-            yield pd.DataFrame(out, columns=["crawl_id", "repo_id", "page", "fetched_at", "status", "body"])
+            yield pd.DataFrame(out, columns=PAGE_COLUMNS)
 
     return todo.mapInPandas(run, PAGES_SCHEMA)
 

@@ -39,11 +39,17 @@ def lists_as_json(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write headed CSV.  Texts that start with a backslash get a second one, so none equals the null marker."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    marked = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in text})
+    marked.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """Read what ``write_csv`` wrote."""
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c)) for c in text})
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

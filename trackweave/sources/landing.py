@@ -26,22 +26,10 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Parsing JSON bodies is CPU-bound.  A small landing table stored as one row
-    group is read by a single task; spreading it over the cores first is cheaper
-    than parsing it serially.  A large table already yields enough splits, so it
-    is left as it is and no shuffle of raw bodies is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_docs(spark: SparkSession, root: str, name: str, columns) -> DataFrame:
-    return spread(read_table(spark, root, name, columns))
+    """A landing table.  JSON bodies may repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return read_table(spark, root, name, columns)
 
 
 def issue_docs(spark: SparkSession, root: str) -> DataFrame:

@@ -32,15 +32,14 @@ SOURCES = {"issue_docs": L.ISSUE, "comment_docs": L.COMMENT, "user_docs": L.USER
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of landing table ``table`` under ``folder``.
 
-    Files named ``<table>.parquet`` (or parts inside a ``<table>`` folder) are picked
-    up in name order, ``files_per_batch`` per micro-batch.
+    The table is a folder ``<table>.parquet`` of part files, as Spark writes it, or files
+    whose names start with the table's; ``files_per_batch`` files go into a micro-batch.
     """
     cols = [c.split()[0] for c in DOC_SCHEMAS[table].split(", ")]
     assert tuple(cols) == getattr(schemas, f"{table.upper()}_COLUMNS")
     return (spark.readStream.schema(DOC_SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{table}*.parquet"))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
