@@ -32,13 +32,13 @@ from trackweave.llm.byte_pairs import LATIN_LETTERS, LATIN_NUMBERS, byte_alphabe
 from trackweave.llm.common import BoundedCache, prepare_workers
 
 #: Tokens packed together, and classes of lengths in a window.
-BLOCK_TOKENS, CLASSES = 4_000_000, 64
+BLOCK_TOKENS, CLASSES = 1_000_000, 64
 #: A gap smaller than this stays padding: a shorter scrap of text isn't worth a piece.
 LEAST_PIECE = 8
 #: Sequence ids of a task start at its number times this.
 IDS_PER_TASK = 1 << 33
 
-CHUNKS = 500_000
+WORDS, CHUNKS = 500_000, 250_000
 #: Characters whose lower case and normal form are simple, and how this kind of tokenizer splits them.
 LATIN_ONLY = re.compile("[\n -~¡-ÿ]*")
 LATIN_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN_LETTERS}]+|[{LATIN_NUMBERS}]|[^ \n{LATIN_LETTERS}{LATIN_NUMBERS}]+")
@@ -57,7 +57,7 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.letters = {byte: letter for letter, byte in byte_alphabet().items()}
-        self.of_word = BoundedCache(self._word, CHUNKS)
+        self.of_word = BoundedCache(self._word, WORDS)
         self.of_chunk = BoundedCache(self._chunk, CHUNKS)
 
     def _encode(self, chunk: str) -> bytes:
@@ -206,8 +206,8 @@ def pack(documents: DataFrame, window: int = 2048, block_tokens: int = BLOCK_TOK
                     rows.append((doc_id, start, length, len(ids) // 4, sequence, offset, ids[4 * start:4 * (start + length)]))
                     offset += length
                 sequence += 1
-            for at in range(0, len(rows), 10_000):
-                columns = list(zip(*rows[at:at + 10_000]))
+            for at in range(0, len(rows), 2000):
+                columns = list(zip(*rows[at:at + 2000]))
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.binary())],
                                                  ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
