@@ -67,6 +67,22 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> DataFrame:
+    """The words whose count reaches a limit, set so that there are ``most`` of them at most.
+
+    The limit comes from a histogram with eight classes for every doubling of the count.
+    """
+    size = F.floor(8 * F.log2("count"))
+    held, limit = 0, 1 << 20
+    classes = counts.groupBy(size.alias("class")).agg(F.count("*").alias("words"))
+    for number, words in classes.orderBy(F.desc("class")).collect():  # a few hundred rows at most
+        held += words
+        if held > most:
+            break
+        limit = number
+    return counts.where(size >= limit)
+
+
 @dataclass
 class Words:
     """What every task knows of single words: totals, and the most frequent words with their counts."""
@@ -221,7 +237,7 @@ def score_texts(documents: DataFrame) -> tuple[DataFrame, int]:
     texts = documents.where("doc_id is not null").select("doc_id", whole_text().alias("text"), "held_out")
     counts = count_words(texts.where("not held_out")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
+    top = frequent_words(counts).toPandas()
     order = np.argsort(top.word.to_numpy().view(np.uint64))
     n_docs, all_words = texts.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0)) / 6).first()
     shared = spark.sparkContext.broadcast(Words(total, distinct, top.word.to_numpy().view(np.uint64)[order], top["count"].to_numpy()[order],
@@ -243,12 +259,11 @@ def score_texts(documents: DataFrame) -> tuple[DataFrame, int]:
             yield (np.bincount(np.minimum(pairs.count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2],
                    dict(zip(pairs.first[often].tolist(), sums)))
 
+    def add(one: tuple, other: tuple) -> tuple:
+        return one[0] + other[0], {word: one[1].get(word, 0) + other[1].get(word, 0) for word in one[1].keys() | other[1].keys()}
+
     dealt = texts.mapInArrow(pack, schema).rdd.map(tuple).partitionBy(shared.value.partitions, int)
-    of_counts, divided = np.zeros(DISCOUNTED + 1), {}
-    for found, sums in dealt.mapPartitions(count_pairs).toLocalIterator():
-        of_counts += found
-        for word, row in sums.items():
-            divided[word] = divided.get(word, 0) + row
+    of_counts, divided = dealt.mapPartitions(count_pairs).treeAggregate((np.zeros(DISCOUNTED + 1), {}), add, add)
     discount, buckets = discounts(of_counts), int(n_docs // DOCS_PER_PARTITION) + 1
 
     def score(rows: Iterable[tuple[int, bytes]]) -> Iterator[tuple[int, tuple]]:
