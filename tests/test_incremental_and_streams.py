@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
+from fixtures import COMMENT_DOCS, ISSUE_DOCS, USER_DOCS, at, comment, issue, page, profile
 from pyspark.sql import functions as F
 
 from trackweave import jobs
@@ -35,6 +36,23 @@ def test_incremental_equals_full_build(spark, tmp_dir):
     same(incremental.incremental_issue_summary(spark, folder, state), final)
 
 
+def test_a_renamed_profile_leaves_no_old_user(spark, tmp_dir):
+    issues = spark.createDataFrame([(1, 1, "issue_detail_1.json", at(0), 200, issue(1))], ISSUE_DOCS)
+    url = "https://api.tracker.example/repos/o/r/issues/1/comments"
+    comments = spark.createDataFrame([(1, 1, url, 1, at(0), 200, page(comment(1, 1), comment(2, 1, login="cy")))], COMMENT_DOCS)
+    users = spark.createDataFrame([
+        (n, login, f"user_detail_{login}.json", at(n), 200, profile(body_login))
+        for n, (login, body_login) in enumerate([("ann", "ann"), ("bob", "bob"), ("cy", "cy"), ("bob", "rob")])], USER_DOCS)
+    places = spark.createDataFrame([], "place string, lat double, lon double, region string")
+
+    def run(profiles, state):
+        return [tuple(r) for r in incremental.run_increment(spark, f"{tmp_dir}/{state}", issues, comments, profiles, places)
+                .select("number", F.size("commenters"), "comment_reactions").collect()]
+
+    assert run(users.where("doc_id < 3"), "steps") == [(1, 2, 2)]
+    assert run(users, "steps") == run(users, "at_once") == [(1, 1, 1)]
+
+
 @pytest.fixture(scope="module")
 def sliced(tmp_path_factory):
     """The landing tables of one scale cut into three files each, in doc_id order."""

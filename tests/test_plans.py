@@ -1,6 +1,7 @@
 """Physical plan checks: skew splitting, no Python in the core path, pruned scans."""
 
 import contextlib
+import re
 
 from conftest import data_dir
 
@@ -41,6 +42,17 @@ def test_hot_issue_and_hot_commenter_joins_are_split(spark):
     assert any("comment_user_login" in j for j in joins), plan
 
 
+def test_hot_issue_is_split_before_it_is_gathered(spark):
+    with confs(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(jobs.issue_summary(spark, data_dir("sf0.01"))).split("== Initial Plan ==")[0]
+    # Comments are first grouped by issue and hour, in a shuffle of its own ...
+    assert re.search(r"hashpartitioning\(repo_id#\d+L?, number#\d+L?, _chunk#\d+L?,", plan), plan
+    # ... and meet the issues only above both groupings: the first join on the issue's number
+    # (plans read from the top) comes before the aggregates.
+    joins = [at.start() for at in re.finditer(r"Join(\(\w+=\w+\))? \[repo_id#\d+L?, number#\d+L?\]", plan)]
+    assert len(joins) == 1 and joins[0] < plan.index("Aggregate(key=[repo_id"), plan
+
+
 def test_core_path_stays_in_the_jvm(spark):
     folder = data_dir("sf0.01")
     for df in (jobs.issue_with_comments(spark, folder), jobs.issue_summary(spark, folder)):

@@ -83,7 +83,7 @@ def test_wide_table_and_laws(tables):
                        301: "no_author_profile", 901: "no_issue", 501: "no_author_profile"}
     assert comments.count() == wide.count() + dropped.count()
 
-    summary = W.issue_summary(wide).collect()
+    summary = W.issue_summary(issues, comments, users).collect()
     assert len(summary) == 1
     s = summary[0]
     # 103 and 106 share a creation time; 'Dependabot[bot]' sorts before 'bob' byte-wise.

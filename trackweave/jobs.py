@@ -93,8 +93,12 @@ def _users(spark, root) -> DataFrame:
     return E.user_table(_profiles(spark, root), src.gazetteer(spark, root))
 
 
+def _entities(spark, root) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _issues(spark, root), _comments(spark, root), _users(spark, root)
+
+
 def _wide(spark, root) -> DataFrame:
-    return W.issue_with_comments(_issues(spark, root), _comments(spark, root), _users(spark, root))
+    return W.issue_with_comments(*_entities(spark, root))
 
 
 def title_prompts(spark: SparkSession, root: str, n_words: int = 1) -> DataFrame:
@@ -136,27 +140,27 @@ def issue_with_comments(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per issue: commenter list, comment reactions and the issue's counters."""
-    return W.issue_summary(_wide(spark, root))
+    return W.issue_summary(*_entities(spark, root))
 
 
 def issue_commenter_reactions(spark: SparkSession, root: str) -> DataFrame:
     """Per issue: who commented and how many reactions the comments received."""
-    return W.issue_commenter_reactions(_wide(spark, root))
+    return W.issue_commenter_reactions(*_entities(spark, root))
 
 
 def commenters_per_issue(spark: SparkSession, root: str) -> DataFrame:
     """Per wide-table issue, one 'name (company)' entry per comment, in comment order."""
-    return W.commenters_per_issue(_wide(spark, root))
+    return W.commenters_per_issue(*_entities(spark, root))
 
 
 def comment_reactions_per_issue(spark: SparkSession, root: str) -> DataFrame:
     """Per wide-table issue, the sum of its comments' reaction totals (0 when all are missing)."""
-    return W.comment_reactions_per_issue(_wide(spark, root))
+    return W.comment_reactions_per_issue(*_entities(spark, root))
 
 
 def issue_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per wide-table issue, the tracker's comment count and the issue's reaction counters, read once."""
-    return W.issue_stats(_wide(spark, root))
+    return W.issue_stats(*_entities(spark, root))
 
 
 def unique_commenter_names(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +256,7 @@ def edited_comments(spark: SparkSession, root: str) -> DataFrame:
     elements = rows.select("doc_id", "position", J.get(e, "$.id", "bigint").alias("comment_id"),
                            J.get(e, "$.body", "string").alias("body"),
                            J.get(e, "$.updated_at", "timestamp").alias("updated_at"))
-    return A.edited_comments(elements.distinct())
+    return A.edited_comments(elements)
 
 
 def stale_landed_issues(spark: SparkSession, root: str) -> DataFrame:

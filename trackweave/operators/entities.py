@@ -136,17 +136,20 @@ def geocode(users: DataFrame, gazetteer: DataFrame, location_col: str = "locatio
     return keyed.join(g, keyed["_key"] == g["_place"], "left").drop("_key")
 
 
-def user_table(profile_snapshot: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """One row per profile: display name and coordinates from the gazetteer."""
-    p = profile_snapshot.select(J.get(parsed_body(profile_snapshot), "$", schemas.PROFILE_DDL).alias("o"))
+def user_table(profile_snapshot: DataFrame, gazetteer: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per profile: display name and coordinates from the gazetteer.
+
+    ``keep`` names columns of the snapshot to carry along.
+    """
+    p = profile_snapshot.select(*keep, J.get(parsed_body(profile_snapshot), "$", schemas.PROFILE_DDL).alias("o"))
     flat = p.select(
-        F.col("o.login").alias("user_login"), F.col("o.name").alias("name"),
+        *keep, F.col("o.login").alias("user_login"), F.col("o.name").alias("name"),
         F.col("o.email").alias("email"), F.col("o.company").alias("company"),
         name_company(F.col("o.name"), F.col("o.company")).alias("name_company"),
         F.col("o.location").alias("location"), F.col("o.followers").alias("followers"),
     )
     geo = geocode(flat, gazetteer)
-    return geo.select("user_login", "name", "email", "company", "name_company", "location",
+    return geo.select(*keep, "user_login", "name", "email", "company", "name_company", "location",
                       F.col("_lat").alias("location_lat"), F.col("_lon").alias("location_lon"),
                       "followers")
 

@@ -7,7 +7,7 @@ the remaining entities as a new snapshot.
 Search is exact cosine similarity by brute force, distributed over the entity
 table.  Requests are sent to every task in blocks of bounded size (a broadcast
 value, checked against ``max_block_bytes``); each task scores its entities against
-the block with one matrix product per Arrow batch and keeps only the best ``k``
+the block tile by tile, one matrix product each per Arrow batch, and keeps only the best ``k``
 candidates per request.  A final window over those few candidates per request
 gives the ranks.  Entities are never shuffled and no (request, entity) pair is
 materialised as a row.
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from trackweave.constants import VECTOR_DIM
 from trackweave.session import ship_package
 
+#: Requests scored by one matrix product; with batches of 10,000 entities the scores take 20 MB.
+REQUEST_TILE = 256
 HIT_COLUMNS = ("query_id", "rank", "id", "score", "subject", "repo_id", "number")
 
 
@@ -151,12 +153,12 @@ def _search_partition(block: dict, exact: bool, oversample: int):
             ids = pdf["id"].to_numpy(dtype=np.int64)
             ins = pdf["inserted_at"].astype("int64").to_numpy()
             subj = pdf["subject"].to_numpy(dtype=object)
-            if exact:
-                scores = e @ qm.T
-            else:
-                scores = (e.astype(np.float32) @ q32.T).astype(np.float64)
+            e32 = None if exact else e.astype(np.float32)
             for j in range(len(q_ids)):
-                col = scores[:, j]
+                if j % REQUEST_TILE == 0:
+                    tile = slice(j, j + REQUEST_TILE)
+                    scores = e @ qm[tile].T if exact else (e32 @ q32[tile].T).astype(np.float64)
+                col = scores[:, j % REQUEST_TILE]
                 mask = None
                 if q_filter[j] is not None:
                     mask = subj == q_filter[j]

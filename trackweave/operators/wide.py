@@ -20,6 +20,7 @@ from trackweave.operators.entities import not_bot
 PROFILE_FIELDS = ("name", "company", "name_company", "email", "followers", "location",
                   "location_lat", "location_lon")
 
+ISSUE_KEYS = ["repo_id", "number"]
 ISSUE_COUNTERS = tuple(f"issue_reactions_{s}" for _, s in REACTION_KEYS)
 COMMENT_COUNTERS = tuple(f"comment_reactions_{s}" for _, s in REACTION_KEYS)
 
@@ -44,6 +45,12 @@ def _profiles(users: DataFrame, role: str) -> DataFrame:
                            *[f"{f} AS {role}_user_login_{f}" for f in PROFILE_FIELDS])
 
 
+def _commented(comments: DataFrame, users: DataFrame) -> DataFrame:
+    """Non-bot comments with the profile of their commenter."""
+    return (comments.where(not_bot("comment_user_login"))
+            .join(_profiles(users, "comment"), "comment_user_login", "inner"))
+
+
 def issue_with_comments(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
     """One row per non-bot comment on a non-bot issue whose author and commenter have profiles."""
     issue_cols = ["repo_id", "number", "title", "issue_text", "label_names", "issue_user_login",
@@ -51,14 +58,19 @@ def issue_with_comments(issues: DataFrame, comments: DataFrame, users: DataFrame
                   *ISSUE_COUNTERS, "n_comments"]
     authored = (issues.selectExpr(*issue_cols).where(not_bot("issue_user_login"))
                 .join(_profiles(users, "issue"), "issue_user_login", "inner"))
-    commented = (comments.where(not_bot("comment_user_login"))
-                 .join(_profiles(users, "comment"), "comment_user_login", "inner"))
-    wide = commented.join(authored, ["repo_id", "number"], "inner")
+    wide = _commented(comments, users).join(authored, ISSUE_KEYS, "inner")
     return wide.selectExpr(*WIDE_COLUMNS)
 
 
-def _per_issue(wide: DataFrame, with_list: bool, with_reactions: bool, with_counters: bool) -> DataFrame:
-    """Per-issue rollup in two levels, so that a hot issue is split before it is gathered.
+def _known_issues(issues: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
+    """Keys and ``columns`` of the non-bot issues whose author has a profile."""
+    authors = users.where(not_bot("user_login")).select(F.col("user_login").alias("issue_user_login"))
+    return (issues.where(not_bot("issue_user_login")).join(authors, "issue_user_login", "left_semi")
+            .select(*ISSUE_KEYS, *columns))
+
+
+def _gathered(comments: DataFrame, users: DataFrame, with_list: bool, with_reactions: bool) -> DataFrame:
+    """Comments rolled up per issue in two levels, so that a hot issue is split before it is gathered.
 
     Level one groups by issue and hour of comment creation: each chunk's entries
     are sorted there, in parallel, and its reactions summed.  Level two orders an
@@ -66,9 +78,6 @@ def _per_issue(wide: DataFrame, with_list: bool, with_reactions: bool, with_coun
     keeps the order (created_at, login, comment_id) while the final task only
     joins pre-sorted pieces.
     """
-    keys = ["repo_id", "number"]
-    # Hours since the epoch: independent of the session time zone.
-    chunk = F.floor(F.unix_micros(F.col("comment_created_at")) / F.lit(3_600_000_000)).alias("_chunk")
     first, second = [], []
     if with_list:
         entry = F.struct("comment_created_at", "comment_user_login", "comment_id", "comment_user_login_name_company")
@@ -79,38 +88,39 @@ def _per_issue(wide: DataFrame, with_list: bool, with_reactions: bool, with_coun
     if with_reactions:
         first.append(F.sum("comment_reactions_total_count").alias("_reactions"))
         second.append(F.coalesce(F.sum("_reactions"), F.lit(0)).cast("bigint").alias("comment_reactions"))
-    if with_counters:
-        for c in ("n_comments", *ISSUE_COUNTERS):
-            first.append(F.max(c).alias(c))
-            second.append(F.max(c).alias(c))
-    return wide.groupBy(*keys, chunk).agg(*first).groupBy(*keys).agg(*second)
+    # Hours since the epoch: independent of the session time zone.
+    hour = F.floor(F.unix_micros(F.col("comment_created_at")) / F.lit(3_600_000_000))
+    return (_commented(comments, users).withColumn("_chunk", hour)
+            .groupBy(*ISSUE_KEYS, "_chunk").agg(*first).groupBy(*ISSUE_KEYS).agg(*second))
 
 
-def issue_summary(wide: DataFrame) -> DataFrame:
+def issue_summary(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
     """One row per issue of the wide table: commenter list, comment reactions, issue counters.
 
-    The issue counters repeat on every row of an issue, so ``max`` reads them once.
+    Like the other rollups it gathers the comments first and joins issues last, one row per
+    issue on either side, so the join has no hot key.
     """
-    return _per_issue(wide, True, True, True)
+    known = _known_issues(issues, users, "n_comments", *ISSUE_COUNTERS)
+    return _gathered(comments, users, True, True).join(known, ISSUE_KEYS)
 
 
-def issue_commenter_reactions(wide: DataFrame) -> DataFrame:
-    return _per_issue(wide, True, True, False)
+def issue_commenter_reactions(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+    return _gathered(comments, users, True, True).join(_known_issues(issues, users), ISSUE_KEYS)
 
 
-def commenters_per_issue(wide: DataFrame) -> DataFrame:
-    return _per_issue(wide, True, False, False)
+def commenters_per_issue(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+    return _gathered(comments, users, True, False).join(_known_issues(issues, users), ISSUE_KEYS)
 
 
-def comment_reactions_per_issue(wide: DataFrame) -> DataFrame:
-    """Sum of comment reactions per issue; a partial aggregate before the shuffle handles hot issues."""
-    return wide.groupBy("repo_id", "number").agg(
-        F.coalesce(F.sum("comment_reactions_total_count"), F.lit(0)).cast("bigint").alias("comment_reactions"))
+def comment_reactions_per_issue(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+    """Sum of comment reactions per issue."""
+    return _gathered(comments, users, False, True).join(_known_issues(issues, users), ISSUE_KEYS)
 
 
-def issue_stats(wide: DataFrame) -> DataFrame:
-    return wide.groupBy("repo_id", "number").agg(
-        F.max("n_comments").alias("n_comments"), *[F.max(c).alias(c) for c in ISSUE_COUNTERS])
+def issue_stats(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+    """Counters of the issues that have a comment in the wide table."""
+    commented = _commented(comments, users).select(*ISSUE_KEYS).distinct()
+    return _known_issues(issues, users, "n_comments", *ISSUE_COUNTERS).join(commented, ISSUE_KEYS, "left_semi")
 
 
 def unique_commenter_names(wide: DataFrame) -> DataFrame:

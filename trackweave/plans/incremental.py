@@ -23,7 +23,7 @@ from trackweave.operators import entities as E
 from trackweave.operators import landing as L
 from trackweave.operators import wide as W
 from trackweave.sources import landing as src
-from trackweave.sources.tables import current_one, read_log, write_version
+from trackweave.sources.tables import current_one, of_keys, read_log, write_version
 
 ISSUE_SNAP = "repo_id bigint, number bigint, doc_id bigint, fetched_at timestamp, body string, file_name string"
 PAGE_SNAP = "comments_url string, page int, repo_id bigint, doc_id bigint, fetched_at timestamp, body string"
@@ -35,19 +35,18 @@ def _ddl(df: DataFrame) -> str:
 
 
 def _merge_snapshot(spark, log_dir, schema, keys, new_good, version):
-    """Merge new good docs into a keyed snapshot log; return (changed winners, current before)."""
+    """Merge new good docs into a keyed snapshot log; return the winners that changed."""
     # Versions at or above this one belong to an earlier attempt of the same run.
     log = read_log(spark, log_dir, schema).where(F.col("v") < F.lit(version))
-    before = current_one(log, keys).drop("v")
-    cols = [c.split()[0] for c in schema.split(", ")]
-    touched = before.join(new_good.select(*keys).distinct(), keys, "left_semi")
-    cand = touched.select(*cols).unionByName(new_good.select(*cols))
+    before = current_one(of_keys(log, new_good.select(*keys)), keys)
+    cols = _cols(schema)
+    cand = before.select(*cols).unionByName(new_good.select(*cols))
     payload = [c for c in cols if c not in keys]
     win = cand.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct("fetched_at", "doc_id")).alias("w"))
     winners = win.select(*keys, *[F.col(f"w.{c}").alias(c) for c in payload])
     changed = winners.join(before.select(*keys, "doc_id"), keys + ["doc_id"], "left_anti")
     write_version(changed, log_dir, version)
-    return spark.read.parquet(f"{log_dir}/v={version}"), before
+    return spark.read.parquet(f"{log_dir}/v={version}")
 
 
 class IncrementalState:
@@ -79,9 +78,8 @@ def _tombstoned(rows: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFra
         gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
 
 
-def _live(spark, log_dir, schema, keys) -> DataFrame:
-    cur = current_one(read_log(spark, log_dir, schema), keys)
-    return cur.where(~F.col("_gone")).drop("_gone", "v")
+def _live(log: DataFrame, keys: list[str]) -> DataFrame:
+    return current_one(log, keys).where(~F.col("_gone")).drop("_gone", "v")
 
 
 THREAD_ROW = "comments_url string, " + ", ".join(
@@ -101,7 +99,7 @@ def merge_issues(spark, s: IncrementalState, issue_docs: DataFrame, version: int
     igood = (L.classify(issue_docs, L.ISSUE).where(F.col("reason").isNull())
              .withColumn("number", L.number_from_file_name("file_name"))
              .where(F.col("number").isNotNull()))
-    changed_issues, _ = _merge_snapshot(spark, s.issue_snap, ISSUE_SNAP, ["repo_id", "number"], igood, version)
+    changed_issues = _merge_snapshot(spark, s.issue_snap, ISSUE_SNAP, ["repo_id", "number"], igood, version)
     ikeys = changed_issues.select("repo_id", "number")
     issue_rows = _tombstoned(E.parse_issues(changed_issues), ikeys, ["repo_id", "number"])
     write_version(issue_rows.select(*_cols(ISSUE_ROW)), s.issues, version)
@@ -114,13 +112,12 @@ def merge_threads(spark, s: IncrementalState, comment_docs: DataFrame, version:
     Returns (old comment rows, new comment rows) of the touched threads.
     """
     cgood = L.classify(comment_docs, L.COMMENT).where(F.col("reason").isNull())
-    changed_pages, _ = _merge_snapshot(spark, s.page_snap, PAGE_SNAP, ["comments_url", "page"], cgood, version)
+    changed_pages = _merge_snapshot(spark, s.page_snap, PAGE_SNAP, ["comments_url", "page"], cgood, version)
     threads = changed_pages.select("comments_url").distinct()
     old_log = read_log(spark, s.threads, THREAD_ROW).where(F.col("v") < F.lit(version))
-    old_sets = (current_one(old_log, ["comments_url", "comment_id"]).where(~F.col("_gone"))
-                .drop("_gone", "v").join(threads, "comments_url", "left_semi"))
+    old_sets = _live(of_keys(old_log, threads), ["comments_url", "comment_id"])
     page_log = read_log(spark, s.page_snap, PAGE_SNAP).where(F.col("v") <= F.lit(version))
-    pages_now = current_one(page_log, ["comments_url", "page"]).join(threads, "comments_url", "left_semi")
+    pages_now = current_one(of_keys(page_log, threads), ["comments_url", "page"])
     new_sets = _thread_comments(pages_now)
     gone = old_sets.select("comments_url", "comment_id").join(
         new_sets.select("comments_url", "comment_id"), ["comments_url", "comment_id"], "left_anti")
@@ -134,27 +131,32 @@ def merge_threads(spark, s: IncrementalState, comment_docs: DataFrame, version:
 def current_comments(spark, s: IncrementalState, keys: DataFrame | None = None) -> DataFrame:
     """The comment table from the live thread comment sets.
 
-    With ``keys`` (columns named as in the comment rows, e.g. repo_id and number,
-    or comment_user_login), only comment ids that have a logged row matching the
-    keys in some version are resolved, so a run touches the comments of the
-    affected issues or users instead of de-duplicating the whole log.  Callers
-    filter the result by the keys again, since a comment's current row decides.
+    With ``keys`` (columns named as in the comment rows, e.g. repo_id and number, or
+    comment_user_login), only comment ids that have a logged row matching the keys in some
+    version are resolved, so a run touches the comments of the affected issues or users
+    instead of de-duplicating the whole log.  Callers filter the result by the
+    keys again, since a comment's current row decides.
     """
     log = read_log(spark, s.threads, THREAD_ROW)
     if keys is not None:
         ids = log.join(keys, list(keys.columns), "left_semi").select("comment_id").distinct()
         log = log.join(ids, "comment_id", "left_semi")
-    live = current_one(log, ["comments_url", "comment_id"]).where(~F.col("_gone")).drop("_gone", "v")
-    return _dedupe_comments(live)
+    return _dedupe_comments(_live(log, ["comments_url", "comment_id"]))
 
 
 def merge_profiles(spark, s: IncrementalState, user_docs: DataFrame, gazetteer: DataFrame, version: int):
-    """Merge profile docs; write changed user rows; return (changed logins, user row schema)."""
+    """Merge profile docs; write the user rows of changed profiles, keyed by the login asked for.
+
+    Returns (user log, logins whose user row changed).  The login in a profile's body can
+    differ from the one asked for and from its previous one, so the logins include those
+    that the changed profiles had in any earlier version.
+    """
     ugood = L.classify(user_docs, L.USER).where(F.col("reason").isNull())
-    changed_profiles, _ = _merge_snapshot(spark, s.profile_snap, PROFILE_SNAP, ["login"], ugood, version)
-    user_rows = E.user_table(changed_profiles, gazetteer)
+    changed_profiles = _merge_snapshot(spark, s.profile_snap, PROFILE_SNAP, ["login"], ugood, version)
+    user_rows = E.user_table(changed_profiles, gazetteer, keep=("login",))
     write_version(user_rows, s.users, version)
-    return user_rows.select("user_login"), _ddl(user_rows)
+    log = read_log(spark, s.users, _ddl(user_rows)).where(F.col("v") <= F.lit(version))
+    return log, of_keys(log, changed_profiles.select("login")).select("user_login").distinct()
 
 
 def update(spark: SparkSession, state_dir: str, issue_docs: DataFrame, comment_docs: DataFrame,
@@ -163,28 +165,23 @@ def update(spark: SparkSession, state_dir: str, issue_docs: DataFrame, comment_d
     s = IncrementalState(state_dir)
     ikeys = merge_issues(spark, s, issue_docs, version)
     old_sets, new_sets = merge_threads(spark, s, comment_docs, version)
-    touched_by_comments = old_sets.select("repo_id", "number").unionByName(new_sets.select("repo_id", "number"))
-    changed_logins, user_schema = merge_profiles(spark, s, user_docs, gazetteer, version)
-
-    issues_now = _live(spark, s.issues, ISSUE_ROW, ["repo_id", "number"])
-    users_now = current_one(read_log(spark, s.users, user_schema), ["user_login"]).drop("v")
-
-    # Issues whose summary row can change.
-    by_author = issues_now.join(changed_logins, issues_now["issue_user_login"] == changed_logins["user_login"],
-                                "left_semi").select("repo_id", "number")
-    logins = changed_logins.select(F.col("user_login").alias("comment_user_login"))
-    by_commenter = (current_comments(spark, s, logins).join(logins, "comment_user_login", "left_semi")
-                    .select("repo_id", "number"))
+    touched_by_comments = old_sets.select(*W.ISSUE_KEYS).unionByName(new_sets.select(*W.ISSUE_KEYS))
+    user_log, changed_logins = merge_profiles(spark, s, user_docs, gazetteer, version)
+
+    # Issues whose summary row can change.  Any logged version of an issue or comment may name
+    # a changed login: a few issues too many are recomputed, but no log is ranked for it.
+    issue_log, thread_log = read_log(spark, s.issues, ISSUE_ROW), read_log(spark, s.threads, THREAD_ROW)
+    by_author = of_keys(issue_log, changed_logins.toDF("issue_user_login")).select(*W.ISSUE_KEYS)
+    by_commenter = of_keys(thread_log, changed_logins.toDF("comment_user_login")).select(*W.ISSUE_KEYS)
     affected = (ikeys.unionByName(touched_by_comments).unionByName(by_author).unionByName(by_commenter)
                 .where(F.col("number").isNotNull()).distinct())
 
-    comments_now = current_comments(spark, s, affected)
-    wide = W.issue_with_comments(issues_now.join(affected, ["repo_id", "number"], "left_semi"),
-                                 comments_now.join(affected, ["repo_id", "number"], "left_semi"), users_now)
-    summary_rows = _tombstoned(W.issue_summary(wide), affected, ["repo_id", "number"])
+    issues_now = _live(of_keys(issue_log, affected), W.ISSUE_KEYS)
+    comments_now = current_comments(spark, s, affected).join(affected, W.ISSUE_KEYS, "left_semi")
+    users_now = current_one(user_log, ["login"]).drop("login", "v")
+    summary_rows = _tombstoned(W.issue_summary(issues_now, comments_now, users_now), affected, W.ISSUE_KEYS)
     write_version(summary_rows, s.summary, version)
-    summary_schema = _ddl(summary_rows)
-    return _live(spark, s.summary, summary_schema, ["repo_id", "number"])
+    return _live(read_log(spark, s.summary, _ddl(summary_rows)), W.ISSUE_KEYS)
 
 
 def _thread_comments(pages: DataFrame) -> DataFrame:

@@ -44,9 +44,9 @@ def run(spark: SparkSession, root: str, out_dir: str, reply_store: str | None =
     t["user_table"] = write_stage(E.user_table(t["user_snapshot"], src.gazetteer(spark, root)),
                                   f"{out}/user_table")
 
-    wide = W.issue_with_comments(t["issue_table"], t["comment_table"], t["user_table"])
-    t["issue_with_comments"] = write_stage(wide, f"{out}/issue_with_comments")
-    t["issue_summary"] = write_stage(W.issue_summary(t["issue_with_comments"]), f"{out}/issue_summary")
+    entities = t["issue_table"], t["comment_table"], t["user_table"]
+    t["issue_with_comments"] = write_stage(W.issue_with_comments(*entities), f"{out}/issue_with_comments")
+    t["issue_summary"] = write_stage(W.issue_summary(*entities), f"{out}/issue_summary")
     return t
 
 

@@ -9,6 +9,9 @@ the largest version.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +52,16 @@ def current_one(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
+def of_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of ``wanted`` occur there; null equals null.
+
+    Applied to a log before :func:`current_one`, so that only these keys are ranked.
+    """
+    other = wanted.toDF(*[f"_wanted_{c}" for c in wanted.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_wanted_{c}")) for c in wanted.columns]
+    return rows.join(other, reduce(and_, same), "left_semi")
+
+
 def write_keyed_snapshot(old: DataFrame | None, new: DataFrame, keys: list[str], path: str) -> DataFrame:
     """Write a new snapshot where the keys of ``new`` replace theirs and all other keys stay.
 

@@ -94,7 +94,7 @@ def stream_comment_reactions(spark: SparkSession, folder: str, out_dir: str,
             "repo_id", "number", "comments", "reactions", "_gone"), counts_log, batch_id)
 
     _run(landing_stream(spark, folder, "comment_docs", files_per_batch), handle, f"{out_dir}/checkpoint")
-    return I._live(spark, counts_log, COUNTS_SCHEMA, ["repo_id", "number"])
+    return I._live(read_log(spark, counts_log, COUNTS_SCHEMA), ["repo_id", "number"])
 
 
 FIRST_SCHEMA = ("user_login string, first_comment_id bigint, first_comment_at timestamp, comments bigint, "
@@ -122,7 +122,7 @@ def stream_new_commenters(spark: SparkSession, folder: str, out_dir: str, files_
             "user_login", "first_comment_id", "first_comment_at", "comments", "_gone"), first_log, batch_id)
 
     _run(landing_stream(spark, folder, "comment_docs", files_per_batch), handle, f"{out_dir}/checkpoint")
-    return I._live(spark, first_log, FIRST_SCHEMA, ["user_login"])
+    return I._live(read_log(spark, first_log, FIRST_SCHEMA), ["user_login"])
 
 
 def stream_quarantine(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
