@@ -66,7 +66,7 @@ def test_thread_pagination(spark):
         (7, 1, "e", 1, at(0), 200, full), (8, 1, "e", 2, at(0), 200, full),
     ], COMMENT_DOCS)
     got = {r.comments_url: (r.pages_read, r.comments_read, r.complete, r.next_page)
-           for r in C.thread_pagination(L.land_comment_docs(docs)).collect()}
+           for r in C.thread_pagination(L.comment_page_sizes(docs)).collect()}
     assert got == {"a": (2, 31, True, None), "b": (1, 30, False, 2), "c": (0, 0, False, 1),
                    "d": (1, 0, True, None), "e": (2, 60, False, 3)}
 
@@ -87,7 +87,7 @@ def test_thread_refetch_plan(spark):
         (1, 4, "u/4/comments", "issue_comment_00004.json"),
         (1, 5, None, None),
     ], "repo_id bigint, number bigint, comments_url string, file_name string")
-    plan = C.thread_refetch_plan(threads, C.thread_pagination(L.land_comment_docs(docs)))
+    plan = C.thread_refetch_plan(threads, C.thread_pagination(L.comment_page_sizes(docs)))
     got = {r.number: (r.page, r.reason, r.key, r.url, r.file_name) for r in plan.collect()}
     assert got == {
         2: (2, "incomplete", "u/2/comments|2", "u/2/comments?per_page=30&page=2", "issue_comment_00002.json"),

@@ -61,6 +61,13 @@ def test_core_path_stays_in_the_jvm(spark):
             assert python_node not in plan
 
 
+def test_pagination_shuffles_no_page_text(spark):
+    folder = data_dir("sf0.01")
+    for df in (jobs.thread_pagination(spark, folder), jobs.crawl_resume_points(spark, folder)):
+        aggregates = [line for line in final_plan(df).split("\n") if "partial_max_by" in line]
+        assert aggregates and not any(re.search(r"\b(body|v), ", line.split("output=")[0].split("max_by")[1]) for line in aggregates)
+
+
 def test_scans_read_only_needed_columns(spark):
     df = jobs.number_from_file_name(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -234,7 +234,8 @@ def top_commenters(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def label_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per label: issues carrying it, their wide-table comments and those comments' reactions."""
-    return A.label_activity(_issues(spark, root), _wide(spark, root))
+    issues, comments, users = _entities(spark, root)
+    return A.label_activity(issues, W.comment_counts(issues, comments, users))
 
 
 def bot_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -329,7 +330,7 @@ def threads_to_fetch(spark: SparkSession, root: str) -> DataFrame:
 
 def thread_pagination(spark: SparkSession, root: str) -> DataFrame:
     """Per thread: pages read while full, comments read, completeness and the next page."""
-    return C.thread_pagination(L.land_comment_docs(src.comment_docs(spark, root)))
+    return C.thread_pagination(L.comment_page_sizes(src.comment_docs(spark, root)))
 
 
 def thread_refetch_plan(spark: SparkSession, root: str) -> DataFrame:

@@ -56,19 +56,16 @@ def top_commenters(wide: DataFrame, k: int = 10) -> DataFrame:
                       "issues", "reactions")
 
 
-def label_activity(issues: DataFrame, wide: DataFrame) -> DataFrame:
-    """Per label name: issues carrying it, their wide-table comments and those comments' reactions."""
-    per_issue = (issues.select("repo_id", "number", F.explode(F.array_distinct("label_names")).alias("label"))
-                 .where(F.col("label").isNotNull()))
-    issue_counts = per_issue.groupBy("label").agg(F.count(F.lit(1)).alias("issues"))
-    per_comment = (wide.select(F.explode(F.array_distinct("label_names")).alias("label"),
-                               "comment_reactions_total_count")
-                   .where(F.col("label").isNotNull()))
-    comment_counts = per_comment.groupBy("label").agg(
-        F.count(F.lit(1)).alias("comments"), _sum0("comment_reactions_total_count").alias("comment_reactions"))
-    joined = issue_counts.join(comment_counts, "label", "left")
-    return joined.select("label", "issues", F.coalesce("comments", F.lit(0)).alias("comments"),
-                         F.coalesce("comment_reactions", F.lit(0)).alias("comment_reactions"))
+def label_activity(issues: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per label name: issues carrying it, their wide-table comments and those comments' reactions.
+
+    ``counts`` has comments and comment_reactions per issue, so labels multiply issues, not comments.
+    """
+    labels = (issues.select("repo_id", "number", F.explode(F.array_distinct("label_names")).alias("label"))
+              .where(F.col("label").isNotNull()))
+    return labels.join(counts, ["repo_id", "number"], "left").groupBy("label").agg(
+        F.count(F.lit(1)).alias("issues"), _sum0("comments").alias("comments"),
+        _sum0("comment_reactions").alias("comment_reactions"))
 
 
 def is_bot_like(login: F.Column) -> F.Column:

@@ -27,19 +27,20 @@ def listing_doc_good(status: F.Column, v: F.Column) -> F.Column:
     return status_ok(status) & items.isNotNull() & F.coalesce(all_objects, F.lit(False))
 
 
-def listing_page_states(listing_pages: DataFrame) -> DataFrame:
+def listing_page_states(listing_pages: DataFrame, with_items: bool = False) -> DataFrame:
     """The counted doc of each (crawl_id, page) with its state: 'good', 'empty' or 'failed'.
 
-    Where a page was landed more than once, the latest fetch counts.
+    Where a page was landed more than once, the latest fetch counts.  Only ``with_items``
+    carries the parsed pages through the shuffle, as column ``v``.
     """
-    order = F.struct("fetched_at", "doc_id")
-    latest = listing_pages.groupBy("crawl_id", "page").agg(
-        F.max_by(F.struct("doc_id", "repo_id", "status", "body"), order).alias("w"))
-    d = latest.select("crawl_id", "page", "w.*").withColumn("v", J.parse("body"))
+    d = listing_pages.withColumn("v", J.parse("body"))
     items = J.as_array(F.col("v"))
     good = listing_doc_good(F.col("status"), F.col("v"))
     state = F.when(~good, F.lit("failed")).when(F.size(items) == 0, F.lit("empty")).otherwise(F.lit("good"))
-    return d.withColumn("state", state).withColumn("n_items", F.when(good, F.size(items)))
+    d = d.withColumn("state", state).withColumn("n_items", F.when(good, F.size(items)))
+    payload = ["doc_id", "repo_id", "status", "state", "n_items"] + ["v"] * with_items
+    latest = d.groupBy("crawl_id", "page").agg(F.max_by(F.struct(*payload), F.struct("fetched_at", "doc_id")).alias("w"))
+    return latest.select("crawl_id", "page", "w.*")
 
 
 def _stop_points(pages: DataFrame, key: str, stop_here: F.Column) -> DataFrame:
@@ -90,7 +91,7 @@ def crawl_rejects(listing_pages: DataFrame) -> DataFrame:
 
 def crawl_listing_pages(listing_pages: DataFrame, with_details: bool = False) -> DataFrame:
     """Items of the pages each crawl read, one row per element."""
-    states = listing_page_states(listing_pages)
+    states = listing_page_states(listing_pages, with_items=True)
     points = crawl_resume_points(listing_pages).select("crawl_id", (F.col("pages_read") + 1).alias("stop"))
     read = (states.join(points, "crawl_id").where((F.col("page") >= 1) & (F.col("page") < F.col("stop"))))
     items = read.select("crawl_id", "repo_id", "page",
@@ -135,11 +136,13 @@ def threads_to_fetch(snapshot: DataFrame) -> DataFrame:
     return t.withColumn("file_name", F.when(F.col("thread_number").isNotNull(), thread_file_name("thread_number")))
 
 
-def thread_pagination(page_snapshot: DataFrame, page_size: int = THREAD_PAGE_SIZE) -> DataFrame:
-    """Per thread: pages read while full, comments read, completeness and the next page."""
-    sizes = page_snapshot.select("comments_url", "page", F.json_array_length("body").alias("n"))
+def thread_pagination(sizes: DataFrame, page_size: int = THREAD_PAGE_SIZE) -> DataFrame:
+    """Per thread: pages read while full, comments read, completeness and the next page.
+
+    ``sizes`` has the number of comments ``n`` of every landed (comments_url, page).
+    """
     stops = _stop_points(sizes, "comments_url", F.col("n") < page_size)
-    urls = page_snapshot.select("comments_url").distinct()
+    urls = sizes.select("comments_url").distinct()
     j = urls.join(stops, "comments_url", "left")
     first_absent = F.coalesce(F.col("first_absent"), F.lit(1))
     complete = F.col("first_stop").isNotNull() & (F.col("first_stop") < first_absent)

@@ -87,6 +87,12 @@ def comment_page_snapshot(comment_docs: DataFrame, parsed: bool = False) -> Data
         "repo_id", "comments_url", "page", "doc_id", "fetched_at", content)
 
 
+def comment_page_sizes(comment_docs: DataFrame) -> DataFrame:
+    """Comments on each page of the thread-page snapshot, found without shuffling the pages' text."""
+    good = classify(comment_docs, COMMENT).where(F.col("reason").isNull())
+    return _latest(good.withColumn("n", F.size(J.as_array(F.col("v")))), ["comments_url", "page"], ["n"])
+
+
 def land_comment_docs(comment_docs: DataFrame) -> DataFrame:
     return comment_page_snapshot(comment_docs)
 

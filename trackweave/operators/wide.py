@@ -117,6 +117,13 @@ def comment_reactions_per_issue(issues: DataFrame, comments: DataFrame, users: D
     return _gathered(comments, users, False, True).join(_known_issues(issues, users), ISSUE_KEYS)
 
 
+def comment_counts(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+    """Number of comments in the wide table per issue, and the sum of their reactions."""
+    counts = _commented(comments, users).groupBy(*ISSUE_KEYS).agg(
+        F.count(F.lit(1)).alias("comments"), F.sum("comment_reactions_total_count").alias("comment_reactions"))
+    return counts.join(_known_issues(issues, users), ISSUE_KEYS)
+
+
 def issue_stats(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
     """Counters of the issues that have a comment in the wide table."""
     commented = _commented(comments, users).select(*ISSUE_KEYS).distinct()
