@@ -10,9 +10,11 @@ import pytest
 from trackweave.llm import katz
 
 
-@pytest.mark.parametrize("per_partition", [4_000_000, 2_000])
-def test_scores_equal_a_plain_model_whose_chances_add_up_to_one(spark, monkeypatch, per_partition):
+@pytest.mark.parametrize(("per_partition", "frequent"), [(4_000_000, 1 << 18), (2_000, 1 << 18), (4_000_000, 20), (2_000, 20)])
+def test_scores_equal_a_plain_model_whose_chances_add_up_to_one(spark, monkeypatch, per_partition, frequent):
+    choose = katz.frequent_words
     monkeypatch.setattr(katz, "PER_PARTITION", per_partition)
+    monkeypatch.setattr(katz, "frequent_words", lambda counts: choose(counts, frequent))
     pick = random.Random(3)
     words = [f"w{int(pick.paretovariate(0.7))}" for _ in range(6000)]
     rows = [(i, " ".join(pick.choices(words, k=pick.randint(1, 90))), i % 5 == 1) for i in range(300)] + [(300, None, False), (301, "Zzz\x0bÉ w1", True)]

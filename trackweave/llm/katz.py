@@ -10,6 +10,9 @@ partition counts pairs, from which the discounts follow; then the same partition
 from Spark's shuffle files, score the pairs and hand the sums back by document.  First words
 that are very frequent are divided over several partitions by the second word, and what these
 know of them is added up in between.
+
+A second word's own count is known to every task if the word is frequent.  For all others, each
+partition of pairs asks the partitions that hold the counts of words, dealt out by the word.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,8 @@ END, START = xxhash.xxh64_intdigest(b""), xxhash.xxh64_intdigest(b" ")  # no wor
 DISCOUNTED = 5
 #: Pairs packed at once, pairs per partition, and the most frequent words, whose own counts every task knows.
 BLOCK, PER_PARTITION, FREQUENT = 4_000_000, 4_000_000, 1 << 18
+#: Counts of words dealt out at once.
+TOLD = 500_000
 #: Partial sums of documents that one task adds up.
 DOCS_PER_PARTITION = 50_000
 SPREAD, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
@@ -44,6 +50,29 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def look_up(hashes: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Counts of words by sorted hashes; -1 for words that aren't there."""
+    if not len(hashes):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
+    return np.where(hashes[at] == words, counts[at], -1)
+
+
+def gathered(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of several parts, sorted by hash."""
+    hashes, counts = map(np.concatenate, zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *parts))
+    order = np.argsort(hashes)
+    return hashes[order], counts[order]
+
+
+def deal(numbers: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, tuple]]:
+    """The arrays' rows that have the same number, by number."""
+    order = np.argsort(numbers, kind="stable")
+    each, starts = np.unique(numbers[order], return_index=True)
+    for number, own in zip(each.tolist(), np.split(order, starts[1:])):
+        yield number, tuple(array[own] for array in arrays)
+
+
 def count_words(documents: DataFrame) -> DataFrame:
     """``word, count`` by the hash of the word."""
 
@@ -95,10 +124,11 @@ class Words:
 
     def known(self, words: np.ndarray) -> np.ndarray:
         """Counts of frequent words; -1 for all others."""
-        if not len(self.hashes):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, self.counts[at], -1)
+        return look_up(self.hashes, self.counts, words)
+
+    def place(self, keys: np.ndarray) -> np.ndarray:
+        """The partition of a key that is spread evenly."""
+        return (keys >> SHIFT) * np.uint64(self.partitions) >> SHIFT
 
     def ways(self, words: np.ndarray) -> np.ndarray:
         """Over how many partitions the pairs that start with a word are dealt out."""
@@ -109,12 +139,6 @@ class Words:
         """A word's probability by its own count, half a count being added to each."""
         return (counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
 
-    def own(self, words: np.ndarray) -> np.ndarray:
-        """A word's probability where its pair was never seen; all less frequent words share theirs."""
-        rest = (1 - self.chance(self.counts).sum()) / (self.distinct - len(self.hashes) + 1)
-        known = self.known(words)
-        return np.where(known < 0, rest, self.chance(known))
-
 
 def pack_pairs(batches: Iterable[pa.RecordBatch], words: Words) -> Iterator[tuple[int, tuple]]:
     """Pairs of words as arrays, by partition: (first word and way, times), second words, documents."""
@@ -129,7 +153,7 @@ def pack_pairs(batches: Iterable[pa.RecordBatch], words: Words) -> Iterator[tupl
         order = np.argsort(key, kind="stable")
         key, first, second = key[order], first[order], second[order]
         doc = np.repeat(np.arange(len(ids), dtype=np.uint16), sizes)[order]
-        partition = (key >> SHIFT) * np.uint64(words.partitions) >> SHIFT
+        partition = words.place(key)
         ends = np.searchsorted(partition, np.arange(words.partitions + 1, dtype=np.uint64))
         for number in np.flatnonzero(np.diff(ends)).tolist():
             part = slice(ends[number], ends[number + 1])
@@ -154,7 +178,7 @@ def pack_pairs(batches: Iterable[pa.RecordBatch], words: Words) -> Iterator[tupl
 class Pairs:
     """The pairs of one partition, counted."""
 
-    def __init__(self, blocks: list[tuple]):
+    def __init__(self, blocks: list[tuple], words: Words, rarer: list[tuple[np.ndarray, np.ndarray]]):
         firsts, times, seconds, docs, ids, trained = zip(*blocks)
         self.first, which = np.unique(np.concatenate(firsts), return_inverse=True)
         self.of_first = np.repeat(which.astype(np.uint32), np.concatenate(times))  # by place in a text
@@ -170,9 +194,14 @@ class Pairs:
         self.new = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
         self.count = np.add.reduceat(counted[self.order].astype(np.int64), self.new)  # by distinct pair
         self.pair_first = self.of_first[self.order[self.new]]
-        self.second = second[self.order[self.new]]
-
-    def sums(self, words: Words) -> np.ndarray:
+        second = second[self.order[self.new]]
+        del pair
+        known = words.known(second)
+        rare = np.flatnonzero(known < 0)
+        known[rare] = np.maximum(0, look_up(*gathered(rarer), second[rare]))
+        self.own = words.chance(known)  # the second word's probability where its pair was never seen
+
+    def sums(self) -> np.ndarray:
         """By first word: seen pairs of each discounted count, the sum of higher counts, their second words' own probability."""
         seen, count = self.count > 0, np.minimum(self.count, DISCOUNTED + 1)
         table = np.zeros((len(self.first), DISCOUNTED + 2))
@@ -180,7 +209,7 @@ class Pairs:
             table[:, r - 1] = np.bincount(self.pair_first[count == r], minlength=len(self.first))
         high = count > DISCOUNTED
         table[:, -2] = np.bincount(self.pair_first[high], weights=self.count[high], minlength=len(self.first))
-        table[:, -1] = np.bincount(self.pair_first[seen], weights=words.own(self.second[seen]), minlength=len(self.first))
+        table[:, -1] = np.bincount(self.pair_first[seen], weights=self.own[seen], minlength=len(self.first))
         return table
 
 
@@ -197,7 +226,7 @@ def discounts(of_counts: np.ndarray) -> np.ndarray:
 
 def score_pairs(pairs: Pairs, words: Words, discount: np.ndarray, divided: dict[int, np.ndarray]) -> np.ndarray:
     """By document: tokens, known tokens, base score and score, as far as these pairs go."""
-    table, total = pairs.sums(words), pairs.first_count.copy()
+    table, total = pairs.sums(), pairs.first_count.copy()
     for at in np.flatnonzero(words.ways(pairs.first) > 1):
         table[at] = divided[int(pairs.first[at])][:-1]
         total[at] = divided[int(pairs.first[at])][-1]
@@ -206,8 +235,7 @@ def score_pairs(pairs: Pairs, words: Words, discount: np.ndarray, divided: dict[
     left = 1 - (table[:, :DISCOUNTED] @ (discount * r) + table[:, -2]) / held
     back_off = np.where(total > 0, left / np.maximum(1 - table[:, -1], 1e-12), 1.0)
     kept = np.append(discount, 1.0)[np.clip(pairs.count, 1, DISCOUNTED + 1) - 1] * pairs.count
-    own = words.own(pairs.second)
-    chance = np.where(pairs.count > 0, kept / held[pairs.pair_first], back_off[pairs.pair_first] * own)
+    chance = np.where(pairs.count > 0, kept / held[pairs.pair_first], back_off[pairs.pair_first] * pairs.own)
     score = np.empty(len(pairs.order))
     score[pairs.order] = np.repeat(np.log10(chance), np.diff(np.append(pairs.new, len(pairs.order))))
     # A word's own count is that of the pairs it starts; the start mark stands in for the end mark.
@@ -248,14 +276,43 @@ def score_texts(documents: DataFrame) -> tuple[DataFrame, int]:
         for number, block in pack_pairs(batches, shared.value):
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([pickle.dumps(block, 5)], pa.binary())], ["partition", "block"])
 
-    def blocks(rows: Iterable[tuple[int, bytes]]) -> Pairs | None:
-        held = [pickle.loads(block) for _, block in rows]
-        return Pairs(held) if held else None
-
-    def count_pairs(rows: Iterable[tuple[int, bytes]]) -> Iterator[tuple[np.ndarray, dict[int, np.ndarray]]]:
+    def ask(number: int, rows: Iterable[tuple[int, bytes]]) -> Iterator[tuple[int, tuple]]:
+        held = [np.zeros(0, np.uint64)]
+        for _, block in rows:
+            second = pickle.loads(block)[2]
+            held.append(np.unique(second[shared.value.known(second) < 0]))
+        asked = np.unique(np.concatenate(held))
+        for place, (hashes,) in deal(shared.value.place(asked), asked):
+            yield place, (hashes, number)
+
+    def tell(rows: Iterable[tuple[int, int]]) -> Iterator[tuple[int, tuple]]:
+        rows = iter(rows)
+        while held := list(islice(rows, TOLD)):
+            hashes, counted = np.array(held, np.int64).T
+            yield from deal(shared.value.place(hashes.view(np.uint64)), hashes.view(np.uint64), counted)
+
+    def answer(rows: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]]:
+        told, asked = [], []
+        for _, (hashes, what) in rows:
+            (asked if isinstance(what, int) else told).append((hashes, what))
+        known = gathered(told)
+        for hashes, number in asked:
+            found = look_up(*known, hashes)
+            yield number, (hashes[found > 0], found[found > 0])
+
+    def blocks(rows: Iterable[tuple[int, bytes | tuple]]) -> Pairs | None:
+        held, rarer = [], []
+        for _, block in rows:
+            if isinstance(block, tuple):
+                rarer.append(block)
+            else:
+                held.append(pickle.loads(block))
+        return Pairs(held, shared.value, rarer) if held else None
+
+    def count_pairs(rows: Iterable[tuple[int, bytes | tuple]]) -> Iterator[tuple[np.ndarray, dict[int, np.ndarray]]]:
         if (pairs := blocks(rows)) is not None:
             often = np.flatnonzero(shared.value.ways(pairs.first) > 1)
-            sums = np.column_stack([pairs.sums(shared.value), pairs.first_count])[often]
+            sums = np.column_stack([pairs.sums(), pairs.first_count])[often]
             yield (np.bincount(np.minimum(pairs.count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2],
                    dict(zip(pairs.first[often].tolist(), sums)))
 
@@ -263,17 +320,15 @@ def score_texts(documents: DataFrame) -> tuple[DataFrame, int]:
         return one[0] + other[0], {word: one[1].get(word, 0) + other[1].get(word, 0) for word in one[1].keys() | other[1].keys()}
 
     dealt = texts.mapInArrow(pack, schema).rdd.map(tuple).partitionBy(shared.value.partitions, int)
+    asked = dealt.mapPartitionsWithIndex(ask).union(counts.rdd.mapPartitions(tell)).partitionBy(shared.value.partitions, int)
+    dealt = dealt.union(asked.mapPartitions(answer).partitionBy(shared.value.partitions, int))  # partition by partition
     of_counts, divided = dealt.mapPartitions(count_pairs).treeAggregate((np.zeros(DISCOUNTED + 1), {}), add, add)
     discount, buckets = discounts(of_counts), int(n_docs // DOCS_PER_PARTITION) + 1
 
-    def score(rows: Iterable[tuple[int, bytes]]) -> Iterator[tuple[int, tuple]]:
+    def score(rows: Iterable[tuple[int, bytes | tuple]]) -> Iterator[tuple[int, tuple]]:
         if (pairs := blocks(rows)) is not None:
             ids, sums = add_up(pairs.ids, score_pairs(pairs, shared.value, discount, divided))
-            bucket = ids % buckets
-            order = np.argsort(bucket, kind="stable")
-            each, starts = np.unique(bucket[order], return_index=True)
-            for number, own in zip(each.tolist(), np.split(order, starts[1:])):
-                yield number, (ids[own], sums[own])
+            yield from deal(ids % buckets, ids, sums)
 
     def gather(rows: Iterable[tuple[int, tuple]]) -> Iterator[tuple]:
         held, size = [(np.zeros(0, np.int64), np.zeros((0, 4)))], 0
