@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from trackweave.llm import co_training, quality_rules
 
@@ -70,3 +71,13 @@ def test_co_training_finds_shouting_and_rude_words(spark):
     assert len(scores) == len(rows) + 1
     blank = co_training.learn(docs, labels.where("false"))
     assert {r.score for r in co_training.score(docs, blank).collect()} == {0.5}
+
+
+def test_co_training_learns_from_every_unlabelled_document(spark):
+    sources = ["good", "bad"]
+    ids = spark.range(1000, 7000).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    rows = [(i, f"plain text {i}", sources[i % 2], "en", 12) for i in range(1000)]
+    rows += [(i, f"plain text {i}" + " gruesome" * (place >= 4500 and i % 2), sources[i % 2], "en", 12) for place, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    model = co_training.learn(docs, spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(1000)], "doc_id long, quality int, toxic int"))
+    assert model.text.weights[co_training.slot(b"gruesome")] < 0

@@ -3,13 +3,15 @@
 One view is what a text says, its words and their shape; the other is what is known about the
 page, its source, language and length.  Both learn from labelled documents.  Then, in rounds,
 each labels the unlabelled documents of which it is sure, and the other view learns from these
-labels too.  At the end each view is calibrated on labelled documents kept aside, and the two
+labels too.  All documents take part in that: Spark scores them and adds up, by feature, what
+the labels say, so that a view learns from sums of any number of documents.  At the end each view is calibrated on labelled documents kept aside, and the two
 are combined into one probability for every document.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackweave.llm.common import BoundedCache, prepare_workers, whole_text
+from trackweave.session import ensure_checkpoint_dir
 
 #: Weights of a view; features are hashed to so many.
 SLOTS = 1 << 18
@@ -62,30 +65,62 @@ class View:
         return 1 / (1 + np.exp(-np.clip(self.scale * self.raw(rows) + self.shift, -30, 30)))
 
 
-def telling(flat: np.ndarray, labels: np.ndarray, y: np.ndarray, least_rows: int = 5, least_z: float = 4.0) -> np.ndarray:
+@dataclass
+class Lesson:
+    """Sums by feature over the documents that the other view has labelled; the last slot counts every document.
+
+    The view's loss on these documents is held as a parabola around the weights it had then: its
+    slope there, and a bend that is steep enough for the loss to stay below.
+    """
+
+    weights: np.ndarray
+    in_good: np.ndarray
+    in_all: np.ndarray
+    slope: np.ndarray
+    bend: np.ndarray
+
+
+def lesson_sums(view: View, flat: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A row of sums for each field of a lesson but the first; ``owner`` has the document of each feature."""
+    n = len(labels)
+    flat, owner = np.append(flat, np.full(n, SLOTS)), np.append(owner, np.arange(n))
+    weights = view.weights[flat]
+    error = 1 / (1 + np.exp(-np.clip(np.bincount(owner, weights=weights, minlength=n), -30, 30))) - labels
+    error = np.rint(error * 2 ** 20) / 2 ** 20  # so that sums are exact, in whatever order they are made
+    bend = (1 + np.bincount(owner, weights=weights != 0, minlength=n)) / 4
+    return np.stack([np.bincount(flat, weights=each[owner], minlength=SLOTS + 1) for each in (labels, np.ones(n), error, bend)])
+
+
+def telling(in_good: np.ndarray, in_all: np.ndarray, least_rows: int = 5, least_z: float = 4.0) -> np.ndarray:
     """Which features are clearly more frequent among good or among bad rows; the others are noise."""
-    good, bad = max(1.0, y.sum()), max(1.0, len(y) - y.sum())
-    in_good = np.bincount(flat, weights=labels, minlength=SLOTS + 1)
-    in_all = np.bincount(flat, minlength=SLOTS + 1)
+    good, bad = max(1.0, in_good[SLOTS]), max(1.0, in_all[SLOTS] - in_good[SLOTS])
     share = np.clip(in_all / (good + bad), 1e-9, 1 - 1e-9)
     z = (in_good / good - (in_all - in_good) / bad) / np.sqrt(share * (1 - share) * (1 / good + 1 / bad))
     return (in_all >= least_rows) & (np.abs(z) >= least_z)
 
 
-def fit_view(rows: list[np.ndarray], y: np.ndarray, steps: int = 300, rate: float = 0.3, penalty: float = 1e-4) -> View:
+def fit_view(rows: list[np.ndarray], y: np.ndarray, lesson: Lesson | None = None, steps: int = 300, rate: float = 0.3, penalty: float = 1e-4) -> View:
     """Weights of the telling features, by gradient steps that shrink with what a feature has seen."""
     weights = np.zeros(SLOTS + 1)
     if not len(rows):
         return View(weights)
+    lesson = lesson or Lesson(*np.zeros((5, SLOTS + 1)))
     flat, owner = np.concatenate(rows).astype(np.int64), np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-    used = telling(flat, y[owner], y)[flat]
-    slots, flat = np.unique(np.append(flat[used], SLOTS), return_inverse=True)  # the last slot is the bias, for all rows
-    flat, owner, own, seen = flat[:-1], owner[used], np.zeros(len(slots)), np.full(len(slots), 1e-8)
+    in_good, in_all = np.bincount(flat, weights=y[owner], minlength=SLOTS + 1), np.bincount(flat, minlength=SLOTS + 1)
+    in_good[SLOTS], in_all[SLOTS] = y.sum(), len(y)
+    used = telling(in_good + lesson.in_good, in_all + lesson.in_all)
+    used[SLOTS] = True  # the last slot is the bias, for all rows
+    slots, n = np.flatnonzero(used), len(y) + lesson.in_all[SLOTS]
+    flat, owner = np.searchsorted(slots, flat[used[flat]]), owner[used[flat]]
+    start, slope_there, bend = lesson.weights[slots], lesson.slope[slots], lesson.bend[slots]
+    own, seen = np.zeros(len(slots)), np.full(len(slots), 1e-8)
     for _ in range(steps):
         total = np.bincount(owner, weights=own[flat], minlength=len(y)) + own[-1]
-        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - y) / len(y)
-        slope = np.bincount(flat, weights=error[owner], minlength=len(slots)) + penalty * own
+        error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - y
+        slope = np.bincount(flat, weights=error[owner], minlength=len(slots))
         slope[-1] = error.sum()
+        slope = (slope + slope_there + bend * (own - start)) / n
+        slope[:-1] += penalty * own[:-1]
         seen += slope ** 2
         own -= rate * slope / np.sqrt(seen)
     weights[slots] = own
@@ -117,53 +152,83 @@ class Classifier:
         return 1 / (1 + np.exp(-(odds[0] + odds[1] - odds[2])))
 
 
-def co_train(texts: list[np.ndarray], pages: list[np.ndarray], y: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> Classifier:
-    """Learn from rows of both views; ``y`` is 1, 0 or, where there is no label, NaN."""
-    known, pool = np.flatnonzero(~np.isnan(y)), np.flatnonzero(np.isnan(y))
-    aside, taught = known[::5], np.setdiff1d(known, known[::5])
-    prior = float(np.clip(y[known].mean() if len(known) else 0.5, 0.01, 0.99))
-    views = [texts, pages]
-    extra = [(pool[:0], y[:0]), (pool[:0], y[:0])]
-
-    def pick(view: int, rows: np.ndarray) -> list[np.ndarray]:
-        return [views[view][row] for row in rows]
-
+def co_train(texts: list[np.ndarray], pages: list[np.ndarray], y: np.ndarray, teach: Callable[[list[View]], list[Lesson]], rounds: int = ROUNDS) -> Classifier:
+    """Learn from labelled rows of both views, and from what ``teach`` makes of all other documents."""
+    aside = np.arange(len(y)) % 5 == 0
+    prior = float(np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99))
+    lessons: list[Lesson | None] = [None, None]
     for turn in range(rounds + 1):
         fitted = []
-        for view, (rows, labels) in enumerate(extra):
-            fitted.append(fit_view(pick(view, np.append(taught, rows)), np.append(y[taught], labels)))
-            calibrate(fitted[view], pick(view, aside), y[aside])
-        if turn < rounds and len(pool):
-            chances = [fitted[view].chance(pick(view, pool)) for view in (0, 1)]
-            certain = [(p >= sure) | (p <= 1 - sure) for p in chances]
-            extra = [(pool[certain[other]], (chances[other][certain[other]] > 0.5).astype(float)) for other in (1, 0)]
+        for rows, lesson in zip((texts, pages), lessons):
+            view = fit_view([row for row, kept in zip(rows, aside) if not kept], y[~aside], lesson)
+            calibrate(view, [row for row, kept in zip(rows, aside) if kept], y[aside])
+            fitted.append(view)
+        if turn < rounds and len(y):
+            lessons = teach(fitted)
     return Classifier(*fitted, prior)
 
 
-def learn(documents: DataFrame, labels: DataFrame, most_labelled: int = 8000, most_others: int = 4000) -> Classifier:
-    """Learn from at most so many labelled and other documents, picked by a hash of their ids.
+def lessons_from(others: DataFrame, views: list[View], sure: float = SURE) -> list[Lesson]:
+    """What each view learns from all documents ``others(text_slots, page_slots)`` of which the other view is sure."""
+    shared = others.sparkSession.sparkContext.broadcast(views)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, 4, SLOTS + 1))
+        for batch in batches:
+            n, features, chances = batch.num_rows, [], []
+            for view, column in zip(shared.value, batch.columns):
+                flat, owner = column.flatten().to_numpy().astype(np.int64), np.repeat(np.arange(n), np.diff(column.offsets.to_numpy()))
+                raw = np.bincount(owner, weights=view.weights[flat], minlength=n) + view.weights[SLOTS]
+                features.append((flat, owner))
+                chances.append(1 / (1 + np.exp(-np.clip(view.scale * raw + view.shift, -30, 30))))
+            for number, (flat, owner) in enumerate(features):
+                other = chances[1 - number]
+                certain = (other >= sure) | (other <= 1 - sure)
+                taken, place = certain[owner], np.cumsum(certain) - 1
+                sums[number] += lesson_sums(shared.value[number], flat[taken], place[owner[taken]], (other[certain] > 0.5).astype(float))
+        for number, each in enumerate(sums):
+            slots = np.flatnonzero(each[1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slots), number), pa.int32()), pa.array(slots, pa.int32()), *map(pa.array, each[:, slots])],
+                                             ["view", "slot", "in_good", "in_all", "slope", "bend"])
+
+    names = ["in_good", "in_all", "slope", "bend"]
+    found = (others.select("text_slots", "page_slots").mapInArrow(add_up, "view int, slot int, in_good double, in_all double, slope double, bend double")
+             .groupBy("view", "slot").agg(*(F.sum(name).alias(name) for name in names)).toPandas())  # at most a row per slot and view
+    lessons = []
+    for number, view in enumerate(views):
+        own, sums = found[found["view"] == number], np.zeros((4, SLOTS + 1))
+        sums[:, own["slot"].to_numpy()] = own[names].to_numpy().T
+        lessons.append(Lesson(view.weights, *sums))
+    return lessons
+
+
+def learn(documents: DataFrame, labels: DataFrame, most_labelled: int = 8000) -> Classifier:
+    """Learn from the labels of at most so many documents, picked by a hash of their ids, and from all other documents.
 
     A document is good if its quality is 1 and it isn't toxic.  Labels without id or quality
     don't count; of repeated ones the worst counts.  Without labels every score is a half.
     """
     prepare_workers(documents.sparkSession)
+    ensure_checkpoint_dir(documents.sparkSession)
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
     judged = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
-    mark = F.xxhash64("doc_id")
-    rows = documents.select("doc_id").where("doc_id is not null").distinct()
-    picked = judged.join(rows, "doc_id", "left_semi").orderBy(mark, "doc_id").limit(most_labelled).unionByName(
-        rows.join(judged, "doc_id", "left_anti").orderBy(mark, "doc_id").limit(most_others).withColumn("good", F.lit(None).cast("int")))
+    picked = judged.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).checkpoint()
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def text_slots(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(set(map(slot, text_features(text)))) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
-    found = (documents.join(F.broadcast(picked), "doc_id")  # at most most_labelled + most_others rows
-             .select("doc_id", "good", "source", "lang", "n_chars", text_slots(whole_text()).alias("slots")).toPandas())
-    found = found.sort_values("doc_id", ignore_index=True)
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def page_slots(sources: pa.Array, langs: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array([sorted(set(map(slot, page_features(*row)))) for row in zip(*(column.to_pylist() for column in (sources, langs, sizes)))], pa.list_(pa.int32()))
+
+    slots = [text_slots(whole_text()).alias("text_slots"), page_slots("source", "lang", F.col("n_chars").cast("long")).alias("page_slots")]
+    few = F.broadcast(picked)  # at most most_labelled rows
+    found = documents.join(few, "doc_id").select("doc_id", "good", *slots).toPandas().sort_values("doc_id", ignore_index=True)
     found = found.iloc[np.argsort([xxhash.xxh64_intdigest(str(i)) for i in found.doc_id], kind="stable")] if len(found) else found
-    pages = [np.array([slot(f) for f in page_features(s, l, None if pd.isna(n) else int(n))]) for s, l, n in zip(found.source, found.lang, found.n_chars)]
-    return co_train(list(found.slots), pages, found.good.to_numpy(float))
+    others = documents.where("doc_id is not null").join(few, "doc_id", "left_anti").select(*slots)
+    others = others.checkpoint() if len(found) else others  # every round reads them again
+    return co_train(list(found.text_slots), list(found.page_slots), found.good.to_numpy(float), lambda views: lessons_from(others, views))
 
 
 def score(documents: DataFrame, classifier: Classifier, least: float = 0.5) -> DataFrame:
