@@ -5,12 +5,15 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trackweave.llm import byte_pairs, packing, word_pieces
-from trackweave.llm.common import prepare_workers, tokenizer_json
+from trackweave.llm import byte_pairs, packing, sentence_pieces, word_pieces
+from trackweave.llm.common import prepare_workers, tokenizer_json, tokenizer_model
+from trackweave.llm.pieces import Spelling
 
 ODD = ["", " ", "  a", "a  b", "a \n b", "\n\nx ", "it's  'twas I'll", "<|endoftext|> a<|endoftext|>b <|endoftext|>", "a" * 30,
        "中文 テスト 🙂🙂", "é́ x\x1cy \x1c z", "!!!!!!!!!! ???", "def f(x):\n        return  x", "ab" * 3000, "İ Σas ΑΣ", "\r\n\t a",
@@ -29,7 +32,39 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text():
     for text in texts():
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(codec.encode(text), "<i4").tolist() == ids
-        assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False) == text
+        assert codec.spelling.spell(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids, skip_special_tokens=False)] == [text]
+
+
+def test_broken_bytes_are_replaced_and_null_stays_null():
+    spelling = Spelling([b"a", "é".encode()[:1], b"", " b".encode()], np.array([False, False, False, True]))
+    rows = pa.array([[0, 1, 0], None, [], [2, 3, 3], [2], [3]], pa.list_(pa.int32()))
+    assert spelling.spell(rows).to_pylist() == ["a\ufffda", None, "", "b b", "", "b"]
+    assert spelling.spell(rows[3:5]).to_pylist() == ["b b", ""]
+
+
+def with_character_map(model: bytes, rule: str) -> bytes:
+    """A model that also normalises its input by one of the library's own rule sets."""
+    spec = sentence_pieces.proto.ModelProto.FromString(model)
+    rules = sentence_pieces.proto.ModelProto.FromString(sentencepiece.SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+    spec.normalizer_spec.CopyFrom(rules.normalizer_spec)
+    spec.normalizer_spec.remove_extra_whitespaces = False
+    return spec.SerializeToString()
+
+
+@pytest.mark.parametrize("rule", [None, "nmt_nfkc", "nfkc_cf"])
+def test_sentence_pieces_and_their_spans_equal_the_library(rule):
+    model = tokenizer_model("piece_bpe_32k.model")
+    model = with_character_map(model, rule) if rule else model
+    library, codec = sentencepiece.SentencePieceProcessor(model_proto=model), sentence_pieces.SentencePieces(model)
+    pick = random.Random(4)
+    letters = [*LETTERS, "▁", "<s>", "<0x0A>", "ﬁ", "①", "が", "\u3000", "\u200b", "\x01", "\xa0", "ｶﾞ", "…"]
+    made = ["".join(pick.choices(letters, k=pick.randint(1, 60))) for _ in range(1500)]
+    for text in [*texts(300), *made, "theing" * 500, "中文テスト" * 50]:
+        ids, borders = codec.encode(text)
+        ids, borders = np.frombuffer(ids, np.int32).tolist(), borders.tolist()
+        pieces = library.encode(text, return_type="proto").pieces
+        assert ids == library.encode(text) and list(zip(borders, borders[1:])) == [(p.begin, p.end) for p in pieces]
+        assert codec.spelling.spell(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
 
 
 def test_word_ids_equal_the_library():
@@ -91,3 +126,6 @@ def test_columns_take_null_and_clashing_names(spark):
     packed = packing.pack(rows.select("doc_id", words.alias("ids"), "text")).collect()
     assert sum(r.length for r in packed) == 1 + 3 + 1
     assert packing.pack(rows.where("false").select("doc_id", words.alias("ids"))).count() == 0
+    model = tokenizer_model("piece_bpe_32k.model")
+    pieces = rows.select(sentence_pieces.encode(F.col("text"), model).alias("p")).select("p", sentence_pieces.decode(F.col("p.ids"), model).alias("t"))
+    assert [(r.p and (r.p.ids, r.p.borders), r.t) for r in pieces.collect()] == [(None, None), (([264, 287], [0, 1, 3]), "a b"), (([], [0]), "")]

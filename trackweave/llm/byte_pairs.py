@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from trackweave.llm.common import BoundedCache
+from trackweave.llm.pieces import Spelling
 
 #: Entries of each cache in a worker: chunks of text, their pieces, and pairs of tokens.
 CHUNKS, PIECES, PAIRS = 500_000, 400_000, 200_000
@@ -65,6 +66,7 @@ class BytePairs:
             self.pieces[i] = raw[token]
         for token, i in self.special.items():
             self.pieces[i] = token.encode()
+        self.spelling = Spelling(self.pieces)
         self.rank_of_pair: dict[tuple[int, int], int] = {}
         self.made_by: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(merges):
@@ -147,9 +149,6 @@ class BytePairs:
         except LookupError:
             return np.array(self._split(text), "<i4").tobytes()
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def byte_pairs(content: str) -> BytePairs:
@@ -178,9 +177,6 @@ def decode(ids: Column, content: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decode_ids(rows: pa.Array) -> pa.Array:
-        codec = byte_pairs(content)
-        values, ends = rows.values.to_pylist(), rows.offsets.to_pylist()
-        return pa.array([codec.decode(values[a:b]) if there else None
-                         for a, b, there in zip(ends, ends[1:], rows.is_valid().to_pylist())], pa.string())
+        return byte_pairs(content).spelling.spell(rows)
 
     return decode_ids(ids)

@@ -39,6 +39,12 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def tokenizer_model(name: str, folder: str | None = None) -> bytes:
+    """The same for a tokenizer file that isn't text."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 class BoundedCache(dict):
     """Remembers ``compute(key)``; emptied when full, so a worker's memory stays bounded."""
 

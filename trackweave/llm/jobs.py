@@ -9,21 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackweave.llm import byte_pairs, co_training, exact_duplicates, katz, near_duplicates, packing, quality_rules, secrets, word_pieces
-from trackweave.llm.common import documents, prepare_workers, tokenizer_json, whole_text
+from trackweave.llm import (byte_pairs, co_training, exact_duplicates, importance, katz, near_duplicates, packing, quality_rules, secrets,
+                            sentence_pieces, word_pieces)
+from trackweave.llm.common import documents, prepare_workers, tokenizer_json, tokenizer_model, whole_text
 
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 #: The id that ends a document in a packed sequence.
 END_ID = 1
 
 
+def id_digest(ids: Column) -> Column:
+    """SHA-256 of decimal ids, joined by commas."""
+    return F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to byte-pair ids and decoded again, as counts and digests."""
     prepare_workers(spark)
     tokenizer = tokenizer_json(BYTE_TOKENIZER)
     ids = documents(spark, folder).select("doc_id", byte_pairs.encode(whole_text(), tokenizer).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                      id_digest(F.col("ids")).alias("ids_sha256"),
                       F.sha2(byte_pairs.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
 
 
@@ -107,3 +113,21 @@ def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", digest.alias("text_sha256")).join(groups, "doc_id", "left").select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         keep.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn and ranked by how much their words are like those of ``benchmark``."""
+    return importance.draw(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to sentence pieces and decoded again, as counts and digests.
+
+    ``source_bytes`` is where the last piece ends in the source: all of its bytes belong to a piece.
+    """
+    prepare_workers(spark)
+    model = tokenizer_model(PIECE_TOKENIZER)
+    pieces = documents(spark, folder).select("doc_id", sentence_pieces.encode(whole_text(), model).alias("p"))
+    return pieces.select("doc_id", F.size("p.ids").cast("long").alias("n_tokens"), id_digest(F.col("p.ids")).alias("ids_sha256"),
+                         F.sha2(sentence_pieces.decode(F.col("p.ids"), model), 256).alias("decoded_sha256"),
+                         F.element_at("p.borders", -1).cast("long").alias("source_bytes"))
