@@ -29,9 +29,9 @@ def texts(n=1500):
 def test_byte_pairs_equal_the_library_and_decode_to_the_text():
     content = tokenizer_json("byte_bpe_50k.json")
     library, codec = Tokenizer.from_str(content), byte_pairs.BytePairs(content)
-    for text in texts():
+    for text, got in zip(texts(), codec.encode_all(texts())):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(codec.encode(text), "<i4").tolist() == ids
+        assert np.frombuffer(got, np.int32).tolist() == ids
         assert codec.spelling.spell(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids, skip_special_tokens=False)] == [text]
 
 
@@ -61,7 +61,7 @@ def test_sentence_pieces_and_their_spans_equal_the_library(rule):
     made = ["".join(pick.choices(letters, k=pick.randint(1, 60))) for _ in range(1500)]
     for text in [*texts(300), *made, "theing" * 500, "中文テスト" * 50]:
         ids, borders = codec.encode(text)
-        ids, borders = np.frombuffer(ids, np.int32).tolist(), borders.tolist()
+        ids, borders = ids.tolist(), borders.tolist()
         pieces = library.encode(text, return_type="proto").pieces
         assert ids == library.encode(text) and list(zip(borders, borders[1:])) == [(p.begin, p.end) for p in pieces]
         assert codec.spelling.spell(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]

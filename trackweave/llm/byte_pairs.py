@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from trackweave.llm.common import BoundedCache
+from trackweave.llm.common import BoundedCache, in_groups
 from trackweave.llm.pieces import Spelling
 
-#: Entries of each cache in a worker: chunks of text, their pieces, and pairs of tokens.
-CHUNKS, PIECES, PAIRS = 500_000, 400_000, 200_000
+#: Entries of each cache in a worker: chunks of text, their pieces, pairs of tokens, and
+#: steps of the automaton.
+CHUNKS, PIECES, PAIRS, MOVES = 100_000, 800_000, 500_000, 500_000
 #: Letters and numbers up to code point 0x24F, for texts that need no Unicode tables.
 LATIN_LETTERS, LATIN_NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾"
 #: Splits as byte-level tokenizers do: contractions, then words, numbers and signs with a space before them.
@@ -74,17 +75,25 @@ class BytePairs:
             parts = vocabulary[left], vocabulary[right]
             self.rank_of_pair[parts] = rank
             self.made_by.setdefault(vocabulary[left + right], (rank, *parts))
-        self.automaton = ahocorasick.Automaton()
-        for token, i in vocabulary.items():
-            if len(raw[token]) == 1 or i in self.made_by:
-                self.automaton.add_word(raw[token].decode("latin-1"), (i, len(raw[token])))
-        self.automaton.make_automaton()
+        self.id_of = {raw[token].decode("latin-1"): i for token, i in vocabulary.items() if len(raw[token]) == 1 or i in self.made_by}
+        self.begun = {token[:size] for token in self.id_of for size in range(len(token) + 1)}
+        self.moves = BoundedCache(self._move, MOVES)
         self.splitter = Tokenizer.from_str(content).pre_tokenizer
         self.letters = letters
         self.at_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.fits = BoundedCache(lambda pair: self._fits(*pair), PAIRS)
         self.after_space = BoundedCache(self._chunk, CHUNKS)
-        self.of_piece = BoundedCache(lambda piece: np.array(self.encode_piece(piece.encode()), "<i4").tobytes(), PIECES)
+        self.of_piece = BoundedCache(lambda piece: array("i", self.encode_piece(piece.encode().decode("latin-1"))).tobytes(), PIECES)
+        self.read, self.last, self.states = "", [], [""]  # the piece encoded last: its bytes, and token and state after each
+
+    def _move(self, read: str) -> tuple[str, list[tuple[int, int]]]:
+        """One step of the automaton over the vocabulary, from a state (what it has read) and a byte.
+
+        The new state is the longest suffix that begins a token.  With it come the tokens that end
+        here and their sizes, longest first.
+        """
+        state = next(read[at:] for at in range(len(read) + 1) if read[at:] in self.begun)
+        return state, [(self.id_of[state[at:]], len(state) - at) for at in range(len(state)) if state[at:] in self.id_of]
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border between two tokens that stand side by side."""
@@ -101,16 +110,29 @@ class BytePairs:
             else:  # of equal merges the left one comes first, so an equal one across wins too
                 before, right = made_right[0] + 1, made_right[1]
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """The ids of one piece, within which any neighbours may merge."""
-        last: list[int | None] = [None] * (len(piece) + 1)
-        fits = self.fits
-        for end, (token, size) in self.automaton.iter(piece.decode("latin-1")):
-            end += 1
-            if last[end] is None and (end == size or fits[last[end - size], token]):
-                last[end] = token
-        ids, end = [], len(piece)
-        while end:
+    def encode_piece(self, piece: str) -> list[int]:
+        """The ids of one piece, given as a character per byte, within which any neighbours may merge.
+
+        What is known of the piece before holds for the prefix that both share.
+        """
+        same = 0
+        for here, before in zip(piece, self.read):
+            if here != before:
+                break
+            same += 1
+        last, states = self.last, self.states
+        del last[same:], states[same + 1:]
+        self.read, state = piece, states[same]
+        fits, moves = self.fits, self.moves
+        for end in range(same, len(piece)):
+            state, tokens = moves[state + piece[end]]
+            states.append(state)
+            for token, size in tokens:
+                if end < size or fits[last[end - size], token]:
+                    last.append(token)
+                    break
+        ids, end = [], len(piece) - 1
+        while end >= 0:
             ids.append(last[end])
             end -= len(self.pieces[last[end]])
         return ids[::-1]
@@ -121,7 +143,7 @@ class BytePairs:
         found = self.at_special.finditer(text) if self.at_special else ()
         for start, end in [*(m.span() for m in found), (len(text), len(text))]:
             for piece, _ in self.splitter.pre_tokenize_str(text[at:start]) if start > at else ():
-                ids += self.encode_piece(bytes(map(self.letters.__getitem__, piece)))
+                ids += self.encode_piece(bytes(map(self.letters.__getitem__, piece)).decode("latin-1"))
             if end > start:
                 ids.append(self.special[text[start:end]])
             at = end
@@ -131,23 +153,39 @@ class BytePairs:
         """Ids, as bytes, of what stands between two single spaces, with the space before it."""
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise LookupError("spaces in a row belong together")
-        if LATIN_ONLY.fullmatch(chunk) and not (self.special and self.at_special.search(chunk)):
-            return b"".join(map(self.of_piece.__getitem__, LATIN_PIECES.findall(" " + chunk)))
-        return np.array(self._split(" " + chunk), "<i4").tobytes()
+        chunk = " " + chunk
+        if self._is_plain(chunk):
+            return b"".join(map(self.of_piece.__getitem__, LATIN_PIECES.findall(chunk)))
+        return array("i", self._split(chunk)).tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        """Whether a text has neither rare characters nor special tokens, so that it is split without Unicode tables."""
+        return LATIN_ONLY.fullmatch(text) is not None and not (self.special and self.at_special.search(text))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text as 32-bit integers.
+
+        Pieces not yet known are encoded in order, as neighbours then share long prefixes.
+        """
+        found = [LATIN_PIECES.findall(text) if self._is_plain(text) else None for text in texts]
+        for piece in sorted(set().union(*filter(None, found)).difference(self.of_piece)):
+            self.of_piece[piece]
+        return [self._encode_words(text) if pieces is None else b"".join(map(self.of_piece.__getitem__, pieces))
+                for text, pieces in zip(texts, found)]
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers.
+    def _encode_words(self, text: str) -> bytes:
+        """Ids of a text with rare characters.
 
-        No piece reaches past a single space between two words, so words are encoded one by one
-        and remembered; texts with spaces in a row are split in full.
+        No piece reaches past a single space between two words, so words are encoded one by one and
+        remembered; texts with spaces in a row are split in full.
         """
         first, *rest = text.split(" ")
         try:
             if first[-1:].isspace():
                 raise LookupError
-            return np.array(self._split(first), "<i4").tobytes() + b"".join(map(self.after_space.__getitem__, rest))
+            return array("i", self._split(first)).tobytes() + b"".join(map(self.after_space.__getitem__, rest))
         except LookupError:
-            return np.array(self._split(text), "<i4").tobytes()
+            return array("i", self._split(text)).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -162,12 +200,10 @@ def encode(text: Column, content: str) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
     def encode_texts(texts: pa.Array) -> pa.Array:
         codec = byte_pairs(content)
-        rows = [None if text is None else codec.encode(text) for text in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(row or b"") // 4 for row in rows)], dtype=np.int32)
-        ids = pa.py_buffer(b"".join(row for row in rows if row))
-        missing = pa.array([row is None for row in rows], pa.bool_())
-        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, ids])
-        return pa.ListArray.from_arrays(pa.array(ends), values, mask=missing)
+        rows = [ids for group in in_groups(texts.to_pylist()) for ids in codec.encode_all([text or "" for text in group])]
+        ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
+        return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())
 
     return encode_texts(text)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,19 @@ def tokenizer_model(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def in_groups(texts: list[str | None], characters: int = 4_000_000) -> Iterator[list[str | None]]:
+    """The texts in order, in groups of about so many characters at most; a longer text is a group of its own."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text or "") > characters:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text or "")
+    if group:
+        yield group
+
+
 class BoundedCache(dict):
     """Remembers ``compute(key)``; emptied when full, so a worker's memory stays bounded."""
 

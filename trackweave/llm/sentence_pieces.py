@@ -2,16 +2,14 @@
 
 A text is first normalised: the model's compiled character map gives the longest rule that
 matches at each position, and each character it puts out remembers the byte of the source where
-the rule began.  The normalised text is cut into pieces by the model's merges, best score first.
-A piece then covers the source bytes from the origin of its first character to the origin of the
+the rule began.  The sentencepiece library, with its own normaliser switched off, merges the
+normalised characters.  A piece then covers the source bytes from the origin of its first character to the origin of the
 character after its last, so the spans of all pieces lie side by side.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 from trackweave.llm.common import BoundedCache
@@ -26,13 +25,8 @@ from trackweave.llm.pieces import Spelling
 
 #: Stands for a space inside pieces.
 SPACE = "▁"
-#: No piece holds a space after another character, so no merge reaches past such a place.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Entries of a worker's caches: normalised words and chunks of source text.
-WORDS, CHUNKS = 600_000, 100_000
-#: Up to this length all neighbours in a word are compared for every merge.
-SHORT = 48
-NEVER = float("-inf")
+#: Chunks of source text whose normal form a worker remembers.
+CHUNKS = 100_000
 Kind = proto.ModelProto.SentencePiece
 
 
@@ -83,21 +77,22 @@ class SentencePieces:
         pieces, rules = spec.pieces, spec.normalizer_spec
         if spec.trainer_spec.model_type != proto.TrainerSpec.BPE or not spec.trainer_spec.byte_fallback:
             raise ValueError("only byte-pair models that spell unknown characters in bytes are supported")
-        if any(p.type in (Kind.USER_DEFINED, Kind.UNUSED) or p.type == Kind.NORMAL and SPACE in p.piece.lstrip(SPACE) for p in pieces):
-            raise ValueError("pieces of the user, unused pieces and spaces inside pieces are not supported")
+        if any(p.type == Kind.USER_DEFINED for p in pieces):
+            raise ValueError("pieces defined by the user are not supported")
         if rules.remove_extra_whitespaces or not rules.escape_whitespaces:
             raise ValueError("only models that keep all spaces are supported")
         self.map = CharacterMap(rules.precompiled_charsmap) if rules.precompiled_charsmap else None
         self.prefixed = rules.add_dummy_prefix
-        self.id_of = {p.piece: i for i, p in enumerate(pieces) if p.type == Kind.NORMAL}
-        self.score = {p.piece: p.score for p in pieces if p.type == Kind.NORMAL}
-        self.id_of_byte = {int(p.piece[1:-1], 16): i for i, p in enumerate(pieces) if p.type == Kind.BYTE}
         spoken = {Kind.NORMAL: lambda p: p.replace(SPACE, " ").encode(), Kind.BYTE: lambda p: bytes([int(p[1:-1], 16)]),
                   Kind.UNKNOWN: lambda p: spec.trainer_spec.unk_surface.encode(), Kind.CONTROL: lambda p: b""}
         self.spelling = Spelling([spoken[p.type](p.piece) for p in pieces],
                                  np.array([self.prefixed and p.type == Kind.NORMAL and p.piece.startswith(SPACE) for p in pieces]))
-        self.of_word = BoundedCache(self._word, WORDS)
+        self.letters = np.array([len(p.piece) if p.type == Kind.NORMAL else 0 for p in pieces])
+        self.byte = np.array([int(p.piece[1:-1], 16) if p.type == Kind.BYTE else -1 for p in pieces])
         self.of_chunk = BoundedCache(self._chunk, CHUNKS)
+        rules.Clear()
+        rules.name, rules.add_dummy_prefix, rules.remove_extra_whitespaces, rules.escape_whitespaces = "identity", False, False, False
+        self.merger = SentencePieceProcessor(model_proto=spec.SerializeToString())
 
     def _chunk(self, chunk: str) -> tuple[str, np.ndarray]:
         """A chunk by the character map, and the source byte where the rule for each character began."""
@@ -124,64 +119,17 @@ class SentencePieces:
             out, origins = " " + out, np.concatenate([[0], origins])
         return out.replace(" ", SPACE), origins
 
-    def merge(self, word: str) -> list[str]:
-        """The pieces of a word: neighbours that form a piece merge, the best score first, then the leftmost."""
-        if len(word) > SHORT:
-            return self._merge_long(word)
-        parts, score_of = list(word), self.score.get
-        scores = [score_of(left + right, NEVER) for left, right in zip(parts, word[1:])]
-        while scores and (best := max(scores)) > NEVER:
-            at = scores.index(best)
-            parts[at] += parts.pop(at + 1)
-            del scores[at]
-            if at:
-                scores[at - 1] = score_of(parts[at - 1] + parts[at], NEVER)
-            if at < len(scores):
-                scores[at] = score_of(parts[at] + parts[at + 1], NEVER)
-        return parts
-
-    def _merge_long(self, word: str) -> list[str]:
-        """The same with a queue of merges, as looking through all neighbours each time takes too long."""
-        parts, n = list(word), len(word)
-        after, before, queue = list(range(1, n + 1)), list(range(-1, n - 1)), []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < n:
-                joined = parts[left] + parts[after[left]]
-                if joined in self.score:
-                    heapq.heappush(queue, (-self.score[joined], left, after[left], joined))
-
-        for left in range(n):
-            offer(left)
-        while queue:
-            _, left, right, joined = heapq.heappop(queue)
-            if parts[left] and after[left] == right and parts[left] + parts[right] == joined:  # else outdated
-                parts[left], parts[right], after[left] = joined, "", after[right]
-                if after[left] < n:
-                    before[after[left]] = left
-                offer(before[left])
-                offer(left)
-        return [part for part in parts if part]
-
-    def _word(self, word: str) -> tuple[bytes, bytes]:
-        """A word's ids and how many characters each covers; of the bytes of a character the last covers it."""
-        ids, covered = [], []
-        for part in self.merge(word):
-            if part in self.id_of:
-                ids.append(self.id_of[part])
-                covered.append(len(part))
-            else:
-                letters = part.encode()
-                ids += map(self.id_of_byte.__getitem__, letters)
-                covered += [0] * (len(letters) - 1) + [1]
-        return array("i", ids).tobytes(), array("i", covered).tobytes()
-
-    def encode(self, text: str) -> tuple[bytes, np.ndarray]:
-        """Ids as 32-bit integers, and the source bytes where the first piece starts and all end."""
+    def covered(self, ids: np.ndarray) -> np.ndarray:
+        """How many normalised characters each piece covers; of the bytes that spell a character only the last covers it."""
+        byte = self.byte[ids]
+        more = np.append((byte[1:] >= 0x80) & (byte[1:] < 0xC0), False)  # the next piece goes on with the character
+        return np.where(byte >= 0, ~more, self.letters[ids])
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids, and the source bytes where the first piece starts and where each one ends."""
         normal, origins = self.normalise(text)
-        found = list(map(self.of_word.__getitem__, WORD.findall(normal)))
-        covered = np.frombuffer(b"".join([sizes for _, sizes in found]), np.int32)
-        return b"".join([ids for ids, _ in found]), origins[np.concatenate([[0], np.cumsum(covered)])].astype(np.int32)
+        ids = np.array(self.merger.encode(normal), np.int32)
+        return ids, origins[np.concatenate([[0], np.cumsum(self.covered(ids))])].astype(np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -203,13 +151,14 @@ def encode(text: Column, model: bytes) -> Column:
     def encode_texts(texts: pa.Array) -> pa.Array:
         codec = sentence_pieces(model)
         rows = [codec.encode(text or "") for text in texts.to_pylist()]
-        sizes = np.array([len(ids) // 4 for ids, _ in rows], np.int64)
+        sizes = np.array([len(ids) for ids, _ in rows], np.int64)
 
         def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
             return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.int32()))
 
-        ids = lists(np.frombuffer(b"".join(ids for ids, _ in rows), np.int32), sizes)
-        borders = lists(np.concatenate([np.empty(0, np.int32), *(own for _, own in rows)]), sizes + 1)
+        none = np.empty(0, np.int32)
+        ids = lists(np.concatenate([none, *(ids for ids, _ in rows)]), sizes)
+        borders = lists(np.concatenate([none, *(own for _, own in rows)]), sizes + 1)
         return pa.StructArray.from_arrays([ids, borders], ["ids", "borders"], mask=texts.is_null())
 
     return encode_texts(text)
