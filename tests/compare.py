@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("issue_docs", "comment_docs", "user_docs", "listing_pages", "repositories", "gazetteer",
-          "issue_vectors", "search_requests")
+          "issue_vectors", "search_requests", "issue_refetches", "recorded_responses")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

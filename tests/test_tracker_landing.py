@@ -5,7 +5,9 @@ import json
 from pyspark.sql import functions as F
 
 from trackweave.operators import wide as W
-from trackweave.plans import refresh, tracker
+from trackweave.plans import refresh
+from trackweave.plans import tracker as tracker_plan
+from trackweave.sources import fetch
 
 
 def fake_tracker_factory():
@@ -42,9 +44,9 @@ def fake_tracker_factory():
         if path.startswith("/repos/o/r/issues?"):
             page = int(path.rsplit("=", 1)[1])
             return 200, json.dumps(listing if page == 1 else [])
-        if "/comments?" in path:
+        if "/comments" in path:
             n = int(path.split("/issues/")[1].split("/")[0])
-            page = int(path.rsplit("=", 1)[1])
+            page = int(path.rsplit("=", 1)[1]) if "?page=" in path else 1
             items = thread[(page - 1) * 30: page * 30] if n == 1 else []
             return 200, json.dumps(items)
         if path.startswith("/repos/o/r/issues/"):
@@ -63,7 +65,7 @@ def test_land_from_tracker_then_refresh(spark, tmp_dir):
     listings = spark.createDataFrame([(1, 1, "https://api.tracker.example/repos/o/r/issues?state=open&per_page=100&page=")],
                                      "crawl_id bigint, repo_id bigint, listing_url string")
     repos = spark.createDataFrame([(1, "o", "r", "o/r")], "repo_id bigint, owner string, name string, full_name string")
-    t = tracker.land_from_tracker(spark, listings, repos, fake_tracker_factory(), f"{tmp_dir}/landing", concurrency=2)
+    t = tracker_plan.land_from_tracker(spark, listings, repos, fake_tracker_factory(), f"{tmp_dir}/landing", concurrency=2)
     assert sorted(r.page for r in t["listing_pages"].collect()) == [1, 2]
     assert sorted(r.file_name for r in t["issue_docs"].collect()) == ["issue_detail_00001.json", "issue_detail_00002.json"]
     assert sorted((r.comments_url.split("/")[-2], r.page) for r in t["comment_docs"].collect()) == [("1", 1), ("1", 2), ("2", 1)]
@@ -82,3 +84,26 @@ def test_land_from_tracker_then_refresh(spark, tmp_dir):
     assert len(summary[0].commenters) == 21
     assert tables["issue_with_comments"].columns == list(W.WIDE_COLUMNS)
     assert tables["rejects"].where(F.col("source") == "user").count() == 1
+
+
+def test_a_grown_thread_is_followed_to_its_end_and_no_url_is_asked_twice(spark, tmp_dir):
+    """Made up for the test: the issue counts 1 comment, but the thread has 185 on 7 pages; page 5 of another thread fails."""
+    api, asked = "https://api.tracker.example/repos/o/r/issues", []
+    issue = lambda n, count: (f"{api}/{n}", 200, json.dumps({"number": n, "comments": count, "comments_url": f"{api}/{n}/comments", "user": None}))
+    page = lambda n, p, size: (f"{api}/{n}/comments" + f"?page={p}" * (p > 1), 200, json.dumps([{"id": n * 1000 + p * 30 + i, "user": None} for i in range(size)]))
+    answers = [issue(1, 1), issue(2, 170), *(page(1, p, 30) for p in range(1, 7)), page(1, 7, 5), *(page(2, p, 30) for p in (1, 2, 3, 4, 6))]
+    recorded = spark.createDataFrame([(i, *a) for i, a in enumerate([*answers, (f"{api}/2/comments?page=5", 502, "{}")])],
+                                     "response_id long, url string, status int, body string").withColumn("recorded_at", F.current_timestamp())
+
+    def tracker(urls):
+        asked.extend(r.url for r in urls.collect())
+        return fetch.recorded_tracker(recorded)(urls)
+
+    chosen = spark.createDataFrame([(1, n, f"{api}/{n}", f"issue_detail_0000{n}.json") for n in (1, 2, 3)], "repo_id long, number long, detail_url string, file_name string")
+    tables = tracker_plan.crawl(chosen, tracker, tmp_dir)
+    found = {r.url: (r.status, r.good) for r in tables["answers"].collect()}
+    threads = [f"{api}/1/comments", *(f"{api}/1/comments?page={p}" for p in range(2, 8)), f"{api}/2/comments", *(f"{api}/2/comments?page={p}" for p in range(2, 6))]
+    assert set(found) == {f"{api}/{n}" for n in (1, 2, 3)} | set(threads)
+    assert found[f"{api}/3"] == (None, False) and found[f"{api}/2/comments?page=5"] == (502, False)
+    assert len(asked) == len(set(asked))
+    assert {r.reason for r in tables["rejects"].collect()} == {"empty", "status"}

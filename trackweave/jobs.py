@@ -21,19 +21,24 @@ from trackweave.functions.keys import key_text as _key_text
 from trackweave.functions.keys import number_from_comments_url as _nfc
 from trackweave.functions.keys import number_from_file_name as _nff
 from trackweave.functions.keys import number_from_html_url as _nfh
-from trackweave.functions.keys import thread_file_name, user_file_name
+from trackweave.functions.keys import profile_url, thread_file_name, user_file_name
 from trackweave.functions.text import code_points, utf8_bytes
 from trackweave.operators import audit as A
 from trackweave.operators import crawl as C
+from trackweave.operators import discussion as D
 from trackweave.operators import enrich as M
 from trackweave.operators import entities as E
+from trackweave.operators import history as H
 from trackweave.operators import landing as L
 from trackweave.operators import ordinals as O
 from trackweave.operators import vectors as V
 from trackweave.operators import wide as W
+from trackweave.plans import tracker as P
 from trackweave.session import new_run_dir, work_dir
+from trackweave.sources import fetch as FE
 from trackweave.sources import files as FS
 from trackweave.sources import landing as src
+from trackweave.sources import tables
 
 
 # ---- landing snapshots -------------------------------------------------------
@@ -94,7 +99,7 @@ def _users(spark, root) -> DataFrame:
 
 
 def _entities(spark, root) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return _issues(spark, root), _comments(spark, root), _users(spark, root)
+    return E.entities(src.issue_docs(spark, root), src.comment_docs(spark, root), src.user_docs(spark, root), src.gazetteer(spark, root))
 
 
 def _wide(spark, root) -> DataFrame:
@@ -495,6 +500,69 @@ def landing_counts(spark: SparkSession, root: str) -> DataFrame:
                          c["entities"].alias("entities"))
 
 
+# ---- crawling the tracker ------------------------------------------------------
+
+def crawl_tracker(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Crawl the chosen issues, their threads and all profiles, and land the answers; one row per URL asked.
+
+    The folder's ``recorded_responses`` stand for the tracker.  The landing tables and rejects are
+    written under ``out_dir`` (a new work folder by default).
+    """
+    tracker = FE.recorded_tracker(src.recorded_responses(spark, root))
+    return P.crawl(issues_to_fetch(spark, root), tracker, out_dir or new_run_dir(spark, "crawl"))["answers"]
+
+
+def fetch_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Ask again for every landed issue, first thread page and profile: one raw response per key.
+
+    The folder's ``recorded_responses`` stand for the tracker; keys it doesn't know get null answers.
+    """
+    threads = threads_to_fetch(spark, root).where("comments_url is not null")
+    issues = _issue_snapshot(spark, root).select("file_name", J.get(F.col("v"), "$.url", "string").alias("url")).where("url is not null")
+    users = L.profile_snapshot(src.user_docs(spark, root)).select(user_file_name("login").alias("file_name"), profile_url("login").alias("url"))
+    parts = [rows.select(F.lit(kind).alias("kind"), "url", "file_name") for kind, rows in
+             [("issue", issues), ("comments", threads.withColumnRenamed("comments_url", "url")), ("user", users)]]
+    return FE.ask(FE.recorded_tracker(src.recorded_responses(spark, root)), parts[0].union(parts[1]).union(parts[2]).distinct())
+
+
+# ---- versions ------------------------------------------------------------------
+
+def publish_wide_table(spark: SparkSession, root: str, cut: str = "2026-10-01T00:00:00Z", table_dir: str | None = None) -> DataFrame:
+    """Publish the wide table in place of its previous version, and report the comments that differ.
+
+    The previous version is the table as of ``cut``: built from the docs fetched before, and published first.
+    """
+    path = table_dir or new_run_dir(spark, "wide_table")
+    docs = [src.issue_docs(spark, root), src.comment_docs(spark, root), src.user_docs(spark, root)]
+    places = src.gazetteer(spark, root)
+    earlier = [rows.where(F.col("fetched_at") < F.lit(cut).cast("timestamp")) for rows in docs]
+    old, new = (tables.publish(W.issue_with_comments(*E.entities(*some, places)), path) for some in (earlier, docs))
+    return H.changed_rows(old, new, "comment_id", ["repo_id", "number"])
+
+
+def issue_label_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each issue's labels changed from one landed fetch to the next, later crawls included."""
+    return H.issue_label_history(src.issue_docs(spark, root).unionByName(src.issue_refetches(spark, root)))
+
+
+# ---- discussions ---------------------------------------------------------------
+
+def issue_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Per issue and commenter: comments, reactions received and time span."""
+    return D.issue_participants(_wide(spark, root))
+
+
+def issues_awaiting_maintainer(spark: SparkSession, root: str) -> DataFrame:
+    """Open issues where a maintainer has not had the last word, with how many posts wait and since when."""
+    return D.awaiting_maintainer(_issue_snapshot(spark, root), D.comment_posts(L.comment_page_snapshot(src.comment_docs(spark, root), parsed=True)))
+
+
+def contributor_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Score participants by whose issues they answer; answers on one's own issues don't count."""
+    pairs = _wide(spark, root).select(F.col("issue_user_login").alias("author"), F.col("comment_user_login").alias("answerer"))
+    return D.contributor_influence(pairs.where("author <> answerer"))
+
+
 # ---- vectors and models --------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from trackweave.constants import BOT_LOGINS, REACTION_KEYS
 from trackweave.functions import json as J
 from trackweave.functions.keys import number_from_html_url
 from trackweave.functions.text import name_company, place_key
-from trackweave.operators.landing import parsed_body
+from trackweave.operators.landing import comment_page_snapshot, issue_snapshot, parsed_body, profile_snapshot
 
 ISSUE_COLUMNS = (
     "repo_id", "number", "title", "issue_text", "issue_user_login", "author_association",
@@ -184,3 +184,9 @@ def comment_commenters(comments: DataFrame) -> DataFrame:
 
 def drop_bots(comments: DataFrame) -> DataFrame:
     return comments.where(not_bot("comment_user_login")).select("comment_id", "comment_user_login")
+
+
+def entities(issue_docs: DataFrame, comment_docs: DataFrame, user_docs: DataFrame, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Flat issues, comments and users from landed docs."""
+    return (parse_issues(issue_snapshot(issue_docs, content="v")), comment_table(comment_page_snapshot(comment_docs, parsed=True)),
+            user_table(profile_snapshot(user_docs, parsed=True), gazetteer))

@@ -6,6 +6,7 @@ returns, independently of the Spark code; the tests run both and compare.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 NAMES = (
@@ -21,6 +22,7 @@ NAMES = (
     "crawl_listing_pages",
     "crawl_rejects",
     "crawl_resume_points",
+    "crawl_tracker",
     "distinct_label_sets",
     "docs_file_manifest",
     "drop_bots",
@@ -31,13 +33,16 @@ NAMES = (
     "flatten_issue_json",
     "geocode_locations",
     "issue_commenter_reactions",
+    "issue_label_history",
     "issue_ordinals",
+    "issue_participants",
     "issue_posters",
     "issue_presence_check",
     "issue_stats",
     "issue_summary",
     "issue_text_sizes",
     "issue_with_comments",
+    "issues_awaiting_maintainer",
     "issues_csv_export",
     "issues_to_fetch",
     "issues_without_comments",
@@ -86,8 +91,9 @@ NAMES = (
 
 
 def load(name: str) -> str:
-    """Text of the reference SQL file ``<name>.sql``."""
-    return resources.files("trackweave.operators").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """Text of the reference SQL file ``<name>.sql``; ``{{other}}`` in it stands for the text of another one."""
+    text = resources.files("trackweave.operators").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"\n{load(other[1])}\n", text)
 
 
 # Jobs whose result equals another job's over the whole input.

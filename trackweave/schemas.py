@@ -69,6 +69,8 @@ TABLE_DDL = {
     "user_docs": "doc_id bigint, login string, file_name string, fetched_at timestamp, status int, body string",
     "listing_pages": ("doc_id bigint, crawl_id bigint, repo_id bigint, page int, fetched_at timestamp, "
                       "status int, body string"),
+    "issue_refetches": "doc_id bigint, repo_id bigint, file_name string, fetched_at timestamp, status int, body string",
+    "recorded_responses": "response_id bigint, url string, recorded_at timestamp, status int, body string",
     "repositories": ("repo_id bigint, owner string, name string, full_name string, api_url string, "
                      "default_branch string, archived boolean, created_at timestamp"),
     "gazetteer": "place string, lat double, lon double, region string",

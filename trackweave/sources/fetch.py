@@ -52,6 +52,37 @@ def fetch_by_key(keys: DataFrame, fetcher_factory: Callable[[], Fetcher], concur
     return todo.mapInPandas(run, LANDED_SCHEMA)
 
 
+# Answers requests, given as distinct values of ``url``, with url, fetched_at, status and body.
+Tracker = Callable[[DataFrame], DataFrame]
+
+
+def live_tracker(fetcher_factory: Callable[[], Fetcher], concurrency: int = 8) -> Tracker:
+    """A tracker asked through the caller's fetcher, with at most ``concurrency`` requests in flight."""
+
+    def answer(urls: DataFrame) -> DataFrame:
+        keys = urls.select(F.col("url").alias("key"), "url", F.lit(None).cast("string").alias("file_name"))
+        return fetch_by_key(keys, fetcher_factory, concurrency).select("url", "fetched_at", "status", "body")
+
+    return answer
+
+
+def recorded_tracker(responses: DataFrame) -> Tracker:
+    """A tracker that repeats recorded answers: the latest one for exactly the URL asked, if there is one.
+
+    ``responses`` has response_id, url, recorded_at, status and body.
+    """
+    def answer(urls: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(F.col("recorded_at").alias("fetched_at"), "status", "body"), F.struct("recorded_at", "response_id"))
+        return urls.join(responses, "url").groupBy("url").agg(latest.alias("r")).select("url", "r.*")
+
+    return answer
+
+
+def ask(tracker: Tracker, requests: DataFrame) -> DataFrame:
+    """``requests`` with the answer to each row's ``url``; equal URLs are asked once, and no answer gives nulls."""
+    return requests.join(tracker(requests.select("url").distinct()), "url", "left")
+
+
 def user_keys(users_to_fetch: DataFrame) -> DataFrame:
     """Fetch keys of the user profiles to fetch."""
     return users_to_fetch.select(F.col("user_login").alias("key"), F.col("profile_url").alias("url"), "file_name")

@@ -62,3 +62,11 @@ def issue_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def search_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_requests")
+
+
+def recorded_responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "recorded_responses")
+
+
+def issue_refetches(spark: SparkSession, root: str) -> DataFrame:
+    return read_docs(spark, root, "issue_refetches", schemas.ISSUE_DOCS_COLUMNS)

@@ -1,5 +1,8 @@
 """Parquet tables written by the jobs: stage outputs and append-only version logs.
 
+A *published* table is replaced as a whole: its versions lie in folders of their own, and a small
+list of them, to which a finished version is added by one file, tells readers which is current.
+
 A stage table is written once into a folder of its run.  A *log* table keeps
 versions side by side as ``v=<n>`` partitions; a version is written by exactly one
 batch or run, so a retried batch rewrites only its own version, and readers see
@@ -9,9 +12,11 @@ the largest version.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,3 +76,48 @@ def write_keyed_snapshot(old: DataFrame | None, new: DataFrame, keys: list[str],
     merged = new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
     merged.write.mode("errorifexists").json(path)
     return new.sparkSession.read.schema(merged.schema).json(path)
+
+
+PUBLISHED_SCHEMA = "version bigint, folder string"
+
+
+def published_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``version, folder`` of every version of a published table, none if there is none yet."""
+    try:
+        return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{table_dir}/versions")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], PUBLISHED_SCHEMA)
+        raise
+
+
+def read_published(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame | None:
+    """The current version of a published table, or an earlier one; None where there is no such version."""
+    versions = published_versions(spark, table_dir)
+    found = (versions if version is None else versions.where(F.col("version") == version)).orderBy(F.desc("version"), "folder").first()
+    return spark.read.parquet(f"{table_dir}/{found.folder}") if found else None
+
+
+def stage_version(df: DataFrame, table_dir: str) -> str:
+    """Write the next version's rows to a folder of their own, which no reader looks at yet."""
+    folder = f"data/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{table_dir}/{folder}")
+    return folder
+
+
+def switch_version(spark: SparkSession, table_dir: str, folder: str) -> int:
+    """Make a staged version the current one and return its number.
+
+    Readers find the version before until the new entry is there, and the new one from then on.
+    Earlier versions stay, for readers that still use them.  One job at a time may publish a table.
+    """
+    number = (published_versions(spark, table_dir).agg(F.max("version")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, folder)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_dir}/versions")
+    return number
+
+
+def publish(df: DataFrame, table_dir: str) -> DataFrame:
+    """Replace a published table by the rows of ``df`` and return them read back."""
+    folder = stage_version(df, table_dir)
+    switch_version(df.sparkSession, table_dir, folder)
+    return df.sparkSession.read.parquet(f"{table_dir}/{folder}")
