@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from trackweave.llm import near_duplicates, secrets
 from trackweave.llm.common import ASCII_SPACE, prepare_workers
@@ -15,9 +16,11 @@ from trackweave.llm.exact_duplicates import duplicate_groups
 
 
 def test_some_table_overlooks_any_three_bits():
-    for tables in (near_duplicates.TABLES, near_duplicates.INNER_TABLES):
-        masks = [mask % 2 ** 64 for mask in tables]
-        for bits in itertools.combinations(range(64), 3):
+    tables = [(0, near_duplicates.TABLES), *zip(near_duplicates.TABLES, near_duplicates.INNER_TABLES)]
+    for outer, inner in tables:
+        masks = [mask % 2 ** 64 for mask in inner]
+        assert not any(mask & outer for mask in masks)
+        for bits in itertools.combinations([bit for bit in range(64) if not outer >> bit & 1], 3):
             assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
 
 
@@ -98,8 +101,9 @@ def plain_spans(text):
 
 def test_secrets_equal_plain_search_and_are_masked(spark):
     rows = [(i, text, len(text or ""), "x") for i, text in enumerate(MADE)] + [(0, "passwd:abcdefg", 14, "x"), (None, "token=1234567", 13, "x")]
-    frame = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, kinds string")
+    frame = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, kinds string").withColumn("_id", F.lit(1)).withColumn("_kinds", F.lit("k")).withColumn("row", F.lit(2))
     found = secrets.find_secrets(frame)
+    assert found.columns == [*frame.columns, "secret_spans"]
     collected = found.collect()
     assert len(collected) == len(rows)
     for row in collected:
@@ -109,6 +113,16 @@ def test_secrets_equal_plain_search_and_are_masked(spark):
     assert secrets.find_secrets(frame.where("false")).count() == 0
 
 
+def test_private_keys_and_tokens_are_masked_whole(spark):
+    """All keys and tokens here are made up for the test."""
+    key = "-----BEGIN RSA PRIVATE KEY-----\nMIIfake+key/line\nsecond==\n-----END RSA PRIVATE KEY-----"
+    texts = {f"a {key} b\n{key}": "a [secret] b\n[secret]", "x -----BEGIN PRIVATE KEY-----\nMIIcut off": "x [secret]",
+             f"gh {'ghp_' + 'aB3' * 12}, ghp_short": "gh [secret], ghp_short", f"jwt eyJ{'h' * 9}.eyJ{'p' * 9}.{'s' * 9}!": "jwt [secret]!"}
+    frame = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    masked = secrets.mask_secrets(secrets.find_secrets(frame)).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == list(texts.values())
+
+
 def test_trigram_sets_hold_in_every_match():
     assert secrets.trigram_sets("[0-9a-f]{24,}") == []
     assert secrets.trigram_sets("ab(cd|x?)ef") == [frozenset({"abc", "bcd", "cde", "def"}), frozenset({"abe", "bef"}), frozenset({"abx", "bxe", "xef"})]

@@ -210,6 +210,7 @@ def learn(documents: DataFrame, labels: DataFrame, most_labelled: int = 8000) ->
     """
     prepare_workers(documents.sparkSession)
     ensure_checkpoint_dir(documents.sparkSession)
+    documents = documents.select("doc_id", "text", "source", "lang", "n_chars")
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
     judged = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
     picked = judged.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).checkpoint()

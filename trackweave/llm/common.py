@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackweave.session import ship_package
+from trackweave.session import new_run_dir, ship_package
 
 #: Documents sent to a Python worker at once.  Texts may be long, so fewer than Spark's default.
 ROWS_PER_BATCH = 1000
@@ -31,6 +31,25 @@ def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join ``rows`` to the one row that ``groups`` has for each value of ``key``, ``size`` being its number of rows.
+
+    A key with over a thousandth of all rows would be one task's burden.  There are fewer than a
+    thousand of them, so these groups go to the rows instead.
+    """
+    large = F.col(size) > rows.count() / 1000
+    few = groups.where(large)
+    rest = rows.join(F.broadcast(few.select(key)), key, "left_anti").join(groups.where(~large), key)
+    return rest.unionByName(rows.join(F.broadcast(few), key))
+
+
+def number_rows(documents: DataFrame) -> DataFrame:
+    """``row, doc``: every row with a number of its own, written to the shared work folder so that it stays the same."""
+    folder = new_run_dir(documents.sparkSession, "numbered")
+    documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    return documents.sparkSession.read.parquet(folder)
+
+
 def tokenizer_json(name: str, folder: str | None = None) -> str:
     """A tokenizer file's content, read once where the job starts and sent to the workers.
 

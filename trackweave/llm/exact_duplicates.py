@@ -3,7 +3,7 @@
 Texts are equal when they are identical after all ASCII white space is deleted.  Documents are
 grouped by the length of that text, then by a hash of its beginning, and only those that still
 share a group have their whole text hashed.  Each step counts groups before anything is joined,
-so a group that holds a third of all rows is one row per task by then.
+and the few very large groups are sent to their rows, not the rows to them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackweave.llm.common import ASCII_SPACE, whole_text
+from trackweave.llm.common import ASCII_SPACE, join_groups, whole_text
 from trackweave.session import ensure_checkpoint_dir
 
 #: Characters of the normalised text that the second step looks at.
@@ -47,4 +47,4 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
               .checkpoint())
     first = F.max_by("doc_id", F.struct("chars", -F.col("doc_id")))
     groups = hashed.groupBy("digest").agg(first.alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
-    return hashed.join(groups, "digest").select("doc_id", "keep_id", "group_size").distinct()
+    return join_groups(hashed, groups, "digest", "group_size").select("doc_id", "keep_id", "group_size").distinct()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackweave.llm.common import prepare_workers, whole_text
+from trackweave.llm.common import join_groups, prepare_workers, whole_text
 from trackweave.llm.components import connected_components
 from trackweave.session import ensure_checkpoint_dir
 
@@ -74,13 +74,13 @@ def covering_masks(vectors: list[int]) -> list[int]:
 
 
 TABLES = covering_masks([bit % 16 for bit in range(64)])
-#: For entries with many fingerprints: the same with the bits dealt out in another way.
-INNER_TABLES = covering_masks([bit * 37 % 64 // 4 for bit in range(64)])
+#: For entries of each table with many fingerprints: masks over the 32 bits that the table doesn't look at.
+INNER_TABLES = [covering_masks([0 if table >> bit & 1 else 1 + (~table & (1 << bit) - 1).bit_count() % 15 for bit in range(64)]) for table in TABLES]
 
 
-def look_up(rows: DataFrame, name: str, masks: list[int]) -> DataFrame:
+def look_up(rows: DataFrame, name: str, masks: list[Column]) -> DataFrame:
     """``rows`` once per table, with the entry that their fingerprint has there."""
-    entries = F.array(*(F.struct(F.lit(table).alias("table"), F.col("print").bitwiseAND(F.lit(mask)).alias("bits"))
+    entries = F.array(*(F.struct(F.lit(table).alias("table"), F.col("print").bitwiseAND(mask).alias("bits"))
                         for table, mask in enumerate(masks)))
     return rows.withColumn(name, F.explode(entries))
 
@@ -103,14 +103,15 @@ def links(prints: DataFrame, most_bits: int = 3, crowd: int = CROWD) -> DataFram
     """Pairs ``a, b`` that connect all distinct fingerprints ``print`` within ``most_bits`` bits.
 
     Each entry gives at most one pair per fingerprint, not all its pairs.  Entries with more than
-    ``crowd`` fingerprints are looked up in a second set of tables, which look at about half of the other bits.
+    ``crowd`` fingerprints are looked up in a second set of tables, which look at half of the other bits.
     """
     if not 0 <= most_bits <= 3:
         raise ValueError("15 tables cover differences of at most three bits")
-    entries = look_up(prints, "entry", TABLES)
+    entries = look_up(prints, "entry", list(map(F.lit, TABLES)))
     sizes = entries.groupBy("entry").count().where("count > 1")
     shared = entries.join(sizes, "entry").withColumn("inner", F.lit(None).cast("struct<table:int,bits:bigint>"))
-    crowded = look_up(shared.where(F.col("count") > crowd).drop("inner"), "inner", INNER_TABLES)
+    inner = [F.array(*map(F.lit, masks))[F.col("entry.table")] for masks in zip(*INNER_TABLES)]  # by the outer table
+    crowded = look_up(shared.where(F.col("count") > crowd).drop("inner"), "inner", inner)
     groups = (shared.where(F.col("count") <= crowd).unionByName(crowded)
               .groupBy("entry", "inner").agg(F.collect_list("print").alias("prints")).where("size(prints) > 1"))
 
@@ -132,14 +133,15 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 3, most
     Documents are linked when their fingerprints differ in at most ``most_bits`` bits, and belong
     together with all that links lead to; the smallest id names the component.  Copies share a
     fingerprint and are handled as one.  Texts without words have fingerprint 0 like any other.
+    Every row gives a row, repeated ones too; rows without an id never name a component, unless all are.
     """
     prepare_workers(documents.sparkSession)
     ensure_checkpoint_dir(documents.sparkSession)
     marked = documents.select("doc_id", fingerprint(whole_text(), words_per_shingle).alias("print")).checkpoint()
-    distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first"))
+    distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     linked = connected_components(links(distinct.select("print"), most_bits, crowd))
     placed = distinct.join(linked.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print"))
     least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = placed.join(least, "component").select("print", "component_id")
-    return marked.join(named, "print").select("doc_id", "print", "component_id")
+    named = placed.join(least, "component").select("print", "component_id", "n")
+    return join_groups(marked, named, "print", "n").select("doc_id", "print", "component_id")

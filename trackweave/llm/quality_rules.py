@@ -146,7 +146,7 @@ def learn(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> T
     picked = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
-    rows = (documents.select("doc_id", whole_text().alias("text")).join(picked, "doc_id")
+    rows = (documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(picked), "doc_id")
             .select(F.col("quality").cast("double").alias("quality"), statistics(F.col("text")).alias("s"))
             .select("quality", "s.*").toPandas())
     order = rows.sort_values(list(rows.columns), ignore_index=True)  # the sums then don't depend on the cluster

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackweave.llm.common import whole_text
+from trackweave.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -32,12 +33,15 @@ RULES = [
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    # Up to the line that ends the key, or to the end of the text without one.
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----[\s\S]*?(?:-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----|(?![\s\S]))"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 ]
 #: Ways through an expression that are followed apart; beyond this a part counts as unknown text.
 MOST_WAYS = 64
+#: Up to so many documents that may hold an indexed secret, the list of them goes to every task.
+MOST_BROADCAST = 500_000
 
 Ways = list[tuple[frozenset[str], str]]  # trigrams so far, and known text up to here
 
@@ -129,18 +133,24 @@ def find_secrets(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     row, and an existing column ``secret_spans`` is replaced.  Rows without an id are searched
     with all rules.
     """
-    documents = documents.drop("secret_spans", "_kinds")
+    ensure_checkpoint_dir(documents.sparkSession)
+    rows = documents.drop("secret_spans").select(F.struct("*").alias("row"))
     found = candidates(documents.select("doc_id", "text"), rules)
-    named = documents.withColumn("_kinds", F.lit(None).cast("array<string>")) if found is None else documents.join(
-        found.select(F.col("doc_id").alias("_id"), F.col("kinds").alias("_kinds")), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    if found is None:
+        rows = rows.withColumn("kinds", F.lit(None).cast("array<string>"))
+    else:
+        found = found.checkpoint()
+        if found.count() <= MOST_BROADCAST:  # then the texts stay where they are
+            found = F.broadcast(found)
+        rows = rows.join(found, F.col("row.doc_id") == F.col("doc_id"), "left")
     each = []
     for order, rule in enumerate(rules):
-        spans = matches(whole_text(), rule, order)
+        spans = matches(whole_text("row.text"), rule, order)
         if trigram_sets(rule.pattern):
             none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-            spans = F.when(F.col("doc_id").isNull() | F.array_contains("_kinds", rule.kind), spans).otherwise(none)
+            spans = F.when(F.col("row.doc_id").isNull() | F.array_contains("kinds", rule.kind), spans).otherwise(none)
         each.append(spans)
-    return named.withColumn("secret_spans", F.array_sort(F.concat(*each))).drop("_kinds")
+    return rows.select("row.*", F.array_sort(F.concat(*each)).alias("secret_spans"))
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
