@@ -38,7 +38,7 @@ LEAST_PIECE = 8
 #: Sequence ids of a task start at its number times this.
 IDS_PER_TASK = 1 << 33
 
-WORDS, CHUNKS = 500_000, 250_000
+WORDS, CHUNKS = 300_000, 50_000
 #: Characters whose lower case and normal form are simple, and how this kind of tokenizer splits them.
 LATIN_ONLY = re.compile("[\n -~¡-ÿ]*")
 LATIN_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN_LETTERS}]+|[{LATIN_NUMBERS}]|[^ \n{LATIN_LETTERS}{LATIN_NUMBERS}]+")
@@ -68,14 +68,20 @@ class WordIds:
         tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
         return np.array([token.id for token in tokens], "<u4").tobytes()
 
+    def _plain(self, text: str) -> bytes | None:
+        """Ids of plain Latin text, which is lower-cased and split here; None for any other."""
+        if LATIN_ONLY.fullmatch(text) and "<|" not in text:
+            return b"".join(map(self.of_word.__getitem__, LATIN_PIECES.findall(text.lower())))
+        return None
+
     def _chunk(self, chunk: str) -> bytes:
-        """Plain Latin text is lower-cased and split here; all else goes through the whole library."""
-        if LATIN_ONLY.fullmatch(chunk) and "<|" not in chunk:
-            return b"".join(map(self.of_word.__getitem__, LATIN_PIECES.findall(chunk.lower())))
-        return self._encode(chunk)
+        ids = self._plain(chunk)
+        return self._encode(chunk) if ids is None else ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.of_chunk.__getitem__, text.split(" ")))
+        """Only words with other characters go through the whole library."""
+        ids = self._plain(text)
+        return b"".join(map(self.of_chunk.__getitem__, text.split(" "))) if ids is None else ids
 
 
 @lru_cache(maxsize=2)
