@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from trackweave.functions import json as J
 from trackweave.functions import keys as K
 from trackweave.functions import text as T
 
@@ -71,3 +72,10 @@ def test_text_measures_count_code_points_and_bytes(spark):
     got = [(r[0], r[1]) for r in df.select(T.code_points("x"), T.utf8_bytes("x")).collect()]
     assert got == [(4, 4), (2, 6), (0, 0), (None, None)]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_only_whole_json_texts_parse(spark):
+    whole = ['{"a":1}', " [1,2]\n", "null", '"x"']
+    broken = ['{"number":1}] junk', "[] ] x", "1 2", '{"a":1},{"b":2}', '{"a":1} x', '{"a":1}]', "1],1]", "", " ", "[", None]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(whole + broken)], "i int, body string")
+    assert [r.ok for r in rows.select("i", J.parse("body").isNotNull().alias("ok")).orderBy("i").collect()] == [True] * len(whole) + [False] * len(broken)

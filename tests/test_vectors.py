@@ -1,6 +1,7 @@
 """Vector collection operators; search checked against a numpy brute force."""
 
 import datetime as dt
+import json
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from trackweave import jobs, schemas
 from trackweave.operators import vectors as V
 from trackweave.sources import landing as src
 
@@ -125,3 +127,17 @@ def test_vector_sizes(spark):
     ents, _ = invented(spark)
     got = {r.dim: r.vectors for r in V.text_and_vector_size(ents).collect()}
     assert got == {4: 6, 3: 1, None: 1}
+
+
+def test_text_search_finds_issues_outside_the_collection(spark, tmp_dir):
+    """Issues, subjects and requests are made up for the test."""
+    body = lambda n, text: json.dumps({"number": n, "id": 9000 + n, "body": text})
+    texts = {1: "the scheduler loses workers", 2: "parquet files with odd footers", 3: "colours of the dashboard", 4: None}
+    docs = [(n, 1, f"issue_detail_0000{n}.json", dt.datetime(2026, 8, 1), 200, body(n, text)) for n, text in texts.items()]
+    spark.createDataFrame(docs, schemas.TABLE_DDL["issue_docs"]).write.parquet(f"{tmp_dir}/issue_docs.parquet")
+    spark.createDataFrame([(9003, 1, 3, "plots", [1.0], dt.datetime(2026, 8, 2))], schemas.TABLE_DDL["issue_vectors"]).write.parquet(f"{tmp_dir}/issue_vectors.parquet")
+    asked = [(1, "odd parquet footers", None, 1), (2, "dashboard colours", "plots", 2), (3, "parquet", "plots", 0)]
+    spark.createDataFrame([(i, dt.datetime(2026, 8, 3), text, subject, k, None) for i, text, subject, k in asked],
+                          schemas.TABLE_DDL["search_requests"]).write.parquet(f"{tmp_dir}/search_requests.parquet")
+    found = {(r.query_id, r.rank): (r.id, r.subject) for r in jobs.semantic_issue_search(spark, tmp_dir).collect()}
+    assert found == {(1, 1): (9002, None), (2, 1): (9003, "plots")}

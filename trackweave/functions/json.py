@@ -6,15 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Put after a text within brackets, to see whether the text before was read to its end.
+END = "<end of text>"
+
+
 def parse(body: Column | str) -> Column:
     """Parse JSON text into a VARIANT; null when the text is not one valid JSON value.
 
-    Spark's parser stops after the first value.  Within brackets, text that follows the value
-    makes the whole invalid or gives a second element.
+    Spark's parser stops after the first value.  As the first of two elements in brackets, the
+    text is whole only if the second one is found right after it.
     """
     text = F.col(body) if isinstance(body, str) else body
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    whole = (F.try_variant_get(marked, "$[1]", "string") == END) & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def get(v: Column, path: str, ddl: str) -> Column:

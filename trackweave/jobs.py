@@ -648,10 +648,14 @@ def issue_vector_index(spark: SparkSession, root: str, collection_dir: str | Non
 def semantic_issue_search(spark: SparkSession, root: str, encoder_factory=M.HashingEncoder) -> DataFrame:
     """Search issues by text: one encoder turns issues and requests into vectors.
 
-    The collection's issues are searched, with the request's subject filter applied first.
+    All issues with a text are searched, with the request's subject filter applied first.  Subjects come
+    from the collection; an issue that isn't in it has none.
     """
-    texts = _issues(spark, root).select("repo_id", "number", "issue_text")
-    listed = src.issue_vectors(spark, root).drop("vector").join(texts, ["repo_id", "number"])
+    v = F.col("v")
+    texts = E.non_pull_requests(_issue_snapshot(spark, root)).select(
+        "repo_id", "number", J.get(v, "$.id", "bigint").alias("id"), J.get(v, "$.body", "string").alias("issue_text"))
+    known = src.issue_vectors(spark, root).groupBy("repo_id", "number").agg(F.max_by(F.struct("subject", "inserted_at"), "inserted_at").alias("e"))
+    listed = texts.where("id is not null and issue_text is not null").join(known, ["repo_id", "number"], "left").select("*", "e.*").drop("e")
     entities = M.encode(listed, "issue_text", encoder_factory).drop("issue_text")
     requests = src.search_requests(spark, root).drop("vector")
     encoded = M.encode(requests, "query_text", encoder_factory, queries=True)

@@ -17,8 +17,8 @@ def _sum0(c: str) -> F.Column:
 
 
 def issues_without_comments(issues: DataFrame, comments: DataFrame) -> DataFrame:
-    """Issues with no comment of the same (repo_id, number)."""
-    keys = comments.select("repo_id", "number").where(F.col("number").isNotNull())
+    """Issues with no comment of the same (repo_id, number); a long thread counts as one key."""
+    keys = comments.select("repo_id", "number").where(F.col("number").isNotNull()).distinct()
     return issues.join(keys, ["repo_id", "number"], "left_anti").select("repo_id", "number", "n_comments")
 
 
@@ -210,13 +210,14 @@ def first_response_times(issues: DataFrame, comments: DataFrame) -> DataFrame:
     has none keeps nulls, so unanswered issues are listed too.
     """
     authors = issues.select("repo_id", "number", "issue_user_login", "issue_created_at")
+    reply = F.struct("comment_created_at", "comment_id", "comment_user_login")
+    # One row per issue and commenter meets the issue, however long the thread.
     replies = (comments.where(F.col("comment_user_login").isNotNull() & not_bot("comment_user_login"))
-               .select("repo_id", "number", "comment_id", "comment_user_login", "comment_created_at")
+               .where(F.col("comment_created_at").isNotNull())
+               .groupBy("repo_id", "number", "comment_user_login").agg(F.min(reply).alias("reply"))
                .join(authors.select("repo_id", "number", "issue_user_login"), ["repo_id", "number"])
-               .where(~F.col("comment_user_login").eqNullSafe(F.col("issue_user_login")))
-               .where(F.col("comment_created_at").isNotNull()))
-    first = replies.groupBy("repo_id", "number").agg(
-        F.min(F.struct("comment_created_at", "comment_id", "comment_user_login")).alias("f"))
+               .where(~F.col("comment_user_login").eqNullSafe(F.col("issue_user_login"))))
+    first = replies.groupBy("repo_id", "number").agg(F.min("reply").alias("f"))
     out = authors.join(first, ["repo_id", "number"], "left")
     hours = (F.unix_micros(F.col("f.comment_created_at")) - F.unix_micros(F.col("issue_created_at"))) / F.lit(3.6e9)
     return out.select("repo_id", "number", "issue_created_at",

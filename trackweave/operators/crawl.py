@@ -1,14 +1,14 @@
 """Listing crawls, and the work lists derived from them and from landed docs.
 
 A crawl reads a repository's listing pages 1, 2, 3, ... and stops before the first
-page that is missing, failed or empty.  The stopping page is found per crawl with a
-window over page numbers only (no bodies), then the pages read are joined back and
+page that is missing, failed or empty.  The stopping page is found per crawl from page
+numbers only (no bodies), then the pages read are joined back and
 their items exploded.  Thread pagination uses the same gap logic on page sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackweave import schemas
@@ -46,16 +46,15 @@ def listing_page_states(listing_pages: DataFrame, with_items: bool = False) -> D
 def _stop_points(pages: DataFrame, key: str, stop_here: F.Column) -> DataFrame:
     """Per ``key``: first absent page number and first page where reading must stop.
 
-    ``pages`` holds one row per (key, page); ``stop_here`` marks pages that end the read.
+    ``pages`` holds one row per (key, page); ``stop_here`` marks pages that end the read.  Each page
+    looks for the next one by a join, so the pages of a long thread are never sorted in one task.
     """
-    p = pages.where(F.col("page") >= 1)
-    w = Window.partitionBy(key).orderBy("page")
-    p = p.withColumn("_rn", F.row_number().over(w))
-    return p.groupBy(key).agg(
-        F.min(F.when(F.col("page") != F.col("_rn"), F.col("_rn"))).alias("_gap"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.when(stop_here, F.col("page"))).alias("_stop"),
-    ).select(key, F.coalesce("_gap", F.col("_n") + 1).alias("first_absent"), F.col("_stop").alias("first_stop"))
+    p = pages.where(F.col("page") >= 1).select(key, "page", stop_here.alias("_stops"))
+    followed = p.select(key, (F.col("page") - 1).alias("page"), F.lit(True).alias("_next"))
+    return p.join(followed, [key, "page"], "left").groupBy(key).agg(
+        F.min("page").alias("_first"), F.min(F.when(F.col("_next").isNull(), F.col("page") + 1)).alias("_gap"),
+        F.min(F.when(F.col("_stops"), F.col("page"))).alias("first_stop"),
+    ).select(key, F.when(F.col("_first") == 1, F.col("_gap")).otherwise(F.lit(1)).alias("first_absent"), "first_stop")
 
 
 def crawl_resume_points(listing_pages: DataFrame) -> DataFrame:
