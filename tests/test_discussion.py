@@ -27,7 +27,7 @@ def test_influence_equals_the_solution_of_its_equations(spark):
     people = [f"p{i}" for i in range(60)]
     pairs = [pair for pair in zip(pick.choices(people[:40], k=500), pick.choices(people[20:], cum_weights=range(1, 41), k=500)) if pair[0] != pair[1]]
     pairs += [("p58", "p59"), ("p59", "p58")] * 30
-    found = D.contributor_influence(spark.createDataFrame(pairs, "author string, answerer string")).collect()
+    found = D.contributor_influence(spark.createDataFrame([(*pair, 1) for pair in pairs], "author string, answerer string, n long")).collect()
     want = solved(pairs)
     assert {r.user_login for r in found} == set(want)
     assert all(abs(r.score / want[r.user_login] - 1) < 1e-3 for r in found) and abs(sum(r.score for r in found) - 1) < 1e-9
@@ -37,7 +37,7 @@ def test_influence_equals_the_solution_of_its_equations(spark):
 
 
 def test_without_answers_nobody_has_influence(spark):
-    assert D.contributor_influence(spark.createDataFrame([], "author string, answerer string")).count() == 0
+    assert D.contributor_influence(spark.createDataFrame([], "author string, answerer string, n long")).count() == 0
 
 
 def test_participants_add_up_to_the_issue_summary(spark):

@@ -549,7 +549,7 @@ def issue_label_history(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_participants(spark: SparkSession, root: str) -> DataFrame:
     """Per issue and commenter: comments, reactions received and time span."""
-    return D.issue_participants(_wide(spark, root))
+    return W.issue_participants(*_entities(spark, root))
 
 
 def issues_awaiting_maintainer(spark: SparkSession, root: str) -> DataFrame:
@@ -559,7 +559,8 @@ def issues_awaiting_maintainer(spark: SparkSession, root: str) -> DataFrame:
 
 def contributor_influence(spark: SparkSession, root: str) -> DataFrame:
     """Score participants by whose issues they answer; answers on one's own issues don't count."""
-    pairs = _wide(spark, root).select(F.col("issue_user_login").alias("author"), F.col("comment_user_login").alias("answerer"))
+    people = W.issue_participants(*_entities(spark, root), "issue_user_login")
+    pairs = people.select(F.col("issue_user_login").alias("author"), F.col("user_login").alias("answerer"), F.col("comments").alias("n"))
     return D.contributor_influence(pairs.where("author <> answerer"))
 
 

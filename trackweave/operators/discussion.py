@@ -1,4 +1,4 @@
-"""Who takes part in the discussion of issues, who waits for an answer, and whose answers count.
+"""Who waits for an answer in the discussion of issues, and whose answers count.
 
 One thread may hold a large share of all comments, so posts are reduced to summaries that can be
 merged (per issue and hour, or per issue and person) before an issue's rows meet in one task.
@@ -20,14 +20,6 @@ ISSUE_KEYS = ["repo_id", "number"]
 MAINTAINERS = ("OWNER", "MEMBER", "COLLABORATOR")
 
 
-def issue_participants(wide: DataFrame) -> DataFrame:
-    """One row per issue and commenter of the wide table: comments, reactions received and time span."""
-    return wide.groupBy(*ISSUE_KEYS, F.col("comment_user_login").alias("user_login")).agg(
-        F.max("comment_user_login_name_company").alias("name_company"), F.count(F.lit(1)).alias("comments"),
-        F.coalesce(F.sum("comment_reactions_total_count"), F.lit(0)).alias("reactions"),
-        F.min("comment_created_at").alias("first_comment_at"), F.max("comment_created_at").alias("last_comment_at"))
-
-
 def comment_posts(page_snapshot: DataFrame) -> DataFrame:
     """Per comment its issue, author, creation time and whether a maintainer wrote it, without its text."""
     post = F.struct("repo_id", number_from_html_url("o.html_url").alias("number"), F.col("o.user.login").alias("login"),
@@ -73,7 +65,7 @@ def awaiting_maintainer(snapshot: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def contributor_influence(answers: DataFrame, damping: float = 0.85, error: float = 1e-4, passes: int = 6) -> DataFrame:
-    """Score people by whose issues they answer, from rows of ``answers(author, answerer)``.
+    """Score people by whose issues they answer, from rows of ``answers(author, answerer, n)``, n being a number of answers.
 
     A person passes ``damping`` of the own score on to those who answered, in proportion to their
     answers; what nobody receives is spread evenly.  Up to a factor the scores therefore solve
@@ -82,7 +74,7 @@ def contributor_influence(answers: DataFrame, damping: float = 0.85, error: floa
     rises by more than ``error`` over ``passes`` passes, each is right within that share of itself.
     """
     ensure_checkpoint_dir(answers.sparkSession)
-    links = answers.groupBy("author", "answerer").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    links = answers.groupBy("author", "answerer").agg(F.sum("n").alias("n")).checkpoint()
     asked = links.groupBy("author").agg(F.sum("n").alias("all"))
     shares = links.join(asked, "author").select("author", "answerer", (damping * F.col("n") / F.col("all")).alias("share")).checkpoint()
     scores = links.select("answerer").distinct().select("answerer", F.lit(1.0).alias("score"))

@@ -124,6 +124,19 @@ def comment_counts(issues: DataFrame, comments: DataFrame, users: DataFrame) ->
     return counts.join(_known_issues(issues, users), ISSUE_KEYS)
 
 
+def issue_participants(issues: DataFrame, comments: DataFrame, users: DataFrame, *issue_columns: str) -> DataFrame:
+    """One row per issue and commenter of the wide table: comments, reactions received and time span.
+
+    With ``issue_columns`` of the issue.  Comments are summed up before issues are joined, so a long
+    thread is one row per commenter by then.
+    """
+    people = _commented(comments, users).groupBy(*ISSUE_KEYS, F.col("comment_user_login").alias("user_login")).agg(
+        F.max("comment_user_login_name_company").alias("name_company"), F.count(F.lit(1)).alias("comments"),
+        F.coalesce(F.sum("comment_reactions_total_count"), F.lit(0)).alias("reactions"),
+        F.min("comment_created_at").alias("first_comment_at"), F.max("comment_created_at").alias("last_comment_at"))
+    return people.join(_known_issues(issues, users, *issue_columns), ISSUE_KEYS)
+
+
 def issue_stats(issues: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
     """Counters of the issues that have a comment in the wide table."""
     commented = _commented(comments, users).select(*ISSUE_KEYS).distinct()
