@@ -5,8 +5,8 @@ the same columns; the last one returns packed pieces.  ``run`` writes every stag
 the shared work folder and reads them again, so a lost executor never costs more than a stage.
 
 No stage fails on nulls, repeated rows or an empty table.  A null text counts as empty; the quality
-rules drop it.  Rows are told apart by their place in the table, not by their id, so of repeated
-rows, and of copies without an id, one stays as well.  Extra columns are kept up to the packing.
+rules drop it.  Where ids are missing or repeated, rows are told apart by their place in the table,
+so of repeated rows, and of copies without an id, one stays as well.  Extra columns are kept up to the packing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackweave.llm import exact_duplicates, near_duplicates, packing, quality_rules, secrets
-from trackweave.llm.common import documents, number_rows, tokenizer_json
+from trackweave.llm.common import documents, keyed_rows, tokenizer_json
 from trackweave.llm.jobs import END_ID, WORD_TOKENIZER
 from trackweave.session import new_run_dir
 
@@ -27,21 +27,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of exact copies: the one with the most characters, then the first."""
-    rows = number_rows(docs)
+    """One document of each group of exact copies: the one with the most characters, then the smallest id."""
+    rows = keyed_rows(docs)
     groups = exact_duplicates.duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     return without(rows, groups.where("doc_id <> keep_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the first."""
-    rows = number_rows(docs)
+    """One document of each group of near-duplicates: the one with the smallest id."""
+    rows = keyed_rows(docs)
     groups = near_duplicates.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     return without(rows, groups.where("doc_id <> component_id"))
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of numbered rows but for those whose number is in ``dropped(doc_id)``."""
+    """The documents of keyed rows but for those whose key is in ``dropped(doc_id)``."""
     return rows.join(dropped.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 

@@ -43,8 +43,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rest.unionByName(rows.join(F.broadcast(few), key))
 
 
-def number_rows(documents: DataFrame) -> DataFrame:
-    """``row, doc``: every row with a number of its own, written to the shared work folder so that it stays the same."""
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """``row, doc``: every row with a key of its own.
+
+    That is its ``doc_id`` where every row has one and none is repeated.  Otherwise the rows are numbered,
+    and written to the shared work folder so that the numbers stay the same.
+    """
+    rows, ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return documents.select(F.col("doc_id").alias("row"), F.struct("*").alias("doc"))
     folder = new_run_dir(documents.sparkSession, "numbered")
     documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
     return documents.sparkSession.read.parquet(folder)

@@ -38,7 +38,7 @@ LEAST_PIECE = 8
 #: Sequence ids of a task start at its number times this.
 IDS_PER_TASK = 1 << 33
 
-WORDS, CHUNKS = 300_000, 50_000
+WORDS, CHUNKS = 150_000, 50_000
 #: Characters whose lower case and normal form are simple, and how this kind of tokenizer splits them.
 LATIN_ONLY = re.compile("[\n -~¡-ÿ]*")
 LATIN_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN_LETTERS}]+|[{LATIN_NUMBERS}]|[^ \n{LATIN_LETTERS}{LATIN_NUMBERS}]+")
@@ -227,5 +227,6 @@ def pack(documents: DataFrame, window: int = 2048, block_tokens: int = BLOCK_TOK
                     held, tokens = [], 0
         if held:
             yield from pack_block()
+        pa.default_memory_pool().release_unused()
 
     return documents.select("doc_id", "ids").mapInArrow(pack_task, PACKED)
