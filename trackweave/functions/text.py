@@ -41,3 +41,13 @@ def utf8_bytes(text: Column | str) -> Column:
 def code_points(text: Column | str) -> Column:
     """Number of Unicode code points of a text."""
     return F.char_length(_col(text)).cast("bigint")
+
+
+def without_outer_space(text: Column | str) -> Column:
+    """A text without the Unicode white space around it."""
+    return F.regexp_replace(_col(text), r"^\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}+\z", "")
+
+
+def words(text: Column | str) -> Column:
+    """The longest runs of letters and numbers in the lower-cased text."""
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(r"[\p{L}\p{N}]+"), 0)

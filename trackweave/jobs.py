@@ -29,6 +29,7 @@ from trackweave.operators import discussion as D
 from trackweave.operators import enrich as M
 from trackweave.operators import entities as E
 from trackweave.operators import history as H
+from trackweave.operators import fields, merges, places, texts
 from trackweave.operators import landing as L
 from trackweave.operators import ordinals as O
 from trackweave.operators import vectors as V
@@ -545,6 +546,23 @@ def issue_label_history(spark: SparkSession, root: str) -> DataFrame:
     return H.issue_label_history(src.issue_docs(spark, root).unionByName(src.issue_refetches(spark, root)))
 
 
+def merge_issue_refetches(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge later crawls' answers into the stored issue snapshot and say what became of each issue.
+
+    Both snapshots are written under ``out_dir`` (a new work folder by default), the stored one first.
+    """
+    path = out_dir or new_run_dir(spark, "issue_documents")
+    stored = tables.write_keyed_snapshot(None, L.land_issue_docs(src.issue_docs(spark, root)), merges.KEYS, f"{path}/stored")
+    return merges.merge_refetches(stored, L.land_issue_docs(src.issue_refetches(spark, root)), f"{path}/merged")
+
+
+def stable_entity_ids(spark: SparkSession, root: str, cut: str = "2026-10-01T00:00:00Z", key_dir: str | None = None) -> DataFrame:
+    """Number the issues known before ``cut``, then those that all docs add; nobody's id changes."""
+    path, docs = key_dir or new_run_dir(spark, "entity_ids"), src.issue_docs(spark, root)
+    merges.stable_entity_ids(L.issue_keys(docs.where(F.col("fetched_at") < F.lit(cut).cast("timestamp"))), path)
+    return merges.stable_entity_ids(L.issue_keys(docs), path)
+
+
 # ---- discussions ---------------------------------------------------------------
 
 def issue_participants(spark: SparkSession, root: str) -> DataFrame:
@@ -564,6 +582,23 @@ def contributor_influence(spark: SparkSession, root: str) -> DataFrame:
     return D.contributor_influence(pairs.where("author <> answerer"))
 
 
+def strip_issue_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Issue texts without the lines of their repository's issue templates."""
+    docs = src.issue_docs(spark, root).unionByName(src.templated_issue_docs(spark, root))
+    return texts.strip_template_lines(E.parse_issues(L.issue_snapshot(docs, content="v")), src.issue_templates(spark, root))
+
+
+def geocode_free_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct profile location with the place named anywhere in it."""
+    return places.geocode_free_text(L.profile_locations(src.user_docs(spark, root)), src.place_names(spark, root))
+
+
+def discovered_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field found in the landed responses, with its types, counts and first and last fetch."""
+    return fields.discovered_fields({name: src.read_docs(spark, root, name, ["doc_id", "fetched_at", "body"])
+                                     for name in ("issue_docs", "comment_docs", "user_docs")})
+
+
 # ---- vectors and models --------------------------------------------------------
 
 

@@ -79,6 +79,26 @@ def land_issue_docs(issue_docs: DataFrame) -> DataFrame:
     return issue_snapshot(issue_docs).select("repo_id", "number", "doc_id", "fetched_at", "body")
 
 
+def issue_keys(issue_docs: DataFrame) -> DataFrame:
+    """``repo_id, number`` of the snapshot's issues, pull requests set aside, found without shuffling bodies."""
+    good = classify(issue_docs, ISSUE).where(F.col("reason").isNull())
+    keyed = good.select("repo_id", number_from_file_name("file_name").alias("number"), "doc_id", "fetched_at",
+                        J.has_key(F.col("v"), "pull_request").alias("is_pull_request")).where("number is not null")
+    return _latest(keyed, ["repo_id", "number"], ["is_pull_request"]).where("not is_pull_request").select("repo_id", "number")
+
+
+def profile_locations(user_docs: DataFrame) -> DataFrame:
+    """The location text of every profile in the snapshot, found without shuffling bodies."""
+    good = classify(user_docs, USER).where(F.col("reason").isNull())
+    return _latest(good.withColumn("location", J.get(F.col("v"), "$.location", "string")), ["login"], ["location"])
+
+
+def distinct_docs(docs: DataFrame) -> DataFrame:
+    """Each landed response once.  Only those that are repeated, found by their ids, are compared by content."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def comment_page_snapshot(comment_docs: DataFrame, parsed: bool = False) -> DataFrame:
     """Current thread-page snapshot: one good doc per (comments_url, page)."""
     good = classify(comment_docs, COMMENT).where(F.col("reason").isNull())

@@ -70,6 +70,9 @@ TABLE_DDL = {
     "listing_pages": ("doc_id bigint, crawl_id bigint, repo_id bigint, page int, fetched_at timestamp, "
                       "status int, body string"),
     "issue_refetches": "doc_id bigint, repo_id bigint, file_name string, fetched_at timestamp, status int, body string",
+    "templated_issue_docs": "doc_id bigint, repo_id bigint, file_name string, fetched_at timestamp, status int, body string",
+    "issue_templates": "template_id bigint, repo_id bigint, file_name string, changed_at timestamp, body string",
+    "place_names": "place_id bigint, name string, region string, lat double, lon double, population bigint",
     "recorded_responses": "response_id bigint, url string, recorded_at timestamp, status int, body string",
     "repositories": ("repo_id bigint, owner string, name string, full_name string, api_url string, "
                      "default_branch string, archived boolean, created_at timestamp"),

@@ -70,3 +70,15 @@ def recorded_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_refetches(spark: SparkSession, root: str) -> DataFrame:
     return read_docs(spark, root, "issue_refetches", schemas.ISSUE_DOCS_COLUMNS)
+
+
+def templated_issue_docs(spark: SparkSession, root: str) -> DataFrame:
+    return read_docs(spark, root, "templated_issue_docs", schemas.ISSUE_DOCS_COLUMNS)
+
+
+def issue_templates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "issue_templates")
+
+
+def place_names(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "place_names")

@@ -74,8 +74,9 @@ def write_keyed_snapshot(old: DataFrame | None, new: DataFrame, keys: list[str],
     over the snapshot being read; the previous snapshot is left as it is.
     """
     merged = new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-    merged.write.mode("errorifexists").json(path)
-    return new.sparkSession.read.schema(merged.schema).json(path)
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    merged.write.mode("errorifexists").options(**exact).json(path)
+    return new.sparkSession.read.schema(merged.schema).options(**exact).json(path)
 
 
 PUBLISHED_SCHEMA = "version bigint, folder string"
