@@ -29,7 +29,7 @@ from trackweave.operators import discussion as D
 from trackweave.operators import enrich as M
 from trackweave.operators import entities as E
 from trackweave.operators import history as H
-from trackweave.operators import fields, merges, places, texts
+from trackweave.operators import fields, merges, places, subjects, texts
 from trackweave.operators import landing as L
 from trackweave.operators import ordinals as O
 from trackweave.operators import vectors as V
@@ -588,6 +588,19 @@ def strip_issue_templates(spark: SparkSession, root: str) -> DataFrame:
     return texts.strip_template_lines(E.parse_issues(L.issue_snapshot(docs, content="v")), src.issue_templates(spark, root))
 
 
+def discussion_text_index(spark: SparkSession, root: str, out_dir: str | None = None, encoder_factory=M.HashingEncoder) -> DataFrame:
+    """Move the wide table's texts into one searchable collection, each once, and leave a slim table with their ids."""
+    path = out_dir or new_run_dir(spark, "discussion_texts")
+    return texts.index_texts(tables.write_stage(_wide(spark, root), f"{path}/wide"), path, encoder_factory)[0]
+
+
+def summarize_discussions(spark: SparkSession, root: str, limit: int = 12_000, out_dir: str | None = None,
+                          model_factory=M.KeywordTitleModel) -> DataFrame:
+    """Each issue's transcript in parts of ``limit`` characters with the model's replies; summaries are written beside them."""
+    path = out_dir or new_run_dir(spark, "discussion_summaries")
+    return texts.summarize_discussions(tables.write_stage(_wide(spark, root), f"{path}/wide"), path, model_factory, limit)[0]
+
+
 def geocode_free_text(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct profile location with the place named anywhere in it."""
     return places.geocode_free_text(L.profile_locations(src.user_docs(spark, root)), src.place_names(spark, root))
@@ -698,6 +711,11 @@ def semantic_issue_search(spark: SparkSession, root: str, encoder_factory=M.Hash
     return V.search(spark, entities, encoded, use_filter=True)
 
 
+def fill_missing_subjects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Subjects predicted from vectors, for issues that have none and for those held out to measure the result."""
+    return subjects.fill_missing_subjects(src.issue_vectors(spark, root), out_dir or new_run_dir(spark, "filled_subjects"))[0]
+
+
 def crawl_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The failed listing page that ended each crawl which stopped on one."""
     return C.crawl_rejects(src.listing_pages(spark, root))

@@ -185,6 +185,20 @@ def encode(df: DataFrame, text_col: str, encoder_factory=HashingEncoder, queries
     return kept.withColumn(out_col, _vectors(F.col(text_col)))
 
 
+def reply(df: DataFrame, prompt_col: str, model_factory: Callable[[], TitleModel], out_col: str = "reply") -> DataFrame:
+    """Add ``out_col`` = the model's reply to ``prompt_col``, asked row by row; for prompts too long and varied to be joined on."""
+    ship_package(df.sparkSession)
+    step = uuid.uuid4().hex
+
+    @F.pandas_udf("string")
+    def _replies(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = _worker_model(model_factory, step)
+        for prompts in batches:
+            yield pd.Series(model(prompts.tolist()), dtype=object)
+
+    return df.withColumn(out_col, _replies(F.col(prompt_col)))
+
+
 def embed_documents(issues: DataFrame, encoder_factory=HashingEncoder) -> DataFrame:
     return encode(issues.select("repo_id", "number", "issue_text"), "issue_text",
                   encoder_factory).select("repo_id", "number", "vector")

@@ -58,3 +58,25 @@ def nth_row(df: DataFrame, order_cols: list, n: int) -> DataFrame:
 
 def nth_issue(issues: DataFrame, n: int = 4) -> DataFrame:
     return nth_row(issues.select("repo_id", "number", "title"), ["repo_id", "number"], n)
+
+
+#: Rows whose running totals are made by one task.
+TOTAL_BLOCK = 10_000
+
+
+def total_before(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows before, within equal ``keys`` in the (unique) ``order``.
+
+    Totals are made within blocks of neighbouring rows and added up over the blocks, so the rows of one
+    key need not fit in one task.  Keys must not be null.
+    """
+    indexed = dense_index(df, [*keys, *order], "_index").withColumn("_block", F.floor(F.col("_index") / TOTAL_BLOCK))
+    place = [*keys, "_block"]
+
+    def before(total: str, window) -> F.Column:
+        return F.coalesce(F.sum(total).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    sums = indexed.groupBy(*place).agg(F.sum(value).alias("_sum"))
+    earlier = sums.select(*place, before("_sum", Window.partitionBy(*keys).orderBy("_block")).alias("_earlier"))
+    within = indexed.withColumn("_within", before(value, Window.partitionBy(*place).orderBy("_index")))
+    return within.join(earlier, place).withColumn(name, F.col("_earlier") + F.col("_within")).drop("_index", "_block", "_within", "_earlier")
