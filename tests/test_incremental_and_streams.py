@@ -120,3 +120,13 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_dir):
     want = jobs.land_issue_docs(spark, tmp_dir)
     assert found.count() == want.count() > 0
     assert found.select("doc_id").exceptAll(want.select("doc_id")).count() == 0
+
+
+@pytest.mark.parametrize("job, log", [
+    (S.stream_comment_reactions_job, "issue_counts")])
+def test_small_files_share_a_batch(spark, sliced, tmp_dir, monkeypatch, job, log):
+    folder, parts = sliced
+    monkeypatch.setattr(S, "new_run_dir", lambda spark, name: f"{tmp_dir}/jobs")
+    same(job(spark, parts), getattr(S, job.__name__)(spark, parts, f"{tmp_dir}/by_file"))
+    assert sorted(os.listdir(f"{tmp_dir}/jobs/{log}")) == ["v=0"]
+    assert sorted(os.listdir(f"{tmp_dir}/by_file/{log}")) == ["v=0", "v=1", "v=2"]

@@ -94,15 +94,16 @@ def label_names(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("repo_id", "number", J.name_list(parsed_body(snapshot)).alias("label_names"))
 
 
-def comment_rows(page_snapshot: DataFrame) -> DataFrame:
-    """All comment elements of the snapshot pages, with their page doc's order columns."""
+def comment_rows(page_snapshot: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All comment elements of the snapshot pages, with their page doc's order columns.
+
+    ``keep`` names further columns of the snapshot to carry along.
+    """
     pages = page_snapshot.withColumn("v", parsed_body(page_snapshot))
-    rows = pages.select("repo_id", "doc_id", "fetched_at",
-                        F.posexplode(J.as_array(F.col("v"))).alias("position", "e"))
-    o = J.get(F.col("e"), "$", schemas.COMMENT_DDL)
-    return (rows.withColumn("o", o)
-            .where(F.col("o").isNotNull() & F.col("o.id").isNotNull())
-            .select("repo_id", "doc_id", "fetched_at", "position", "o"))
+    rows = pages.select(*keep, "repo_id", "doc_id", "fetched_at",
+                        F.posexplode(F.transform(J.as_array(F.col("v")), lambda e: J.get(e, "$", schemas.COMMENT_DDL))).alias("position", "o"))
+    return (rows.where(F.col("o").isNotNull() & F.col("o.id").isNotNull())
+            .select(*keep, "repo_id", "doc_id", "fetched_at", "position", "o"))
 
 
 def comment_table(page_snapshot: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ tombstones (``_gone`` true) so that a newer version can remove an older row.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,18 +38,27 @@ def _ddl(df: DataFrame) -> str:
 
 
 def _merge_snapshot(spark, log_dir, schema, keys, new_good, version):
-    """Merge new good docs into a keyed snapshot log; return the winners that changed."""
+    """Merge new good docs into a keyed snapshot log; return the winners that changed.
+
+    Only keys and fetch times of the log are read: a new doc changes its key unless the log
+    has one at least as late.
+    """
     # Versions at or above this one belong to an earlier attempt of the same run.
     log = read_log(spark, log_dir, schema).where(F.col("v") < F.lit(version))
-    before = current_one(of_keys(log, new_good.select(*keys)), keys)
-    cols = _cols(schema)
-    cand = before.select(*cols).unionByName(new_good.select(*cols))
-    payload = [c for c in cols if c not in keys]
-    win = cand.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct("fetched_at", "doc_id")).alias("w"))
+    order = ["fetched_at", "doc_id"]
+    payload = [c for c in _cols(schema) if c not in keys]
+    win = new_good.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("w"))
     winners = win.select(*keys, *[F.col(f"w.{c}").alias(c) for c in payload])
-    changed = winners.join(before.select(*keys, "doc_id"), keys + ["doc_id"], "left_anti")
-    write_version(changed, log_dir, version)
-    return spark.read.parquet(f"{log_dir}/v={version}")
+    known = log.select(*[F.col(c).alias(f"_known_{c}") for c in keys + order])
+    same_key = [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in keys]
+    as_late = F.struct(*[F.col(f"_known_{c}").alias(c) for c in order]) >= F.struct(*order)
+    return _written(winners.join(known, reduce(and_, same_key) & as_late, "left_anti"), log_dir, version)
+
+
+def _written(rows: DataFrame, log_dir: str, version: int) -> DataFrame:
+    """Write ``rows`` as a version of a log and return them read back, so that later steps don't compute them again."""
+    write_version(rows, log_dir, version)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{log_dir}/v={version}")
 
 
 class IncrementalState:
@@ -61,6 +73,7 @@ class IncrementalState:
         self.users = f"{d}/user_table"
         self.issues = f"{d}/issue_table"
         self.summary = f"{d}/issue_summary"
+        self.affected = f"{d}/affected_keys"
         self.marks = f"{d}/last_doc_ids"
 
 
@@ -73,9 +86,8 @@ ISSUE_ROW = ", ".join(f"{c} {t}" for c, t in [
 
 def _tombstoned(rows: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` plus a tombstone for each key of ``keys_df`` that has no row."""
-    gone = keys_df.join(rows.select(*keys), keys, "left_anti")
-    return rows.withColumn("_gone", F.lit(False)).unionByName(
-        gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+    found = rows.withColumn("_gone", F.lit(False)).join(keys_df.select(*keys), keys, "full_outer")
+    return found.select(*rows.columns, F.coalesce("_gone", F.lit(True)).alias("_gone"))
 
 
 def _live(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -118,18 +130,20 @@ def merge_threads(spark, s: IncrementalState, comment_docs: DataFrame, version:
     old_sets = _live(of_keys(old_log, threads), ["comments_url", "comment_id"])
     page_log = read_log(spark, s.page_snap, PAGE_SNAP).where(F.col("v") <= F.lit(version))
     pages_now = current_one(of_keys(page_log, threads), ["comments_url", "page"])
-    new_sets = _thread_comments(pages_now)
-    gone = old_sets.select("comments_url", "comment_id").join(
-        new_sets.select("comments_url", "comment_id"), ["comments_url", "comment_id"], "left_anti")
-    thread_rows = new_sets.withColumn("_gone", F.lit(False)).unionByName(
-        gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
-    write_version(thread_rows.select(*_cols(THREAD_ROW)), s.threads, version)
-    written = spark.read.parquet(f"{s.threads}/v={version}")
+    thread_rows = _tombstoned(_thread_comments(pages_now), old_sets, ["comments_url", "comment_id"])
+    written = _written(thread_rows.select(*_cols(THREAD_ROW)), s.threads, version)
     return old_sets, written.where(~F.col("_gone"))
 
 
-def current_comments(spark, s: IncrementalState, keys: DataFrame | None = None) -> DataFrame:
-    """The comment table from the live thread comment sets.
+def affected_keys(s: IncrementalState, old_sets: DataFrame, new_sets: DataFrame, keys: list[str], version: int) -> DataFrame:
+    """The distinct ``keys``, none of them null, of the comments that touched threads had or have; kept in the state."""
+    rows = old_sets.select(*keys).unionByName(new_sets.select(*keys)).dropna().distinct()
+    return _written(rows, s.affected, version)
+
+
+def current_comments(spark, s: IncrementalState, keys: DataFrame | None = None,
+                     columns: tuple[str, ...] = E.COMMENT_COLUMNS) -> DataFrame:
+    """The comment table, or those ``columns`` of it, from the live thread comment sets.
 
     With ``keys`` (columns named as in the comment rows, e.g. repo_id and number, or
     comment_user_login), only comment ids that have a logged row matching the keys in some
@@ -141,7 +155,7 @@ def current_comments(spark, s: IncrementalState, keys: DataFrame | None = None)
     if keys is not None:
         ids = log.join(keys, list(keys.columns), "left_semi").select("comment_id").distinct()
         log = log.join(ids, "comment_id", "left_semi")
-    return _dedupe_comments(_live(log, ["comments_url", "comment_id"]))
+    return _dedupe_comments(_live(log, ["comments_url", "comment_id"]), columns)
 
 
 def merge_profiles(spark, s: IncrementalState, user_docs: DataFrame, gazetteer: DataFrame, version: int):
@@ -159,6 +173,10 @@ def merge_profiles(spark, s: IncrementalState, user_docs: DataFrame, gazetteer:
     return log, of_keys(log, changed_profiles.select("login")).select("user_login").distinct()
 
 
+#: What the summary needs of a comment; its text is left where it is.
+SUMMED_COLUMNS = ("repo_id", "number", "comment_id", "comment_user_login", "comment_created_at", "comment_reactions_total_count")
+
+
 def update(spark: SparkSession, state_dir: str, issue_docs: DataFrame, comment_docs: DataFrame,
            user_docs: DataFrame, gazetteer: DataFrame, version: int) -> DataFrame:
     """Merge new docs into the state at ``state_dir`` as ``version``; return the current summary."""
@@ -173,11 +191,11 @@ def update(spark: SparkSession, state_dir: str, issue_docs: DataFrame, comment_d
     issue_log, thread_log = read_log(spark, s.issues, ISSUE_ROW), read_log(spark, s.threads, THREAD_ROW)
     by_author = of_keys(issue_log, changed_logins.toDF("issue_user_login")).select(*W.ISSUE_KEYS)
     by_commenter = of_keys(thread_log, changed_logins.toDF("comment_user_login")).select(*W.ISSUE_KEYS)
-    affected = (ikeys.unionByName(touched_by_comments).unionByName(by_author).unionByName(by_commenter)
-                .where(F.col("number").isNotNull()).distinct())
+    affected = _written(ikeys.unionByName(touched_by_comments).unionByName(by_author).unionByName(by_commenter)
+                        .where(F.col("number").isNotNull()).distinct(), s.affected, version)
 
     issues_now = _live(of_keys(issue_log, affected), W.ISSUE_KEYS)
-    comments_now = current_comments(spark, s, affected).join(affected, W.ISSUE_KEYS, "left_semi")
+    comments_now = current_comments(spark, s, affected, SUMMED_COLUMNS).join(affected, W.ISSUE_KEYS, "left_semi")
     users_now = current_one(user_log, ["login"]).drop("login", "v")
     summary_rows = _tombstoned(W.issue_summary(issues_now, comments_now, users_now), affected, W.ISSUE_KEYS)
     write_version(summary_rows, s.summary, version)
@@ -186,9 +204,7 @@ def update(spark: SparkSession, state_dir: str, issue_docs: DataFrame, comment_d
 
 def _thread_comments(pages: DataFrame) -> DataFrame:
     """Comment rows of the given pages, one per (comments_url, comment_id), latest fetch first."""
-    with_url = pages.select("comments_url", "repo_id", "doc_id", "fetched_at", "body")
-    rows = E.comment_rows(with_url)
-    flat = rows.join(with_url.select("doc_id", "comments_url"), "doc_id").select(
+    flat = E.comment_rows(pages.drop("v"), keep=("comments_url",)).select(
         "comments_url", "repo_id", F.col("o.id").alias("comment_id"),
         number_from_html_url(F.col("o.html_url")).alias("number"),
         F.col("o.body").alias("comment_text"), F.col("o.user.login").alias("comment_user_login"),
@@ -201,12 +217,12 @@ def _thread_comments(pages: DataFrame) -> DataFrame:
     return win.select("comments_url", "comment_id", *[F.col(f"w.{c}").alias(c) for c in payload])
 
 
-def _dedupe_comments(thread_rows: DataFrame) -> DataFrame:
+def _dedupe_comments(thread_rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The comment table from thread comment sets: one row per comment id, latest fetch wins."""
-    payload = [c for c in E.COMMENT_COLUMNS if c != "comment_id"]
+    payload = [c for c in columns if c != "comment_id"]
     win = thread_rows.groupBy("comment_id").agg(
         F.max_by(F.struct(*payload), F.struct("fetched_at", "doc_id", "position")).alias("w"))
-    return win.select(*[F.col(f"w.{c}").alias(c) if c != "comment_id" else F.col(c) for c in E.COMMENT_COLUMNS])
+    return win.select(*[F.col(f"w.{c}").alias(c) if c != "comment_id" else F.col(c) for c in columns])
 
 
 def last_doc_ids(docs: dict[str, DataFrame]) -> DataFrame:

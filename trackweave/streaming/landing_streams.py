@@ -29,16 +29,22 @@ DOC_SCHEMAS = {
 SOURCES = {"issue_docs": L.ISSUE, "comment_docs": L.COMMENT, "user_docs": L.USER}
 
 
-def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+#: Size of the files in a micro-batch.  Each batch merges into all that is known, so a backlog of small files
+#: is worked off in batches that keep a cluster busy, not file by file.
+BATCH_BYTES = 1 << 30
+
+
+def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
     """Stream the Parquet files of landing table ``table`` under ``folder``.
 
     The table is a folder ``<table>.parquet`` of part files, as Spark writes it, or files
-    whose names start with the table's; ``files_per_batch`` files go into a micro-batch.
+    whose names start with the table's.  ``files_per_batch`` files go into a micro-batch, or as many
+    as :data:`BATCH_BYTES` allows if it is None.
     """
     cols = [c.split()[0] for c in DOC_SCHEMAS[table].split(", ")]
     assert tuple(cols) == getattr(schemas, f"{table.upper()}_COLUMNS")
-    return (spark.readStream.schema(DOC_SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return (spark.readStream.schema(DOC_SCHEMAS[table]).option(*limit)
             .parquet(f"{folder.rstrip('/')}/{table}*.parquet"))
 
 
@@ -59,7 +65,7 @@ def _append_rejects(spark, batch: DataFrame, source: str, log_dir: str, version:
     write_version(fresh.select("source", "doc_id", "fetched_at", "status", "reason"), log_dir, version)
 
 
-def stream_issue_snapshot(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_issue_snapshot(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Keep the issue snapshot up to date from issue docs read as a stream; return the final snapshot."""
     state = I.IncrementalState(f"{out_dir}/state")
     rejects = f"{out_dir}/rejects"
@@ -77,16 +83,16 @@ COUNTS_SCHEMA = "repo_id bigint, number bigint, comments bigint, reactions bigin
 
 
 def stream_comment_reactions(spark: SparkSession, folder: str, out_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = 1) -> DataFrame:
     """Running per-issue comment and reaction counts from thread pages read as a stream."""
     state = I.IncrementalState(f"{out_dir}/state")
     counts_log = f"{out_dir}/issue_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         old_sets, new_sets = I.merge_threads(spark, state, batch, batch_id)
-        affected = (old_sets.select("repo_id", "number").unionByName(new_sets.select("repo_id", "number"))
-                    .where(F.col("number").isNotNull()).distinct())
-        comments = I.current_comments(spark, state, affected).join(affected, ["repo_id", "number"], "left_semi")
+        affected = I.affected_keys(state, old_sets, new_sets, ["repo_id", "number"], batch_id)
+        comments = I.current_comments(spark, state, affected, ("repo_id", "number", "comment_id", "comment_reactions_total_count"))
+        comments = comments.join(affected, ["repo_id", "number"], "left_semi")
         counts = comments.groupBy("repo_id", "number").agg(
             F.count(F.lit(1)).alias("comments"),
             F.coalesce(F.sum("comment_reactions_total_count"), F.lit(0)).cast("bigint").alias("reactions"))
@@ -101,19 +107,16 @@ FIRST_SCHEMA = ("user_login string, first_comment_id bigint, first_comment_at ti
                 "_gone boolean")
 
 
-def stream_new_commenters(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_new_commenters(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Each commenter's first comment and comment count, from thread pages read as a stream."""
     state = I.IncrementalState(f"{out_dir}/state")
     first_log = f"{out_dir}/first_comments"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         old_sets, new_sets = I.merge_threads(spark, state, batch, batch_id)
-        logins = (old_sets.select(F.col("comment_user_login").alias("user_login"))
-                  .unionByName(new_sets.select(F.col("comment_user_login").alias("user_login")))
-                  .where(F.col("user_login").isNotNull()).distinct())
-        keys = logins.select(F.col("user_login").alias("comment_user_login"))
-        comments = I.current_comments(spark, state, keys).withColumnRenamed("comment_user_login", "user_login")
-        mine = comments.join(logins, "user_login", "left_semi")
+        keys = I.affected_keys(state, old_sets, new_sets, ["comment_user_login"], batch_id)
+        comments = I.current_comments(spark, state, keys, ("comment_user_login", "comment_id", "comment_created_at"))
+        logins, mine = keys.toDF("user_login"), comments.join(keys, "comment_user_login", "left_semi").withColumnRenamed("comment_user_login", "user_login")
         first = F.min(F.struct("comment_created_at", "comment_id"))
         agg = mine.groupBy("user_login").agg(first.alias("f"), F.count(F.lit(1)).alias("comments"))
         rows = agg.select("user_login", F.col("f.comment_id").alias("first_comment_id"),
@@ -125,7 +128,7 @@ def stream_new_commenters(spark: SparkSession, folder: str, out_dir: str, files_
     return I._live(read_log(spark, first_log, FIRST_SCHEMA), ["user_login"])
 
 
-def stream_quarantine(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_quarantine(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Rejected docs of the three landing streams, each appended exactly once."""
     logs = []
     for table, source in SOURCES.items():
@@ -145,7 +148,7 @@ def stream_quarantine(spark: SparkSession, folder: str, out_dir: str, files_per_
 
 def _job(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return fn(spark, root, new_run_dir(spark, fn.__name__))
+        return fn(spark, root, new_run_dir(spark, fn.__name__), files_per_batch=None)
 
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
