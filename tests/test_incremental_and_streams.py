@@ -124,7 +124,7 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_dir):
 
 @pytest.mark.parametrize("job, log", [
     (S.stream_comment_reactions_job, "issue_counts"), (S.stream_new_commenters_job, "first_comments"),
-    (S.stream_issue_snapshot_job, "rejects")])
+    (S.stream_issue_snapshot_job, "rejects"), (S.stream_quarantine_job, "rejects_comment")])
 def test_small_files_share_a_batch(spark, sliced, tmp_dir, monkeypatch, job, log):
     folder, parts = sliced
     monkeypatch.setattr(S, "new_run_dir", lambda spark, name: f"{tmp_dir}/jobs")

@@ -17,9 +17,21 @@ def parse(body: Column | str) -> Column:
     text is whole only if the second one is found right after it.
     """
     text = F.col(body) if isinstance(body, str) else body
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
-    whole = (F.try_variant_get(marked, "$[1]", "string") == END) & F.try_variant_get(marked, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))
+    def first(marked: Column) -> Column:
+        whole = (F.try_variant_get(marked, "$[1]", "string") == END) & F.try_variant_get(marked, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))
+
+    # As the argument of a lambda function, the parsed text is there for all three look-ups.
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))), first)[0]
+
+
+def parse_once(body: Column | str) -> Column:
+    """:func:`parse` for a column that later steps read often.
+
+    Spark puts a plain column's expression in place of each use, which parses the text every time.
+    It does not do so with the rows of ``explode``, here one for each text.
+    """
+    return F.explode(F.array(parse(body)))
 
 
 def get(v: Column, path: str, ddl: str) -> Column:

@@ -49,7 +49,7 @@ def _reason(source: str, status: Column, body: Column, v: Column) -> Column:
 
 def classify(docs: DataFrame, source: str) -> DataFrame:
     """Add ``v`` (the parsed body) and ``reason`` (null for good docs) to landed docs."""
-    parsed = docs.withColumn("v", J.parse("body"))
+    parsed = docs.withColumn("v", J.parse_once("body"))
     return parsed.withColumn("reason", _reason(source, F.col("status"), F.col("body"), F.col("v")))
 
 
