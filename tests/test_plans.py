@@ -6,6 +6,8 @@ import re
 from conftest import data_dir
 
 from trackweave import jobs
+from trackweave.operators import landing
+from trackweave.sources import landing as src
 
 
 @contextlib.contextmanager
@@ -81,3 +83,8 @@ def test_stale_profiles_prunes_and_combines_before_shuffling(spark):
     assert "partial_max_by" in plan and "partial_sum" in plan, plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert python_node not in plan
+
+
+def test_a_response_is_parsed_once(spark):
+    docs = landing.classify(src.comment_docs(spark, data_dir("sf0.001")), landing.COMMENT).where("reason is null")
+    assert final_plan(docs.select("doc_id", "v")).split("Initial Plan")[0].count("parseJson") == 1
