@@ -6,7 +6,7 @@ import re
 from conftest import data_dir
 
 from trackweave import jobs
-from trackweave.operators import landing
+from trackweave.operators import landing, texts
 from trackweave.sources import landing as src
 
 
@@ -88,3 +88,12 @@ def test_stale_profiles_prunes_and_combines_before_shuffling(spark):
 def test_a_response_is_parsed_once(spark):
     docs = landing.classify(src.comment_docs(spark, data_dir("sf0.001")), landing.COMMENT).where("reason is null")
     assert final_plan(docs.select("doc_id", "v")).split("Initial Plan")[0].count("parseJson") == 1
+
+
+def test_copies_of_an_issue_text_are_not_sorted(spark, tmp_dir):
+    jobs.issue_with_comments(spark, data_dir("sf0.001")).write.parquet(f"{tmp_dir}/wide")
+    wide = spark.read.parquet(f"{tmp_dir}/wide")
+    posts = texts.discussion_posts(wide)
+    assert posts.where("comment_place = 0").count() == wide.select("repo_id", "number").distinct().count() > 0
+    plan = final_plan(posts.where("comment_place = 0"))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

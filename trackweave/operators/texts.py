@@ -87,7 +87,9 @@ def discussion_posts(wide: DataFrame) -> DataFrame:
         parts = [F.coalesce(login, F.lit("")), F.lit(": "), *[part for text in texts for part in (F.coalesce(text, F.lit("")), F.lit("\n"))]]
         return F.concat(*parts).alias("text")
 
-    issues = wide.select(*KEYS, "issue_user_login", "title", "issue_text").dropDuplicates(KEYS)
+    # A thread's comments all carry the issue's text.  One of them is chosen by id, so that the others' copies aren't sorted.
+    chosen = wide.groupBy(*KEYS).agg(F.min("comment_id").alias("comment_id")).hint("shuffle_hash")
+    issues = tables.of_keys(wide.select(*KEYS, "comment_id", "issue_user_login", "title", "issue_text"), chosen).dropDuplicates(KEYS)
     opening = issues.select(*KEYS, F.lit(0).alias("comment_place"), F.lit(None).cast("timestamp").alias("created_at"),
                             F.lit(None).cast("bigint").alias("comment_id"), said("issue_user_login", "title", "issue_text"))
     return opening.union(wide.select(*KEYS, F.lit(1), "comment_created_at", "comment_id", said("comment_user_login", "comment_text")))
