@@ -58,3 +58,18 @@ def test_a_prompt_stored_twice_gives_one_reply(spark, tmp_dir):
     spark.createDataFrame([("p", "r", "default")] * 2, M.REPLIES).write.parquet(store)
     prompts = spark.createDataFrame([(1, 1, "p")], "repo_id long, number long, prompt string")
     assert M.summarize_titles(spark, prompts, store_dir=store).count() == 1
+
+
+def test_texts_are_encoded_in_small_parts(spark):
+    class SmallPartsEncoder(M.HashingEncoder):
+        """An encoder that must not be handed a whole batch of rows."""
+
+        def encode_documents(self, texts):
+            assert len(texts) <= 1000
+            return super().encode_documents(texts)
+
+    rows = spark.range(2500, numPartitions=1).selectExpr("id", "if(id % 5 = 0, null, concat('word', id)) AS text")
+    found = {r.id: r.vector for r in M.encode(rows, "text", SmallPartsEncoder).collect()}
+    assert sorted(found) == [i for i in range(2500) if i % 5]
+    for i in (1, 1249, 2499):
+        assert np.array_equal(found[i], M.HashingEncoder().encode_documents([f"word{i}"])[0])

@@ -16,9 +16,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from trackweave.constants import VECTOR_DIM
 from trackweave.session import ship_package
@@ -87,6 +89,9 @@ class HashingEncoder:
         return self._encode(texts)
 
 
+#: Texts encoded by one call of an encoder.
+ENCODED_ROWS = 500
+
 _WORKER_MODELS: dict = {}
 # Models that a Python worker keeps loaded.
 LOADED = 4
@@ -169,20 +174,25 @@ def summarize_titles(spark: SparkSession, prompts: DataFrame, model_factory=Keyw
 
 def encode(df: DataFrame, text_col: str, encoder_factory=HashingEncoder, queries: bool = False,
            out_col: str = "vector") -> DataFrame:
-    """Add ``out_col`` = the encoder's vector of ``text_col`` (rows with null text dropped)."""
+    """Add ``out_col`` = the encoder's vector of ``text_col`` (rows with null text dropped).
+
+    A worker holds the vectors of :data:`ENCODED_ROWS` texts at a time, however many rows Spark hands it at once.
+    """
     ship_package(df.sparkSession)
     step = uuid.uuid4().hex
     kept = df.where(F.col(text_col).isNotNull())
 
-    @F.pandas_udf("array<float>")
-    def _vectors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _worker_model(encoder_factory, step)
         fn = model.encode_queries if queries else model.encode_documents
-        for texts in batches:
-            arr = np.asarray(fn(texts.tolist()), dtype=np.float32)
-            yield pd.Series(list(arr))
-
-    return kept.withColumn(out_col, _vectors(F.col(text_col)))
+        for batch in batches:
+            for start in range(0, batch.num_rows, ENCODED_ROWS):
+                rows = batch.slice(start, ENCODED_ROWS)
+                vectors = np.asarray(fn(rows[text_col].to_pylist()), dtype=np.float32)
+                ends = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
+                yield rows.append_column(out_col, pa.ListArray.from_arrays(ends, vectors.ravel()))
+
+    return kept.mapInArrow(_vectors, StructType([*kept.schema.fields, StructField(out_col, ArrayType(FloatType()))]))
 
 
 def reply(df: DataFrame, prompt_col: str, model_factory: Callable[[], TitleModel], out_col: str = "reply") -> DataFrame:
