@@ -94,6 +94,19 @@ def test_search_with_small_request_blocks(spark):
     assert whole == blocks
 
 
+def test_a_task_holds_the_hits_of_one_tile_of_requests(spark, monkeypatch):
+    monkeypatch.setattr(V, "REQUEST_TILE", 2)
+    ents, reqs = invented(spark)
+    block = {"query_id": np.arange(5), "k": np.array([1, 2, 3, 1, 1]), "subject_filter": [None, "history", None, "nothing", None],
+             "vectors": np.eye(4)[[0, 1, 2, 3, 0]]}
+    batch = ents.where(V.usable(ents, 4)).toPandas()
+    passed_on = [list(hits["query_id"]) for hits in V._search_partition(block, True, 4)(iter([batch, batch]))]
+    assert passed_on == 2 * [[0, 1, 1], [2, 2, 2], [4]]
+    # Spark keeps the best of a task's hits before it shuffles them.
+    plan = V.search(spark, ents, reqs, use_filter=True, dim=4)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan.split("Exchange")[-1], plan
+
+
 def test_approximate_search_recall_and_exact_scores(spark):
     folder = data_dir("sf0.01")
     ents, reqs = src.issue_vectors(spark, folder), src.search_requests(spark, folder)

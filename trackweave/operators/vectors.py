@@ -7,10 +7,10 @@ the remaining entities as a new snapshot.
 Search is exact cosine similarity by brute force, distributed over the entity
 table.  Requests are sent to every task in blocks of bounded size (a broadcast
 value, checked against ``max_block_bytes``); each task scores its entities against
-the block tile by tile, one matrix product each per Arrow batch, and keeps only the best ``k``
-candidates per request.  A final window over those few candidates per request
-gives the ranks.  Entities are never shuffled and no (request, entity) pair is
-materialised as a row.
+the block tile by tile, one matrix product each per Arrow batch, and passes on only the best ``k``
+candidates per request and batch, so that it holds those of one tile at a time.  A final window over
+those few candidates per request, cut to the largest ``k`` before they are shuffled, gives the ranks.
+Entities are never shuffled and no other (request, entity) pair is materialised as a row.
 """
 
 from __future__ import annotations
@@ -140,55 +140,35 @@ def _search_partition(block: dict, exact: bool, oversample: int):
     q_k = block["k"]
     q_filter = block["subject_filter"]
     qm = block["vectors"]  # unit rows, float64
-    q32 = qm.astype(np.float32)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[int, pd.DataFrame] = {}
         for pdf in batches:
             if pdf.empty:
                 continue
             e = np.stack(pdf["vector"].to_numpy()).astype(np.float64)
-            en = np.linalg.norm(e, axis=1)
-            e /= en[:, None]
+            e /= np.linalg.norm(e, axis=1)[:, None]
             ids = pdf["id"].to_numpy(dtype=np.int64)
             ins = pdf["inserted_at"].astype("int64").to_numpy()
             subj = pdf["subject"].to_numpy(dtype=object)
             e32 = None if exact else e.astype(np.float32)
-            for j in range(len(q_ids)):
-                if j % REQUEST_TILE == 0:
-                    tile = slice(j, j + REQUEST_TILE)
-                    scores = e @ qm[tile].T if exact else (e32 @ q32[tile].T).astype(np.float64)
-                col = scores[:, j % REQUEST_TILE]
-                mask = None
-                if q_filter[j] is not None:
-                    mask = subj == q_filter[j]
-                    if not mask.any():
-                        continue
-                idx = np.arange(len(ids)) if mask is None else np.nonzero(mask)[0]
-                k = int(q_k[j])
-                keep = k if exact else min(len(idx), k * oversample + 8)
-                s = col[idx]
-                if not exact:
-                    pre = idx[_topk_rows(s, ids[idx], ins[idx], keep)]
-                    exact_s = e[pre] @ qm[j]
-                    idx, s = pre, exact_s
-                sr = round6(s)
-                top = idx[_topk_rows(sr, ids[idx], ins[idx], k)]
-                cand = pd.DataFrame({
-                    "query_id": q_ids[j], "k": k, "id": ids[top], "score": (e[top] @ qm[j]),
-                    "inserted_at": pdf["inserted_at"].to_numpy()[top], "subject": subj[top],
-                    "repo_id": pdf["repo_id"].to_numpy()[top], "number": pdf["number"].to_numpy()[top],
-                })
-                prev = best.get(j)
-                merged = cand if prev is None else pd.concat([prev, cand], ignore_index=True)
-                if len(merged) > k:
-                    mr = round6(merged["score"].to_numpy())
-                    sel = _topk_rows(mr, merged["id"].to_numpy(dtype=np.int64),
-                                     merged["inserted_at"].astype("int64").to_numpy(), k)
-                    merged = merged.iloc[sel].reset_index(drop=True)
-                best[j] = merged
-        if best:
-            yield pd.concat(best.values(), ignore_index=True)
+            allowed = {f: np.arange(len(ids)) if f is None else np.nonzero(subj == f)[0] for f in set(q_filter)}
+            for start in range(0, len(q_ids), REQUEST_TILE):
+                tile = qm[start:start + REQUEST_TILE]
+                scores = e @ tile.T if exact else (e32 @ tile.astype(np.float32).T).astype(np.float64)
+                tops, top_scores = [], []
+                for j, vector in enumerate(tile, start):
+                    idx, k = allowed[q_filter[j]], int(q_k[j])
+                    s = scores[idx, j - start]
+                    if not exact:
+                        idx = idx[_topk_rows(s, ids[idx], ins[idx], k * oversample + 8)]
+                        s = e[idx] @ vector
+                    tops.append(idx[_topk_rows(round6(s), ids[idx], ins[idx], k)])
+                    top_scores.append(e[tops[-1]] @ vector)
+                found = [len(top) for top in tops]
+                hits = pdf[["id", "inserted_at", "subject", "repo_id", "number"]].iloc[np.concatenate(tops)]
+                requests = slice(start, start + REQUEST_TILE)
+                yield hits.assign(query_id=np.repeat(q_ids[requests], found), k=np.repeat(q_k[requests], found),
+                                  score=np.concatenate(top_scores))
 
     return run
 
@@ -241,8 +221,9 @@ def search(spark: SparkSession, collection: DataFrame, requests: DataFrame, *, u
     filt = F.col("subject_filter") if use_filter else F.lit(None).cast("string")
     reqs = reqs.select("query_id", "k", filt.alias("subject_filter"), "vector")
 
-    parts = []
+    parts, largest_k = [], 0
     for block in _request_blocks(reqs, max_block_bytes, dim):
+        largest_k = max(largest_k, int(block["k"].max()))
         fn = _search_partition(block, exact, oversample)
         parts.append(ents.mapInPandas(fn, CANDIDATE_SCHEMA))
     if not parts:
@@ -254,5 +235,6 @@ def search(spark: SparkSession, collection: DataFrame, requests: DataFrame, *, u
     w = Window.partitionBy("query_id").orderBy(F.round("score", 6).desc(), F.col("id").asc(),
                                                F.col("inserted_at").asc())
     ranked = cands.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= F.col("k")).select(
+    # With a fixed limit beside each request's own, Spark drops the candidates beyond it before the shuffle.
+    return ranked.where((F.col("rank") <= F.lit(largest_k)) & (F.col("rank") <= F.col("k"))).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "id", "score", "subject", "repo_id", "number")
